@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.config import DEFAULT
 from rollcall.operators.years import current_years
-from rollcall.plans import accounts, checks, clever, phones, quality, sds
+from rollcall.plans import accounts, checks, clever, phones, quality, registration, roster, sds
 from rollcall.sources.snapshot import Snapshot
 
 
@@ -226,3 +226,44 @@ def contact_phone_normalization(spark: SparkSession, root: str) -> DataFrame:
 
 def current_school_year(spark: SparkSession, root: str) -> DataFrame:
     return current_years(_snap(spark, root).school_years).drop("has_details")
+
+
+# Registration report and class roster
+
+
+def custom_field_values(spark: SparkSession, root: str) -> DataFrame:
+    return registration.custom_field_values(_snap(spark, root).students)
+
+
+def shifted_student_codes(spark: SparkSession, root: str) -> DataFrame:
+    return registration.shifted_student_codes(_snap(spark, root).students)
+
+
+def family_primary_parents(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return registration.family_primary_parents(s.families, s.family_contacts)
+
+
+def registration_report(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return registration.registration_report(
+        s.students, s.student_classes, s.classes, s.employees, s.families, s.family_contacts, DEFAULT
+    )
+
+
+def family_directory(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return roster.family_directory(s.families, s.family_contacts)
+
+
+def family_mailing_address(spark: SparkSession, root: str) -> DataFrame:
+    return roster.family_mailing_address(_snap(spark, root).families)
+
+
+def roster_student_address(spark: SparkSession, root: str) -> DataFrame:
+    return roster.roster_student_address_table(_snap(spark, root).students, DEFAULT)
+
+
+def class_roster(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return roster.class_roster(s.classes, s.class_students, s.students, s.families, s.family_contacts, DEFAULT)
