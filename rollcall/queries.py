@@ -11,8 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.config import DEFAULT
 from rollcall.operators.years import current_years
-from rollcall.plans import accounts, checks, clever, phones, quality, registration, roster, sds
-from rollcall.sources.snapshot import Snapshot
+from rollcall.plans import (
+    accounts,
+    checks,
+    clever,
+    conversion,
+    csvsql,
+    exams,
+    phones,
+    quality,
+    registration,
+    roster,
+    sds,
+    snapshots,
+)
+from rollcall.sources import html
+from rollcall.sources.files import report_files
+from rollcall.sources.snapshot import Snapshot, table_path
+from rollcall.streaming import responses
 
 
 def _snap(spark: SparkSession, root: str) -> Snapshot:
@@ -267,3 +283,102 @@ def roster_student_address(spark: SparkSession, root: str) -> DataFrame:
 def class_roster(spark: SparkSession, root: str) -> DataFrame:
     s = _snap(spark, root)
     return roster.class_roster(s.classes, s.class_students, s.students, s.families, s.family_contacts, DEFAULT)
+
+
+# Exported files: Clever folder conversion, SQL over CSV, merges, HTML reports
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return report_files(spark, root)
+
+
+def convert_schools(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_schools(_files(spark, root), DEFAULT)
+
+
+def convert_teachers(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_teachers(_files(spark, root), DEFAULT)
+
+
+def convert_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_enrollments(_files(spark, root))
+
+
+def convert_sections(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_sections(_files(spark, root))
+
+
+def convert_students(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_students(_files(spark, root), DEFAULT)
+
+
+def convert_users(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_users(_files(spark, root))
+
+
+def convert_guardians(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.convert_guardians(_files(spark, root))
+
+
+def clever_file_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return conversion.conversion_counts(conversion.converted_files(_files(spark, root), DEFAULT))
+
+
+def csv_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return csvsql.csv_batch_ingest(_files(spark, root))
+
+
+def sql_over_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csvsql.sql_over_csv(spark, _files(spark, root), csvsql.ATTENDANCE_STATUS_COUNT)
+
+
+def csv_merge_inner(spark: SparkSession, root: str) -> DataFrame:
+    return csvsql.school_merge(_files(spark, root), "inner")
+
+
+def csv_merge_left(spark: SparkSession, root: str) -> DataFrame:
+    return csvsql.school_merge(_files(spark, root), "left")
+
+
+def html_table_cells(spark: SparkSession, root: str) -> DataFrame:
+    files = _files(spark, root)
+    return html.html_table_cells(files.where(files["path"].endswith(".html")))
+
+
+def exam_scores_raw(spark: SparkSession, root: str) -> DataFrame:
+    return exams.exam_scores_raw(_files(spark, root), DEFAULT)
+
+
+def exam_scores_final(spark: SparkSession, root: str) -> DataFrame:
+    return exams.exam_scores_final(_files(spark, root), DEFAULT)
+
+
+def exam_scores_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return exams.exam_scores_conversion(_files(spark, root), DEFAULT)
+
+
+# Landed API responses: snapshot load, fetch health, streaming monitors, diffs
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return _snap(spark, root).api_responses
+
+
+def entity_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.entity_snapshot_records(_responses(spark, root))
+
+
+def failed_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.failed_fetch_report(_responses(spark, root))
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_diff(_responses(spark, root), _snap(spark, root))
+
+
+def landed_response_latest(spark: SparkSession, root: str) -> DataFrame:
+    return responses.landed_response_latest(spark, table_path(root, "api_responses"))
+
+
+def fetch_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    return responses.fetch_status_daily(spark, table_path(root, "api_responses"))
