@@ -166,12 +166,30 @@ def converted_files(files: DataFrame, cfg: RosterConfig = DEFAULT) -> dict[str,
     }
 
 
-def conversion_counts(outputs: dict[str, DataFrame]) -> DataFrame:
-    """(source_dir, file, rows) for every folder and output with rows."""
-    parts = [
-        df.groupBy("source_dir").agg(F.count(F.lit(1)).alias("rows")).select("source_dir", F.lit(name).alias("file"), "rows")
-        for name, df in outputs.items()
-    ]
+# Export kind each output file is converted from.
+OUTPUT_INPUTS = {
+    "schools": "schools",
+    "teachers": "teachers",
+    "enrollments": "enrollments",
+    "sections": "sections",
+    "students": "students",
+    "user": "students",
+    "guardianrelationship": "students",
+}
+
+
+def conversion_counts(files: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
+    """(source_dir, file, rows) for every folder that has the output's input
+    file; a header-only input gives rows = 0."""
+    parts = []
+    for name, df in outputs.items():
+        folders = first_file_by_prefix(files, EXPORT_FOLDERS, OUTPUT_INPUTS[name]).select("source_dir")
+        counts = df.groupBy("source_dir").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(
+            folders.join(counts, "source_dir", "left").select(
+                "source_dir", F.lit(name).alias("file"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

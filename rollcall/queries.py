@@ -321,7 +321,8 @@ def convert_guardians(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clever_file_conversion(spark: SparkSession, root: str) -> DataFrame:
-    return conversion.conversion_counts(conversion.converted_files(_files(spark, root), DEFAULT))
+    files = _files(spark, root)
+    return conversion.conversion_counts(files, conversion.converted_files(files, DEFAULT))
 
 
 def csv_batch_ingest(spark: SparkSession, root: str) -> DataFrame:

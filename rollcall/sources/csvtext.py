@@ -40,7 +40,8 @@ def _parse_batches(batches):
                 rows.append(n)
                 headers.append(header)
                 fields.append([v if v != "" else None for v in record])
-        yield pd.DataFrame({"path": paths, "row_no": rows, "header": headers, "fields": fields})
+        if paths:
+            yield pd.DataFrame({"path": paths, "row_no": rows, "header": headers, "fields": fields})
 
 
 def parse_csv(files: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def _cells_batches(batches):
                 cols["col_no"].append(col_no)
                 cols["is_header"].append(is_header)
                 cols["text"].append(text)
-        yield pd.DataFrame(cols)
+        if cols["path"]:
+            yield pd.DataFrame(cols)
 
 
 def html_table_cells(files: DataFrame) -> DataFrame:
