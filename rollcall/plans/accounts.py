@@ -144,3 +144,10 @@ def account_address_clashes(roster: DataFrame, cfg: RosterConfig = DEFAULT) -> D
         "source_ids",
         F.col("_first.SourceId").alias("chosen"),
     )
+
+
+# DuckDB statement over the same tables, used as an independent check.
+
+PLAN_GROUP_DELETES_SQL = """
+SELECT Id, DisplayName FROM directory_objects WHERE ObjectType = 'group' AND starts_with(DisplayName, 'Class ')
+"""

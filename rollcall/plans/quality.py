@@ -253,3 +253,52 @@ def dq_unmapped_values(students: DataFrame, classes: DataFrame, family_contacts:
     for p in (skipped, terms, relations, phones, rooms):
         out = out.unionByName(p)
     return out.distinct()
+
+
+# DuckDB statements over the same tables, used as independent checks.
+
+# Python's str.strip whitespace as an RE2 class.
+_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+
+def strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+DQ_EMPTY_FAMILIES_SQL = """
+SELECT DISTINCT school_id, 'families' AS entity, ID AS id, 'dq_empty_families' AS rule, 'Name' AS field,
+       Name AS value, Name AS context
+FROM families f WHERE NOT EXISTS (SELECT 1 FROM students s WHERE s.FamilyID = f.ID)
+"""
+
+DQ_EMPTY_CLASSES_SQL = """
+WITH single AS (
+    SELECT sc.school_id, sc.students_id, max(sc.ID) AS cls FROM student_classes sc
+    WHERE EXISTS (SELECT 1 FROM students s WHERE s.school_id = sc.school_id AND s.ID = sc.students_id)
+    GROUP BY sc.school_id, sc.students_id HAVING count(*) = 1)
+SELECT DISTINCT c.school_id, 'classes' AS entity, c.ID AS id, 'dq_empty_classes' AS rule, 'Name' AS field,
+       c.Name AS value, c.Name AS context
+FROM classes c WHERE NOT EXISTS (SELECT 1 FROM single WHERE single.school_id = c.school_id AND single.cls = c.ID)
+"""
+
+DQ_MISSING_TEACHER_SQL = f"""
+SELECT school_id, ID AS class_id, Name, 'no_teacher_name' AS reason FROM classes
+WHERE coalesce({strip_sql('PrimaryTeacher')}, '') = ''
+UNION ALL
+SELECT school_id, ID, Name, 'no_staff_id' FROM classes WHERE PrimaryStaffID IS NULL OR PrimaryStaffID IN ('', '0')
+"""
+
+DQ_EMPLOYEE_DOMAIN_SQL = f"""
+SELECT DISTINCT school_id, 'employees' AS entity, ID AS id, 'dq_employee_domain' AS rule, 'Email1' AS field,
+       Email1 AS value, coalesce(FirstName, '') || ' ' || coalesce(LastName, '') AS context
+FROM employees
+WHERE Active IS NOT NULL AND Active <> 0 AND Email1 IS NOT NULL AND Email1 <> ''
+  AND NOT ends_with(lower({strip_sql('Email1')}), '@example.org')
+"""
+
+DQ_STUDENT_CHARACTERS_SQL = """
+SELECT DISTINCT school_id, 'students' AS entity, ID AS id, 'dq_student_characters' AS rule, f.field, f.value,
+       coalesce(FirstName, '') || ' ' || coalesce(LastName, '') AS context
+FROM students, (SELECT 'FirstName' AS field, FirstName AS value UNION ALL SELECT 'LastName', LastName) f
+WHERE regexp_matches(f.value, '[(),/]| - ')
+"""

@@ -72,12 +72,18 @@ def shifted_student_codes(students: DataFrame) -> DataFrame:
     )
 
 
+def contact_order() -> list:
+    """Contact order within a family: _pos, then a fixed tie-break over the
+    row's values so that rows sharing a _pos rank the same on every run."""
+    return [F.col(c).asc_nulls_last() for c in ("_pos", "ID", "LastName", "FirstName", "Email")]
+
+
 def family_primary_parents(families: DataFrame, family_contacts: DataFrame) -> DataFrame:
     """Per family, the first three primary parents (by _pos) in fixed slots."""
     f = families.select("school_id", F.col("ID").alias("family_id"))
     primary = family_contacts.where(is_primary()).withColumnRenamed("families_id", "family_id")
     counts = primary.groupBy("school_id", "family_id").agg(F.count(F.lit(1)).alias("n_primary"))
-    ranked = top_k(primary, ["school_id", "family_id"], ["_pos"], 3)
+    ranked = top_k(primary, ["school_id", "family_id"], contact_order(), 3)
     slots = spread_slots(
         ranked,
         ["school_id", "family_id"],
@@ -192,3 +198,38 @@ def registration_report(
         "StreetAddress",
         "CityStateZip",
     )
+
+
+# DuckDB statements over the same tables, used as independent checks.
+
+
+def _custom_field_sql(column: str, name: str, default: str) -> str:
+    match = f"list_filter(custom_fields, lambda x: x.Name = '{name}')"
+    return f"CASE WHEN coalesce(len({match}), 0) = 0 THEN '{default}' ELSE {match}[1].Value END AS {column}"
+
+
+CUSTOM_FIELD_VALUES_SQL = (
+    "SELECT school_id, ID AS student_id, "
+    + ", ".join(_custom_field_sql(c, n, d) for c, n, d in REGISTRATION_CUSTOM_FIELDS)
+    + " FROM students"
+)
+
+FAMILY_PRIMARY_PARENTS_SQL = """
+WITH p AS (
+    SELECT school_id, families_id AS family_id, LastName, FirstName, Email,
+           row_number() OVER (PARTITION BY school_id, families_id
+                              ORDER BY _pos, ID, LastName, FirstName, Email NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY school_id, families_id) AS n
+    FROM family_contacts WHERE PrimaryParent = 1)
+SELECT f.school_id, f.ID AS family_id,
+       max(CASE WHEN rn = 1 THEN LastName END) AS Parent1LastName,
+       max(CASE WHEN rn = 1 THEN FirstName END) AS Parent1FirstName,
+       max(CASE WHEN rn = 1 THEN Email END) AS PrimaryParentEmail,
+       max(CASE WHEN rn = 2 THEN LastName END) AS Parent2LastName,
+       max(CASE WHEN rn = 2 THEN FirstName END) AS Parent2FirstName,
+       max(CASE WHEN rn = 2 THEN Email END) AS SecondaryParentEmail,
+       max(CASE WHEN rn = 3 THEN Email END) AS TertiaryParentEmail,
+       coalesce(max(n), 0) AS n_primary
+FROM families f LEFT JOIN p ON p.school_id = f.school_id AND p.family_id = f.ID
+GROUP BY f.school_id, f.ID
+"""

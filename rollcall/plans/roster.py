@@ -50,6 +50,10 @@ def roster_student_address_table(students: DataFrame, cfg: RosterConfig = DEFAUL
     )
 
 
+# Contact ranking: priority, then _pos, then the row's values as a fixed tie-break.
+_RANK_ORDER = ["_prio", "_pos", "_id", "_last", "_first", "_email"]
+
+
 def _family_directory_full(families: DataFrame, family_contacts: DataFrame) -> DataFrame:
     """family_directory plus the chosen family's Name and mailing address."""
     fam = families.select(
@@ -66,6 +70,7 @@ def _family_directory_full(families: DataFrame, family_contacts: DataFrame) -> D
         "school_id",
         F.col("families_id").alias("family_id"),
         "_pos",
+        F.col("ID").alias("_id"),
         "PrimaryParent",
         contact_priority("PrimaryParent", null_to_empty("Relation")).alias("_prio"),
         strip(null_to_empty("Email")).alias("_email"),
@@ -74,13 +79,13 @@ def _family_directory_full(families: DataFrame, family_contacts: DataFrame) -> D
     )
     emails = contacts.where((F.col("_prio") < UNRANKED_PRIORITY) & F.col("_email").contains("@"))
     email_slots = spread_slots(
-        top_k(emails, ["school_id", "family_id"], ["_prio", "_pos"], 3),
+        top_k(emails, ["school_id", "family_id"], _RANK_ORDER, 3),
         ["school_id", "family_id"],
         {"PrimaryEmail": (1, "_email"), "_e2": (2, "_email"), "_e3": (3, "_email")},
     ).drop("_has1", "_has2", "_has3")
     parents = contacts.where(F.coalesce(F.col("PrimaryParent") == 1, F.lit(False)))
     parent_slots = spread_slots(
-        top_k(parents, ["school_id", "family_id"], ["_prio", "_pos"], 2),
+        top_k(parents, ["school_id", "family_id"], _RANK_ORDER, 2),
         ["school_id", "family_id"],
         {
             "Parent1FirstName": (1, "_first"),

@@ -304,3 +304,80 @@ def feed_row_counts(feeds: dict[str, DataFrame], school_col: str = "school_id")
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements over the same tables, used as independent checks.
+
+CURRENT_YEAR_CTE = """cy AS (
+    SELECT school_id, arg_min(details, _pos) AS d, arg_min(ID, _pos) AS year_id, count(*) AS n_flagged
+    FROM school_years WHERE "Current" = '1' GROUP BY school_id)"""
+
+SDS_ORGS_SQL = """
+SELECT school_id, CAST(school_id AS VARCHAR) AS sourcedId, max(Name) AS name, 'school' AS type,
+       CAST(NULL AS VARCHAR) AS parentSourcedId
+FROM (SELECT DISTINCT school_id, Name FROM schools)
+GROUP BY school_id HAVING count(*) = 1
+"""
+
+SDS_ROLES_SQL = """
+WITH u AS (
+    SELECT school_id, ID AS userSourcedId, 'student' AS role, 2 AS b FROM students
+    WHERE details IS NOT NULL AND details.Grade IS NOT NULL
+    UNION ALL
+    SELECT school_id, ID, CASE Position WHEN 'Teacher' THEN 'teacher' ELSE 'substitute' END, 3 FROM employees
+    WHERE Position IN ('Teacher', 'Substitute') AND Active = 1 AND "Current" = 1)
+SELECT school_id, userSourcedId, CAST(school_id AS VARCHAR) AS orgSourcedId, arg_max(role, b) AS role,
+       CAST(NULL AS VARCHAR) AS sessionSourcedIds, CAST(NULL AS VARCHAR) AS grade, CAST(NULL AS VARCHAR) AS isPrimary,
+       CAST(NULL AS DATE) AS roleStartDate, CAST(NULL AS DATE) AS roleEndDate
+FROM u GROUP BY school_id, userSourcedId
+"""
+
+SDS_CLASSES_SQL = f"""
+WITH {CURRENT_YEAR_CTE}
+SELECT c.school_id, c.ID AS sourcedId, CAST(c.school_id AS VARCHAR) AS orgSourcedId,
+       CASE WHEN c.Section IS NOT NULL AND c.Section <> '' THEN c.Name || '-' || c.Section ELSE c.Name END AS title,
+       cy.d.Name AS sessionSourcedIds, c.ID AS courseSourcedId, c.ID AS code
+FROM classes c LEFT JOIN cy ON cy.school_id = c.school_id
+"""
+
+SDS_COURSES_SQL = f"""
+WITH {CURRENT_YEAR_CTE}
+SELECT c.school_id, c.ID AS sourcedId, CAST(c.school_id AS VARCHAR) AS orgSourcedId, c.Name AS title, c.ID AS code,
+       cy.d.Name AS schoolYearSourcedId, '24039' AS subject, CAST(NULL AS VARCHAR) AS grade
+FROM classes c LEFT JOIN cy ON cy.school_id = c.school_id
+"""
+
+SDS_ENROLLMENTS_SQL = """
+WITH pairs AS (
+    SELECT sc.school_id, sc.ID AS cls, sc.students_id AS usr, 0 AS t FROM student_classes sc
+    WHERE EXISTS (SELECT 1 FROM students s WHERE s.school_id = sc.school_id AND s.ID = sc.students_id)
+    UNION ALL
+    SELECT school_id, ID, PrimaryStaffID, 1 FROM classes
+    WHERE PrimaryStaffID IS NOT NULL AND PrimaryStaffID NOT IN ('', '0'))
+SELECT school_id, cls AS classSourcedId, usr AS userSourcedId,
+       CASE WHEN max(t) = 1 THEN 'teacher' ELSE 'student' END AS role
+FROM pairs GROUP BY school_id, cls, usr
+"""
+
+
+def _date_sql(expr: str) -> str:
+    return (
+        f"CAST(CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
+        f"THEN try_strptime({expr}, '%Y-%m-%d') END AS DATE)"
+    )
+
+
+SDS_ACADEMIC_SESSIONS_SQL = f"""
+WITH {CURRENT_YEAR_CTE}
+SELECT school_id, d.Name AS sourcedId, d.Name AS title, 'schoolYear' AS type,
+       CAST(year({_date_sql('d.Q1.StartDate')}) AS INTEGER) AS schoolYear,
+       {_date_sql('d.Q1.StartDate')} AS startDate, {_date_sql('d.EndDate')} AS endDate
+FROM cy WHERE d IS NOT NULL
+"""
+
+CURRENT_SCHOOL_YEAR_SQL = f"""
+WITH {CURRENT_YEAR_CTE}
+SELECT school_id, year_id, d.Name AS Name, {_date_sql('d.Q1.StartDate')} AS q1_start,
+       {_date_sql('d.Q3.StartDate')} AS q3_start, {_date_sql('d.EndDate')} AS end_date, n_flagged
+FROM cy
+"""

@@ -137,3 +137,17 @@ def snapshot_diff(responses: DataFrame, snap) -> DataFrame:
     return changed.unionByName(keys_only(added, "added")).unionByName(keys_only(removed, "removed")).select(
         "entity", "school_id", "parent_id", "id", "change", "field", "old_value", "new_value"
     )
+
+
+# DuckDB statements over the same tables, used as independent checks.
+
+FAILED_FETCH_REPORT_SQL = """
+SELECT url, max(school_id) AS school_id, max(entity) AS entity,
+       count(*) FILTER (WHERE status NOT IN (200, 204)) AS n_errors,
+       first(status ORDER BY fetched_at DESC, response_id DESC) FILTER (WHERE status NOT IN (200, 204)) AS last_error_status,
+       max(fetched_at) FILTER (WHERE status NOT IN (200, 204)) AS last_error_at,
+       coalesce(max(fetched_at) FILTER (WHERE status IN (200, 204))
+                > max(fetched_at) FILTER (WHERE status NOT IN (200, 204)), false) AS recovered
+FROM api_responses GROUP BY url
+HAVING count(*) FILTER (WHERE status NOT IN (200, 204)) > 0
+"""
