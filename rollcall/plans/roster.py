@@ -209,7 +209,7 @@ def class_roster(
     p1 = null_to_empty("Parent1LastName")
     p2 = null_to_empty("Parent2LastName")
     code = strip("_code")
-    return rows.select(
+    out = rows.select(
         "school_id",
         "class_id",
         "pos",
@@ -243,3 +243,5 @@ def class_roster(
         "StreetAddress",
         "CityStateZip",
     )
+    # A listing can repeat an entry (same class and position); keep one row per entry.
+    return last_wins(out, ["school_id", "class_id", "pos"], [F.lit(0)], ROSTER_COLUMNS)

@@ -90,6 +90,8 @@ class CellParser(HTMLParser):
         text = "".join(cell["text"]).strip()
         for r in range(t.row, t.row + cell["rows"]):
             for c in range(col, col + cell["cols"]):
+                if (r, c) in t.taken:
+                    continue
                 t.taken.add((r, c))
                 self.out.append((t.number, r, c, cell["th"], text))
         t.cursor = col + cell["cols"]
