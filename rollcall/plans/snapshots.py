@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollcall.sources.api import is_success, latest_success, record_fields, response_records
 from rollcall.sources.schemas import ENTITY_TABLES, SNAPSHOT_SCHEMAS
-from rollcall.operators.dedup import last_wins
 
 
 def entity_snapshot_records(responses: DataFrame) -> DataFrame:
@@ -52,27 +51,57 @@ def _scalar_columns(table: str) -> list[str]:
     ]
 
 
+def _with_scope(df: DataFrame) -> DataFrame:
+    """Add `_p`, the parent ID with '' for none, so null parents join as equal."""
+    return df.withColumn("_p", F.coalesce(F.col("parent_id"), F.lit("")))
+
+
+KEY = ["entity", "school_id", "_p", "id"]
+
+
 def old_records(snap, entity: str) -> DataFrame:
-    """The saved snapshot of an entity in long form, keyed like new records:
-    (entity, school_id, parent_id, id, field, old_value)."""
+    """The saved snapshot of an entity as (entity, school_id, parent_id, _p, id,
+    _order, entries): one row per stored record, fields as text entries."""
     table = ENTITY_TABLES[entity]
     df = snap.table(table)
     fields = [c for c in _scalar_columns(table) if c != "school_id"] if entity != "school" else ["Name"]
     parent = F.col("families_id") if entity == "family_contacts" else F.lit(None).cast("string")
     key = F.col("school_id").cast("string") if entity == "school" else F.col("ID")
-    order = F.col("_pos") if "_pos" in df.columns else F.lit(0)
-    base = df.select(
-        F.lit(entity).alias("entity"),
-        "school_id",
-        parent.alias("parent_id"),
-        key.alias("id"),
-        order.alias("_order"),
-        F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("_values"),
+    order = F.col("_pos") if "_pos" in df.columns else F.lit(0).cast("long")
+    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value")) for c in fields])
+    return _with_scope(
+        df.select(
+            F.lit(entity).alias("entity"),
+            "school_id",
+            parent.alias("parent_id"),
+            key.alias("id"),
+            order.cast("long").alias("_order"),
+            entries.alias("entries"),
+        ).where(F.col("id").isNotNull())
+    )
+
+
+def new_records(responses: DataFrame) -> DataFrame:
+    """Records of the chosen responses as (entity, school_id, parent_id, _p, id, _order, entries)."""
+    chosen = latest_success(responses).where(F.col("entity").isin(*ENTITY_TABLES))
+    rec_id = F.when(F.col("entity") == "school", F.col("school_id").cast("string")).otherwise(F.col("record")["ID"])
+    return _with_scope(
+        response_records(chosen).select(
+            "entity",
+            "school_id",
+            "parent_id",
+            rec_id.alias("id"),
+            F.col("pos").cast("long").alias("_order"),
+            F.array_sort(F.map_entries("record")).alias("entries"),
+        )
     ).where(F.col("id").isNotNull())
-    keyed = last_wins(base, ["entity", "school_id", "parent_id", "id"], ["_order", "_values"], ["_values"])
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"_values.{c}").alias("old_value")) for c in fields]))
-    return keyed.select("entity", "school_id", "parent_id", "id", stack.alias("kv")).select(
-        "entity", "school_id", "parent_id", "id", "kv.field", "kv.old_value"
+
+
+def marker(change: str):
+    """A one-cell list for a key that exists on one side only."""
+    none = F.lit(None).cast("string")
+    return F.array(
+        F.struct(F.lit(change).alias("change"), none.alias("field"), none.alias("old_value"), none.alias("new_value"))
     )
 
 
@@ -82,59 +111,51 @@ def snapshot_diff(responses: DataFrame, snap) -> DataFrame:
     Only scopes (entity, school, parent) with a chosen response are compared;
     a 204 there means the scope has no records. Keys: ID (school_id for the
     school record), with the parent for family contacts; a repeated key keeps
-    its last record.
-    """
-    chosen = latest_success(responses).where(F.col("entity").isin(*ENTITY_TABLES))
-    scopes = chosen.select("entity", "school_id", "parent_id").distinct()
-    long = record_fields(response_records(chosen))
-    rec_id = F.when(F.col("entity") == "school", F.col("school_id").cast("string")).otherwise(F.col("record")["ID"])
-    recs = response_records(chosen).select(
-        "entity", "school_id", "parent_id", "pos", rec_id.alias("id")
-    ).where(F.col("id").isNotNull())
-    latest = last_wins(recs, ["entity", "school_id", "parent_id", "id"], ["pos"], ["pos"])
-    new_long = long.join(latest, ["entity", "school_id", "parent_id", "pos"], "inner").where(F.col("field") != "ID")
-    new_long = new_long.select("entity", "school_id", "parent_id", "id", "field", F.col("value").alias("new_value"))
-    new_keys = latest.select("entity", "school_id", "parent_id", "id")
+    its last record. Compared fields are the new record's fields except ID.
 
+    Old and new records meet in one aggregation per key (one shuffle keyed by
+    the record ID); the changed fields are found inside the row with
+    higher-order functions over the key's few fields.
+    """
+    scopes = _with_scope(
+        latest_success(responses).where(F.col("entity").isin(*ENTITY_TABLES)).select("entity", "school_id", "parent_id")
+    ).select("entity", "school_id", "_p").distinct()
     olds = None
     for entity in ENTITY_TABLES:
         part = old_records(snap, entity)
         olds = part if olds is None else olds.unionByName(part)
-    scope_key = ["entity", "school_id", "parent_id"]
-    # parent_id is null outside family contacts; compare scopes null-safely.
-    scopes = scopes.withColumn("_p", F.coalesce("parent_id", F.lit("")))
-    olds = olds.withColumn("_p", F.coalesce("parent_id", F.lit(""))).join(
-        scopes.drop("parent_id"), ["entity", "school_id", "_p"], "left_semi"
-    ).drop("_p")
-    old_keys = olds.select("entity", "school_id", "parent_id", "id").distinct()
-
-    k = ["entity", "school_id", "parent_id", "id"]
-
-    def nk(df):
-        return df.withColumn("_p", F.coalesce("parent_id", F.lit("")))
-
-    both = nk(new_keys).join(nk(old_keys).drop("parent_id"), ["entity", "school_id", "_p", "id"], "left_semi").drop("_p")
-    added = nk(new_keys).join(nk(old_keys).drop("parent_id"), ["entity", "school_id", "_p", "id"], "left_anti").drop("_p")
-    removed = nk(old_keys).join(nk(new_keys).drop("parent_id"), ["entity", "school_id", "_p", "id"], "left_anti").drop("_p")
-
-    cmp_new = nk(new_long).join(nk(both).drop("parent_id"), ["entity", "school_id", "_p", "id"], "left_semi")
-    cmp = cmp_new.join(
-        nk(olds).drop("parent_id"), ["entity", "school_id", "_p", "id", "field"], "left"
-    ).drop("_p")
-    changed = cmp.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
-        *k, F.lit("changed").alias("change"), "field", "old_value", "new_value"
-    )
-
-    def keys_only(df, change):
-        return df.select(
-            *k,
-            F.lit(change).alias("change"),
-            F.lit(None).cast("string").alias("field"),
-            F.lit(None).cast("string").alias("old_value"),
-            F.lit(None).cast("string").alias("new_value"),
+    olds = olds.join(scopes, ["entity", "school_id", "_p"], "left_semi").withColumn("_side", F.lit(0))
+    news = new_records(responses).withColumn("_side", F.lit(1))
+    both = olds.unionByName(news)
+
+    def latest(side):
+        on = F.col("_side") == side
+        return F.max_by(
+            F.when(on, F.struct("parent_id", "entries")), F.when(on, F.struct("_order", "entries"))
         )
 
-    return changed.unionByName(keys_only(added, "added")).unionByName(keys_only(removed, "removed")).select(
+    per_key = both.groupBy(*KEY).agg(latest(0).alias("old"), latest(1).alias("new"))
+    parent = F.coalesce(F.col("new.parent_id"), F.col("old.parent_id")).alias("parent_id")
+    old_map = F.map_from_entries(F.col("old.entries"))
+    changed_fields = F.filter(
+        F.col("new.entries"),
+        lambda e: (e["key"] != F.lit("ID")) & ~e["value"].eqNullSafe(F.try_element_at(old_map, e["key"])),
+    )
+    cells = F.transform(
+        changed_fields,
+        lambda e: F.struct(
+            F.lit("changed").alias("change"),
+            e["key"].alias("field"),
+            F.try_element_at(old_map, e["key"]).alias("old_value"),
+            e["value"].alias("new_value"),
+        ),
+    )
+    rows = (
+        F.when(F.col("old").isNull(), marker("added"))
+        .when(F.col("new").isNull(), marker("removed"))
+        .otherwise(cells)
+    )
+    return per_key.select("entity", "school_id", parent, "id", F.inline(rows)).select(
         "entity", "school_id", "parent_id", "id", "change", "field", "old_value", "new_value"
     )
 
