@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rollcall.config import DEFAULT, RosterConfig
 from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, quality, registration, roster, sds
 from rollcall.plans.snapshots import entity_snapshot_records
+from rollcall.functions.text import strip
 from rollcall.session import build_session
 from rollcall.sources.api import failed_urls, latest_success
 from rollcall.sources.csv_sink import write_group_csv, write_table
@@ -120,6 +121,26 @@ def student_account_sync_job(
     return plan
 
 
+def account_plans_job(
+    spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT, group_prefix: str | None = None
+) -> dict[str, DataFrame]:
+    """Write every directory plan as a table (dry run: the directory is not touched).
+
+    The password-reset plan fails on an empty roster and is written, never printed.
+    """
+    snap = Snapshot(spark, input_dir)
+    roster_df = accounts.student_accounts(snap.students, cfg)
+    plans = {
+        "create_accounts": accounts.plan_create_accounts(roster_df, snap.directory_objects, cfg),
+        "account_state": accounts.plan_account_state(roster_df, snap.directory_objects, cfg),
+        "password_resets": accounts.plan_password_resets(roster_df, snap.directory_objects, cfg),
+        "group_deletes": accounts.plan_group_deletes(snap.directory_objects, group_prefix or cfg.group_prefix),
+    }
+    for name, df in plans.items():
+        write_table(df, os.path.join(output_dir, name))
+    return plans
+
+
 def dq_report_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
     """Write all findings; the job succeeds whatever it finds."""
     findings = quality.dq_report(Snapshot(spark, input_dir), cfg)
@@ -133,8 +154,8 @@ def registration_report_job(spark: SparkSession, input_dir: str, output_dir: str
         s.students, s.student_classes, s.classes, s.employees, s.families, s.family_contacts, cfg
     )
     write_group_csv(report, output_dir, "registrations", "school_id", registration.REPORT_COLUMNS, sort_cols=["StudentName"])
-    misses = checks.lookup_miss_report(s.students, s.student_classes, s.classes, s.families, s.family_contacts)
-    write_table(misses, os.path.join(output_dir, "_reports", "dropped"))
+    dropped = registration.registration_dropped_students(s.students, s.student_classes, s.classes, s.employees, s.families)
+    write_table(dropped, os.path.join(output_dir, "_reports", "dropped_students"))
     return report
 
 
@@ -142,12 +163,13 @@ def class_roster_job(spark: SparkSession, input_dir: str, output_dir: str, cfg:
     s = Snapshot(spark, input_dir)
     out = roster.class_roster(s.classes, s.class_students, s.students, s.families, s.family_contacts, cfg)
     write_group_csv(out, output_dir, "roster", "school_id", roster.ROSTER_COLUMNS, sort_cols=["Class", "StudentName"])
-    kept = out.select("class_id", "pos")
-    dropped = s.class_students.join(
-        kept, (s.class_students["classes_id"] == kept["class_id"]) & (s.class_students["_pos"] == kept["pos"]), "left_anti"
-    )
+    dropped = roster.class_roster_dropped_entries(s.classes, s.class_students, s.students, s.families, s.family_contacts)
     write_table(dropped, os.path.join(output_dir, "_reports", "dropped_entries"))
     write_table(quality.dq_missing_teacher(s.classes), os.path.join(output_dir, "_reports", "classes_without_teacher"))
+    no_room = s.classes.where(F.coalesce(strip("details.Facility.Name"), F.lit("")) == "").select(
+        "school_id", F.col("ID").alias("class_id"), "Name"
+    )
+    write_table(no_room, os.path.join(output_dir, "_reports", "classes_without_room"))
     return out
 
 
@@ -254,6 +276,7 @@ JOBS = {
     "clever_file_conversion": clever_file_conversion_job,
     "student_account_sync": student_account_sync_job,
     "dq_report": dq_report_job,
+    "account_plans": account_plans_job,
     "registration_report": registration_report_job,
     "class_roster": class_roster_job,
     "exam_scores_conversion": exam_scores_conversion_job,

@@ -233,3 +233,34 @@ SELECT f.school_id, f.ID AS family_id,
 FROM families f LEFT JOIN p ON p.school_id = f.school_id AND p.family_id = f.ID
 GROUP BY f.school_id, f.ID
 """
+
+
+def registration_dropped_students(
+    students: DataFrame,
+    student_classes: DataFrame,
+    classes: DataFrame,
+    employees: DataFrame,
+    families: DataFrame,
+) -> DataFrame:
+    """Listed (student, class) pairs that the registration report leaves out,
+    with the first reason: 'class' (unknown class or no class details),
+    'teacher' (primary staff ID is not an employee) or 'family' (unknown family)."""
+    listed = student_classes.select("school_id", "students_id", F.col("ID").alias("class_id")).distinct()
+    s = students.select("school_id", F.col("ID").alias("students_id"), "FamilyID")
+    k = classes.where(F.col("details").isNotNull()).select("school_id", F.col("ID").alias("class_id"), "PrimaryStaffID")
+    e = employees.select("school_id", F.col("ID").alias("PrimaryStaffID"), F.lit(True).alias("_emp"))
+    f = families.select("school_id", F.col("ID").alias("FamilyID"), F.lit(True).alias("_fam"))
+    rows = (
+        listed.join(s, ["school_id", "students_id"], "inner")
+        .join(k.withColumn("_cls", F.lit(True)), ["school_id", "class_id"], "left")
+        .join(e, ["school_id", "PrimaryStaffID"], "left")
+        .join(f, ["school_id", "FamilyID"], "left")
+    )
+    reason = (
+        F.when(F.col("_cls").isNull(), F.lit("class"))
+        .when(F.col("_emp").isNull(), F.lit("teacher"))
+        .when(F.col("_fam").isNull(), F.lit("family"))
+    )
+    return rows.select(
+        "school_id", F.col("students_id").alias("student_id"), "class_id", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())

@@ -245,3 +245,38 @@ def class_roster(
     )
     # A listing can repeat an entry (same class and position); keep one row per entry.
     return last_wins(out, ["school_id", "class_id", "pos"], [F.lit(0)], ROSTER_COLUMNS)
+
+
+def class_roster_dropped_entries(
+    classes: DataFrame, class_students: DataFrame, students: DataFrame, families: DataFrame, family_contacts: DataFrame
+) -> DataFrame:
+    """Class-directory entries the roster leaves out, with the first reason:
+    'class' (unknown class), 'student' (unknown student or no details) or
+    'family_code' (no family of the school has the code's first 7 characters)."""
+    listing = class_students.select(
+        "school_id",
+        F.col("classes_id").alias("class_id"),
+        F.col("_pos").alias("pos"),
+        strip("ID").alias("student_id"),
+        F.substring(null_to_empty("Code"), 1, 7).alias("FamilyID"),
+    ).distinct()
+    k = classes.select("school_id", F.col("ID").alias("class_id"), F.lit(True).alias("_cls"))
+    s = students.where(F.col("details").isNotNull()).select(
+        "school_id", F.col("ID").alias("student_id"), F.lit(True).alias("_stu")
+    )
+    codes = families.select("school_id", null_to_empty("Code").alias("FamilyID")).distinct().withColumn(
+        "_fam", F.lit(True)
+    )
+    rows = (
+        listing.join(k, ["school_id", "class_id"], "left")
+        .join(s, ["school_id", "student_id"], "left")
+        .join(codes, ["school_id", "FamilyID"], "left")
+    )
+    reason = (
+        F.when(F.col("_cls").isNull(), F.lit("class"))
+        .when(F.col("_stu").isNull(), F.lit("student"))
+        .when(F.col("_fam").isNull(), F.lit("family_code"))
+    )
+    return rows.select(
+        "school_id", "class_id", "pos", "student_id", F.col("FamilyID").alias("family_code"), reason.alias("reason")
+    ).where(F.col("reason").isNotNull())

@@ -383,3 +383,16 @@ def landed_response_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_status_daily(spark: SparkSession, root: str) -> DataFrame:
     return responses.fetch_status_daily(spark, table_path(root, "api_responses"))
+
+
+# Reports of records left out of the registration report and the class roster
+
+
+def registration_dropped_students(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return registration.registration_dropped_students(s.students, s.student_classes, s.classes, s.employees, s.families)
+
+
+def class_roster_dropped_entries(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return roster.class_roster_dropped_entries(s.classes, s.class_students, s.students, s.families, s.family_contacts)

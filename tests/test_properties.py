@@ -71,3 +71,19 @@ def test_snapshot_diff_sees_a_changed_cell(spark, data_root, tmp_path):
     snap._tables["students"] = dropped
     diff = snapshots.snapshot_diff(Snapshot(spark, folder).api_responses, snap).collect()
     assert [(d.id, d.change, d.field, d.old_value) for d in diff] == [(target, "changed", "LastName", "Changed")]
+
+
+def test_kept_and_dropped_entries_add_up(spark, data_root):
+    from rollcall import queries as Q
+
+    folder = os.path.join(data_root, "sf0.01")
+    snap = Snapshot(spark, folder)
+    entries = snap.class_students.select("school_id", "classes_id", "_pos").distinct().count()
+    kept = Q.class_roster(spark, folder).count()
+    dropped = Q.class_roster_dropped_entries(spark, folder).count()
+    assert kept + dropped == entries
+    known = snap.student_classes.join(
+        snap.students.select("school_id", F.col("ID").alias("students_id")), ["school_id", "students_id"], "left_semi"
+    )
+    pairs = known.select("school_id", "students_id", "ID").distinct().count()
+    assert Q.registration_report(spark, folder).count() + Q.registration_dropped_students(spark, folder).count() == pairs
