@@ -21,12 +21,7 @@ def report_files(spark: SparkSession, root: str) -> DataFrame:
 
 def files_from_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """All files below `folder` matching `glob`, paths relative to the folder."""
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .text(folder)
-    )
+    raw = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
     base = folder.rstrip("/") + "/"
     full = F.col("_metadata.file_path")
     rel = F.regexp_replace(full, r"^(file:)?/*", "/")
