@@ -145,15 +145,55 @@ def dq_empty_classes(
     return _record_findings(empty, "classes", "dq_empty_classes")
 
 
+def rule_findings(df: DataFrame, entity: str, checks: list[tuple[str, str, Column]], context: Column) -> DataFrame:
+    """Findings of several (rule, field, condition) checks over one table in one scan."""
+    items = [
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(field).alias("field"), F.col(field).alias("value")))
+        for rule, field, cond in checks
+    ]
+    exploded = df.select(
+        "school_id",
+        F.col("ID").alias("id"),
+        context.alias("context"),
+        F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("f"),
+    )
+    return exploded.select(
+        "school_id",
+        F.lit(entity).alias("entity"),
+        "id",
+        F.col("f.rule").alias("rule"),
+        F.col("f.field").alias("field"),
+        F.col("f.value").alias("value"),
+        "context",
+    )
+
+
+def student_checks() -> list[tuple[str, str, Column]]:
+    low = F.lower("LastName")
+    particle = low.contains("zu ") | low.contains("von ") | low.contains("van ") | low.contains("de ")
+    surname = present("LastName") & strip("LastName").contains(" ") & ~particle
+    out = [("dq_student_padding", c, is_padded(c)) for c in ("FirstName", "LastName")]
+    out += [("dq_student_characters", c, F.coalesce(F.col(c).rlike(r"[(),/]| - "), F.lit(False))) for c in ("FirstName", "LastName")]
+    out.append(("dq_double_space", "FirstName", F.coalesce(strip("FirstName").contains("  "), F.lit(False))))
+    out.append(("dq_surname_space", "LastName", F.coalesce(surname, F.lit(False))))
+    return out
+
+
 def dq_report(snap, cfg: RosterConfig = DEFAULT, count_all: bool = False) -> DataFrame:
-    """All nine registration-data rules; findings never fail the run."""
+    """All nine registration-data rules; findings never fail the run.
+
+    The four student rules share one scan of students and the two employee
+    rules one scan of employees.
+    """
+    students = rule_findings(snap.students, "students", student_checks(), person_context())
+    active = active_employees(snap.employees)
+    domain = present("Email1") & ~F.lower(strip("Email1")).endswith(cfg.staff_domain.lower())
+    employee_checks = [("dq_employee_padding", c, is_padded(c)) for c in ("FirstName", "LastName", "Email1")]
+    employee_checks.append(("dq_employee_domain", "Email1", F.coalesce(domain, F.lit(False))))
+    employees = rule_findings(active, "employees", employee_checks, person_context())
     parts = [
-        dq_student_padding(snap.students),
-        dq_student_characters(snap.students),
-        dq_double_space(snap.students),
-        dq_surname_space(snap.students),
-        dq_employee_padding(snap.employees),
-        dq_employee_domain(snap.employees, cfg),
+        students,
+        employees,
         dq_contact_padding(snap.family_contacts, snap.families),
         dq_empty_families(snap.families, snap.students),
         dq_empty_classes(snap.classes, snap.student_classes, snap.students, count_all),

@@ -27,11 +27,13 @@ from rollcall.plans import (
 )
 from rollcall.sources import html
 from rollcall.sources.files import report_files
+from rollcall.session import apply_conf
 from rollcall.sources.snapshot import Snapshot, table_path
 from rollcall.streaming import responses
 
 
 def _snap(spark: SparkSession, root: str) -> Snapshot:
+    apply_conf(spark)
     return Snapshot(spark, root)
 
 
@@ -289,6 +291,7 @@ def class_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
+    apply_conf(spark)
     return report_files(spark, root)
 
 
@@ -378,10 +381,12 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_response_latest(spark: SparkSession, root: str) -> DataFrame:
+    apply_conf(spark)
     return responses.landed_response_latest(spark, table_path(root, "api_responses"))
 
 
 def fetch_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    apply_conf(spark)
     return responses.fetch_status_daily(spark, table_path(root, "api_responses"))
 
 

@@ -87,3 +87,24 @@ def test_kept_and_dropped_entries_add_up(spark, data_root):
     )
     pairs = known.select("school_id", "students_id", "ID").distinct().count()
     assert Q.registration_report(spark, folder).count() + Q.registration_dropped_students(spark, folder).count() == pairs
+
+
+def test_report_equals_union_of_rules(spark, data_root):
+    from rollcall import queries as Q
+
+    folder = os.path.join(data_root, "odd")
+    rules = [
+        "dq_student_padding",
+        "dq_student_characters",
+        "dq_double_space",
+        "dq_surname_space",
+        "dq_employee_padding",
+        "dq_employee_domain",
+        "dq_contact_padding",
+        "dq_empty_families",
+        "dq_empty_classes",
+    ]
+    union = Counter()
+    for r in rules:
+        union.update(set(map(tuple, getattr(Q, r)(spark, folder).collect())))
+    assert bag(Q.dq_report(spark, folder)) == Counter(set(union))
