@@ -21,7 +21,7 @@ from rollcall.config import DEFAULT, RosterConfig
 from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, quality, registration, roster, sds
 from rollcall.plans.snapshots import entity_snapshot_records
 from rollcall.functions.text import strip
-from rollcall.session import build_session
+from rollcall.session import build_session, shared_dir
 from rollcall.sources.api import failed_urls, latest_success
 from rollcall.sources.csv_sink import write_group_csv, write_table
 from rollcall.sources.files import files_from_folder, report_files
@@ -87,7 +87,11 @@ def clever_file_conversion_job(
 ) -> DataFrame:
     """Each exported folder converted into seven files under the same relative folder."""
     files = _files(spark, input_dir, files_folder)
-    outputs = conversion.converted_files(files, cfg)
+    # Parse every chosen export once; the checkpoint (in the cluster's shared
+    # checkpoint folder) lets all seven outputs read it without re-parsing.
+    shared_dir(spark, "conversion")
+    parsed = conversion.parsed_exports(files).checkpoint()
+    outputs = conversion.converted_files(files, cfg, parsed)
     for name, df in outputs.items():
         cols = [c for c in df.columns if c not in ("source_dir", "row_no")]
         if "row_no" not in df.columns:

@@ -33,20 +33,38 @@ STUDENT_COLUMNS = [
 ]
 
 
-def export_rows(files: DataFrame, kind: str) -> DataFrame:
-    """Parsed records of the `kind` export of each folder, with source_dir."""
-    chosen = first_file_by_prefix(files, EXPORT_FOLDERS, kind)
+EXPORT_KINDS = ("schools", "teachers", "sections", "students", "enrollments")
+
+
+def parsed_exports(files: DataFrame) -> DataFrame:
+    """Parsed records of every folder's chosen exports in one pass:
+    (kind, source_dir, path, row_no, header, fields)."""
+    chosen = None
+    for kind in EXPORT_KINDS:
+        part = first_file_by_prefix(files, EXPORT_FOLDERS, kind).withColumn("kind", F.lit(kind))
+        chosen = part if chosen is None else chosen.unionByName(part)
     parsed = parse_csv(chosen.select("path", "content"))
-    dirs = chosen.select("path", "source_dir")
-    return parsed.join(dirs, "path", "inner")
+    return parsed.join(chosen.select("path", "source_dir", "kind"), "path", "inner")
+
+
+def export_rows(files: DataFrame, kind: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Parsed records of the `kind` export of each folder, with source_dir.
+
+    Pass `parsed` (from `parsed_exports`) to reuse one parse for all outputs.
+    """
+    if parsed is not None:
+        return parsed.where(F.col("kind") == kind)
+    chosen = first_file_by_prefix(files, EXPORT_FOLDERS, kind)
+    rows = parse_csv(chosen.select("path", "content"))
+    return rows.join(chosen.select("path", "source_dir"), "path", "inner")
 
 
 def _cols(names):
     return [csv_column(n).alias(n) for n in names]
 
 
-def convert_schools(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
-    rows = export_rows(files, "schools")
+def convert_schools(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "schools", parsed)
     return rows.select(
         "source_dir",
         "row_no",
@@ -57,8 +75,8 @@ def convert_schools(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
     )
 
 
-def convert_teachers(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
-    rows = export_rows(files, "teachers")
+def convert_teachers(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "teachers", parsed)
     t = rows.select("source_dir", "row_no", *_cols(["Teacher_id", "School_id", "Teacher_email", "Title", "Last_name", "First_name"]))
     address = staff_address("First_name", "Last_name", "Teacher_email", cfg.staff_domain, include_domain=True)
     return t.select(
@@ -74,8 +92,8 @@ def convert_teachers(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame
     )
 
 
-def convert_enrollments(files: DataFrame) -> DataFrame:
-    rows = export_rows(files, "enrollments")
+def convert_enrollments(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "enrollments", parsed)
     return rows.select("source_dir", "row_no", *_cols(["School_id", "Section_id", "Student_id"]))
 
 
@@ -93,13 +111,13 @@ SECTION_COLUMNS = [
 ]
 
 
-def convert_sections(files: DataFrame) -> DataFrame:
-    rows = export_rows(files, "sections")
+def convert_sections(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "sections", parsed)
     return rows.select("source_dir", "row_no", *_cols(SECTION_COLUMNS), F.lit("Active").alias("Status"))
 
 
-def convert_students(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
-    rows = export_rows(files, "students")
+def convert_students(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "students", parsed)
     distinct = rows.select("source_dir", *_cols(STUDENT_COLUMNS)).distinct()
     return distinct.select(
         "source_dir",
@@ -118,8 +136,8 @@ def convert_students(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame
     )
 
 
-def convert_users(files: DataFrame) -> DataFrame:
-    rows = export_rows(files, "students")
+def convert_users(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "students", parsed)
     contacts = (
         rows.select("source_dir", *_cols(["Contact_email", "Contact_name", "Contact_phone", "Contact_sis_id"]))
         .distinct()
@@ -136,8 +154,8 @@ def convert_users(files: DataFrame) -> DataFrame:
     )
 
 
-def convert_guardians(files: DataFrame) -> DataFrame:
-    rows = export_rows(files, "students")
+def convert_guardians(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    rows = export_rows(files, "students", parsed)
     r = rows.select("source_dir", *_cols(["Student_id", "Contact_email", "Contact_relationship"]))
     return (
         r.where(F.col("Contact_email").isNotNull())
@@ -154,15 +172,16 @@ def convert_guardians(files: DataFrame) -> DataFrame:
 CONVERTED_FILES = ("schools", "teachers", "enrollments", "sections", "students", "user", "guardianrelationship")
 
 
-def converted_files(files: DataFrame, cfg: RosterConfig = DEFAULT) -> dict[str, DataFrame]:
+def converted_files(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All seven outputs; with `parsed`, every output reads the same parsed records."""
     return {
-        "schools": convert_schools(files, cfg),
-        "teachers": convert_teachers(files, cfg),
-        "enrollments": convert_enrollments(files),
-        "sections": convert_sections(files),
-        "students": convert_students(files, cfg),
-        "user": convert_users(files),
-        "guardianrelationship": convert_guardians(files),
+        "schools": convert_schools(files, cfg, parsed),
+        "teachers": convert_teachers(files, cfg, parsed),
+        "enrollments": convert_enrollments(files, parsed),
+        "sections": convert_sections(files, parsed),
+        "students": convert_students(files, cfg, parsed),
+        "user": convert_users(files, parsed),
+        "guardianrelationship": convert_guardians(files, parsed),
     }
 
 

@@ -120,9 +120,8 @@ def exam_scores_final(files: DataFrame, cfg: RosterConfig = DEFAULT, cells: Data
 def exam_scores_conversion(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
     """Raw and final reports anywhere below the exams folder, in one table."""
     html = files.where(F.col("path").startswith("exams/") & F.col("path").endswith(".html"))
-    cells = html_table_cells(html)
-    raw = exam_scores_raw(html, cfg, cells.where(F.col("path").contains("/raw/")))
-    final = exam_scores_final(html, cfg, cells.where(F.col("path").contains("/final/")))
+    raw = exam_scores_raw(html, cfg)
+    final = exam_scores_final(html, cfg)
     return raw.withColumn("source", F.lit("raw")).unionByName(final.withColumn("source", F.lit("final"))).select(
         "path", "row_no", "source", *SCORE_COLUMNS
     )
