@@ -48,9 +48,10 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     The directory comes from `spark.checkpoint.dir`; only when it is unset (local
     runs and tests) a temporary folder is taken and recorded in the session.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not base:
         base = tempfile.mkdtemp(prefix="rollcall-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")

@@ -19,6 +19,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.session import shared_dir
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -55,6 +57,10 @@ def write_group_csv(
     """
     spark = df.sparkSession
     headers = headers or {}
+    # The rows are needed twice (per-group counts, then the write): store them
+    # once in the shared checkpoint folder instead of computing the plan twice.
+    shared_dir(spark, "feeds")
+    df = df.checkpoint()
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"))
     counted = counts.collect()
     parts = {r[group_col]: max(1, math.ceil(r["rows"] / max_rows_per_file)) for r in counted}
