@@ -124,7 +124,7 @@ def registration_report(
     """One row per student and distinct listed class whose class has details and
     whose primary staff ID is an employee, for students of a known family."""
     listed = student_classes.groupBy("school_id", "students_id", F.col("ID").alias("class_id")).agg(
-        F.max_by("Name", "_pos").alias("_class_name")
+        F.max_by("Name", F.struct("_pos", "Name")).alias("_class_name")
     )
     s = students.select(
         "school_id",

@@ -242,3 +242,142 @@ def family_directory(families, contacts):
             )
         )
     return out
+
+
+def custom_fields(custom):
+    out = []
+    for name, default in (
+        ("Allergies", ""),
+        ("IEP or 504 in regular school", ""),
+        ("Permission for Nikolaus", "None"),
+        ("PhotoRelease", "N"),
+    ):
+        match = next((f for f in (custom or []) if f["Name"] == name), None)
+        out.append(default if match is None else match["Value"])
+    return out
+
+
+def shift(code):
+    if code is None:
+        return None
+    table = {"z": "a", "Z": "A", "9": "0", "-": "~"}
+    return "".join(table.get(ch, chr(ord(ch) + 1)) for ch in code)
+
+
+def primary_parents(contacts):
+    """Per (school, family): primary parents in _pos order with the fixed tie-break."""
+    by_family: dict = {}
+    for c in contacts:
+        if c["PrimaryParent"] == 1:
+            by_family.setdefault((c["school_id"], c["families_id"]), []).append(c)
+    for rows in by_family.values():
+        rows.sort(key=lambda c: tuple((v is None, v or "") if isinstance(v, str) or v is None else (False, v)
+                                      for v in (c["_pos"], c["ID"], c["LastName"], c["FirstName"], c["Email"])))
+    return by_family
+
+
+def registration_report(students, student_classes, classes, employees, families, contacts):
+    cls = {(c["school_id"], c["ID"]): c for c in classes if c["details"] is not None}
+    emp = {(e["school_id"], e["ID"]): e for e in employees}
+    fam = {(f["school_id"], f["ID"]): f for f in families}
+    stu = {(s["school_id"], s["ID"]): s for s in students}
+    parents = primary_parents(contacts)
+    names: dict = {}
+    for r in student_classes:
+        pick_last(names, (r["school_id"], r["students_id"], r["ID"]), (r["_pos"], r["Name"]), (r["Name"],))
+    out = []
+    for (school, sid, cid), (_, (name,)) in names.items():
+        s, k = stu.get((school, sid)), cls.get((school, cid))
+        if s is None or k is None:
+            continue
+        e, f = emp.get((school, k["PrimaryStaffID"])), fam.get((school, s["FamilyID"]))
+        if e is None or f is None:
+            continue
+        p = parents.get((school, f["ID"]), [])
+        p1 = p[0] if p else None
+        p2 = p[1] if len(p) > 1 else None
+        p3 = p[2] if len(p) > 2 else None
+        last, first = s["LastName"], s["FirstName"]
+        if name is not None and "DSD I" in name:
+            name = name.replace(" Jahr", "J")
+        cls_name = name.replace("/", ".") if name is not None else None
+
+        def cat(*parts):
+            return None if any(x is None for x in parts) else "".join(parts)
+
+        room = (k["details"]["Facility"] or {}).get("Name") if k["details"]["Facility"] else None
+        out.append(
+            (school, sid, cid, last, first, cat(last, ", ", first), *custom_fields(s["custom_fields"]), cls_name, room,
+             e["LastName"], e["FirstName"], cat(e["LastName"], ", ", e["FirstName"]), student_address(first, last),
+             f["Code"], s["StudentCode"], shift(s["StudentCode"]),
+             p1["LastName"] if p1 else None, p1["FirstName"] if p1 else None,
+             p2["LastName"] if p2 else None, p2["FirstName"] if p2 else None, f["Name"],
+             last if p1 and p1["LastName"] != last else None, last if p2 and p2["LastName"] != last else None,
+             p1["Email"] if p1 else None, p2["Email"] if p2 else None, p3["Email"] if p3 else None,
+             f["Address"], cat(f["City"], ", ", f["State"], " ", f["ZIP"]))
+        )
+    return out
+
+
+def title_words(x):
+    return " ".join(w[:1].upper() + w[1:].lower() for w in re.sub(r"[^A-Za-z0-9&#.\-]", " ", x).split(" "))
+
+
+def state_code(x):
+    s = x.strip()
+    low = s.lower()
+    for k, v in (("massachusetts", "MA"), ("new hampshire", "NH"), ("rhode island", "RI")):
+        if k in low:
+            return v
+    return s.upper()
+
+
+def mailing(f):
+    def e(v):
+        return "" if v is None else v
+
+    a1, a2 = title_words(e(f["Address"]).strip()), title_words(e(f["Address2"]).strip())
+    street = a1 if a1 == a2 else ", ".join(x for x in (a1, a2) if x.strip() != "")
+    csz = title_words(e(f["City"]).strip()) + ", " + state_code(e(f["State"])) + " " + e(f["ZIP"])[:5].strip()
+    return street, csz
+
+
+def class_roster(classes, class_students, students, families, contacts):
+    def e(v):
+        return "" if v is None else v
+
+    directory = {(r[0], r[1]): r for r in family_directory(families, contacts)}
+    fam_by_id = {(f["school_id"], f["ID"]): f for f in families}
+    cls = {(c["school_id"], c["ID"]): c for c in classes}
+    stu = {(s["school_id"], s["ID"]): s for s in students if s["details"] is not None}
+    out: dict = {}
+    for entry in class_students:
+        k = cls.get((entry["school_id"], entry["classes_id"]))
+        s = stu.get((entry["school_id"], entry["ID"].strip()))
+        code = e(entry["Code"])
+        fd = directory.get((entry["school_id"], code[:7]))
+        if k is None or s is None or fd is None:
+            continue
+        f = fam_by_id[(entry["school_id"], fd[2])]
+        d = s["details"]
+        first, last = e(d["FirstName"]).strip(), e(d["LastName"]).strip()
+        teacher = e(k["PrimaryTeacher"]).strip()
+        tokens = teacher.split()
+        t_first = tokens[0] if tokens else ""
+        t_last = " ".join(tokens[1:]) if tokens else ""
+        facility = (k["details"] or {}).get("Facility") if k["details"] else None
+        room = e(facility.get("Name")).strip() if facility and facility.get("Name") is not None else ""
+        nik = next((c for c in (s["custom_fields"] or []) if c["ID"] == "9255"), None)
+        p1last, p2last = fd[4], fd[6]
+        diff1 = last if last.lower() != e(p1last).strip().lower() else ""
+        diff2 = last if e(p2last).strip() != "" and last.lower() != e(p2last).strip().lower() else ""
+        street, csz = mailing(f)
+        addr = first_part(e(d["FirstName"]), keep_dq=True) + "." + surname_part(e(d["LastName"]), umlauts=False) + STUDENT_DOMAIN
+        row = (
+            last, first, last + ", " + first, e(k["Name"]).replace("\\", "").strip(), room, t_last, t_first,
+            t_last + ", " + t_first, addr, fd[1], code.strip(), shift(code.strip()),
+            e(nik["Value"]) if nik else "", fd[4], fd[3], fd[6], fd[5], e(f["Name"]).strip(), diff1, diff2,
+            fd[7], fd[8], fd[9], street, csz,
+        )
+        pick_last(out, (entry["school_id"], entry["classes_id"], entry["_pos"]), (0,), row)
+    return [k + v[1] for k, v in out.items()]

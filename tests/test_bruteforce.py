@@ -48,3 +48,26 @@ def test_clever_users(spark, folder):
 
 def test_family_directory(spark, folder):
     same(Q.family_directory(spark, folder), B.family_directory(rows_of(folder, "families"), rows_of(folder, "family_contacts")))
+
+
+def test_registration_report(spark, folder):
+    exp = B.registration_report(
+        rows_of(folder, "students"),
+        rows_of(folder, "student_classes"),
+        rows_of(folder, "classes"),
+        rows_of(folder, "employees"),
+        rows_of(folder, "families"),
+        rows_of(folder, "family_contacts"),
+    )
+    same(Q.registration_report(spark, folder), exp)
+
+
+def test_class_roster(spark, folder):
+    exp = B.class_roster(
+        rows_of(folder, "classes"),
+        rows_of(folder, "class_students"),
+        rows_of(folder, "students"),
+        rows_of(folder, "families"),
+        rows_of(folder, "family_contacts"),
+    )
+    same(Q.class_roster(spark, folder), exp)
