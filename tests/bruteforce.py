@@ -381,3 +381,69 @@ def class_roster(classes, class_students, students, families, contacts):
         )
         pick_last(out, (entry["school_id"], entry["classes_id"], entry["_pos"]), (0,), row)
     return [k + v[1] for k, v in out.items()]
+
+
+def entity_records(responses):
+    """(school_id, entity, parent_id, url, pos, field, value) with Python's json."""
+    import json
+
+    best: dict = {}
+    for r in responses:
+        if r["status"] in (200, 204):
+            pick_last(best, r["url"], (r["fetched_at"], r["response_id"]), (r["response_id"],))
+    chosen = {v[1][0] for v in best.values()}
+    out = []
+    for r in responses:
+        if r["response_id"] not in chosen or r["status"] != 200 or r["body"] is None:
+            continue
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        if r["entity"] == "classes" and isinstance(body, dict) and "Period" in body:
+            records = body["Period"]
+        elif isinstance(body, list):
+            records = body
+        else:
+            records = [body]
+        for pos, rec in enumerate(records):
+            for field, value in rec.items():
+                if value is None:
+                    text = None
+                elif isinstance(value, bool):
+                    text = "true" if value else "false"
+                elif isinstance(value, str):
+                    text = value
+                else:
+                    text = json.dumps(value)
+                out.append((r["school_id"], r["entity"], r["parent_id"], r["url"], pos, field, text))
+    return out
+
+
+def csv_batch_ingest(files):
+    import csv
+    import io
+
+    by_table: dict = {}
+    for f in sorted(files, key=lambda f: f["path"]):
+        if not (f["path"].startswith("sql/") and f["path"].endswith(".csv")):
+            continue
+        name = f["path"].rsplit("/", 1)[-1]
+        m = re.match(r"[A-Za-z](?:[A-Za-z0-9_]*[A-Za-z])?", name)
+        if m:
+            by_table.setdefault(m.group(0), []).append(f)
+    out = []
+    for table, tfiles in by_table.items():
+        for i, f in enumerate(tfiles):
+            records = [r for r in csv.reader(io.StringIO(f["content"], newline="")) if r]
+            header = [h.replace(" ", "") for h in records[0]]
+            seen = set()
+            for line_no, rec in enumerate(records[1:], start=1):
+                values = tuple(v if v != "" else None for v in rec)
+                if i == 0:
+                    if values in seen:
+                        continue
+                    seen.add(values)
+                for j, col in enumerate(header):
+                    out.append((table, f["path"], line_no, col, values[j] if j < len(values) else None))
+    return out

@@ -71,3 +71,11 @@ def test_class_roster(spark, folder):
         rows_of(folder, "family_contacts"),
     )
     same(Q.class_roster(spark, folder), exp)
+
+
+def test_entity_snapshot_load(spark, folder):
+    same(Q.entity_snapshot_load(spark, folder), B.entity_records(rows_of(folder, "api_responses")))
+
+
+def test_csv_batch_ingest(spark, folder):
+    same(Q.csv_batch_ingest(spark, folder), B.csv_batch_ingest(rows_of(folder, "report_files")))
