@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 STUDENT_DOMAIN = "@students.example.org"
 STAFF_DOMAIN = "@example.org"
 
-# Sycamore grade names and the grade codes that roster feeds expect (14 entries).
+# Grade names of the student information system and the grade codes that roster feeds expect (14 entries).
 GRADE_CODES = {
     "Preschool": "Prekindergarten",
     "Kindergarten": "Kindergarten",

@@ -1,4 +1,4 @@
-"""Lookups from Sycamore values to feed codes, as literal map expressions."""
+"""Lookups from student-information-system values to feed codes, as literal map expressions."""
 
 from __future__ import annotations
 
