@@ -17,6 +17,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # JSON objects with a repeated key keep the last value, as JSON parsers do.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Arrow batches to Python carry whole files (CSV, HTML); keep them small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 

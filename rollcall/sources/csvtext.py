@@ -49,7 +49,9 @@ def parse_csv(files: DataFrame) -> DataFrame:
 
     Values stay text; an empty field is null and 'NA' stays the text 'NA'.
     """
-    return files.select("path", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    # Spread whole files over tasks by path: a table of files can arrive in a
+    # single Parquet split, and parsing is the CPU-heavy step.
+    return files.select("path", "content").repartition("path").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def csv_column(name: str, header: str = "header", fields: str = "fields") -> Column:

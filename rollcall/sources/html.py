@@ -128,4 +128,4 @@ def _cells_batches(batches):
 
 def html_table_cells(files: DataFrame) -> DataFrame:
     """(path, table_no, row_no, col_no, is_header, text) of every table cell."""
-    return files.select("path", "content").mapInPandas(_cells_batches, CELLS_SCHEMA)
+    return files.select("path", "content").repartition("path").mapInPandas(_cells_batches, CELLS_SCHEMA)
