@@ -79,7 +79,12 @@ def is_teaching(position, active, current) -> Column:
 
 
 def staff_role(position) -> Column:
-    return lookup(config.TEACHING_POSITIONS, position)
+    """Role of an employee: stripped Teacher (or null) is 'teacher', Substitute
+    'substitute', any other position 'other'."""
+    p = strip(position)
+    return F.when(p.isNull(), F.lit("teacher")).otherwise(
+        F.coalesce(lookup(config.TEACHING_POSITIONS, p), F.lit("other"))
+    )
 
 
 def class_period(name) -> Column:
