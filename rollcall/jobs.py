@@ -92,6 +92,10 @@ def clever_file_conversion_job(
     shared_dir(spark, "conversion")
     parsed = conversion.parsed_exports(files).checkpoint()
     outputs = conversion.converted_files(files, cfg, parsed)
+    counts = conversion.conversion_counts(files, outputs)
+    folders: dict[str, list] = {}
+    for r in counts.collect():
+        folders.setdefault(r["file"], []).append(r["source_dir"])
     for name, df in outputs.items():
         cols = [c for c in df.columns if c not in ("source_dir", "row_no")]
         if "row_no" not in df.columns:
@@ -105,8 +109,9 @@ def clever_file_conversion_job(
             sort_cols=["row_no"],
             headers=clever.CLEVER_HEADERS,
             group_dir="{}",
+            empty_groups=folders.get(name, []),
         )
-    return conversion.conversion_counts(files, outputs)
+    return counts
 
 
 def student_account_sync_job(

@@ -50,9 +50,11 @@ def write_group_csv(
     date_format: str = "yyyy-MM-dd",
     group_dir: str = "school_{}",
     max_rows_per_file: int = 1_000_000,
+    empty_groups: list | None = None,
 ) -> DataFrame:
     """Write `columns` of df as `<out_dir>/<group_dir>/<name>.csv` per group value.
 
+    Groups listed in `empty_groups` that have no rows get a header-only file.
     Returns the per-group row counts (group, rows) as a small DataFrame.
     """
     spark = df.sparkSession
@@ -94,9 +96,29 @@ def write_group_csv(
         .csv(stage_dir)
     )
     _publish(spark, stage_dir, out_dir, name, group_dir, parts)
+    header = ",".join(_quote(headers.get(c, c)) for c in columns) + "\r\n"
+    for group in empty_groups or []:
+        if group not in parts:
+            _write_small(spark, os.path.join(out_dir, group_dir.format(group), f"{name}.csv"), header)
     return spark.createDataFrame(counted, counts.schema) if counted else counts
 
 
+def _quote(text: str) -> str:
+    if any(ch in text for ch in ',"\r\n'):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def _write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file (a header line) through the Hadoop FileSystem API."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def _publish(spark: SparkSession, stage_dir: str, out_dir: str, name: str, group_dir: str, parts: dict) -> None:
     """Move staged part files to their final names and remove the staging folder."""
     fs, stage = _fs(spark, stage_dir)

@@ -63,6 +63,7 @@ def test_clever_export_sorted_and_dated(spark, small_dir, out_dir):
 def test_file_conversion_and_exam_jobs(spark, small_dir, out_dir):
     counts = jobs.clever_file_conversion_job(spark, small_dir, out_dir).collect()
     assert {r.file for r in counts} == {"schools", "teachers", "enrollments", "sections", "students", "user", "guardianrelationship"}
+    assert _read_csv(os.path.join(out_dir, "exports", "school_10000", "teachers.csv")) == [["Teacher_id", "School_id", "Teacher_email", "Username", "Title", "Last_name", "First_name"]]
     teacher_files = glob.glob(os.path.join(out_dir, "exports", "school_*", "sections.csv"))
     assert teacher_files
     assert _read_csv(teacher_files[0])[0][-1] == "Status"
