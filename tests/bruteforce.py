@@ -447,3 +447,137 @@ def csv_batch_ingest(files):
                 for j, col in enumerate(header):
                     out.append((table, f["path"], line_no, col, values[j] if j < len(values) else None))
     return out
+
+
+GRADES = {
+    "Preschool": "Prekindergarten",
+    "Kindergarten": "Kindergarten",
+    **{f"{n}{s}": str(n) for n, s in ((1, "st"), (2, "nd"), (3, "rd"), (4, "th"), (5, "th"), (6, "th"), (7, "th"), (8, "th"))},
+    "9th - DSD 1": "9",
+    "10th - DSD 2 y1": "10",
+    "11th - DSD 2 y2": "11",
+    "10th (no DSD 2)": "12",
+}
+
+
+def parse_date(text):
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{1,2}-\d{1,2}", text):
+        return None
+    y, m, d = (int(x) for x in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def clever_students(students):
+    out = []
+    for s in students:
+        d = s["details"]
+        if d is None or d["Grade"] is None:
+            continue
+        out.append(
+            (s["ID"], str(s["school_id"]), student_address(d["FirstName"], d["LastName"], None), d["ExtID"],
+             parse_date(d["DOB"]), GRADES.get(d["Grade"], d["Grade"]), d["StateID"], d["Email"], d["FirstName"],
+             d["LastName"], "", "", d["Code"])
+        )
+    return out
+
+
+def clever_teachers(employees):
+    out = []
+    for e in employees:
+        if e["Position"] in ("Teacher", "Substitute") and e["Active"] == 1 and e["Current"] == 1:
+            t = staff_address(e["FirstName"], e["LastName"], e["Email1"], include_domain=False)
+            out.append((e["ID"], str(e["school_id"]), t, t, e["Position"], e["LastName"], e["FirstName"], None))
+    return out
+
+
+def current_years(years):
+    best: dict = {}
+    for y in years:
+        if y["Current"] == "1":
+            cand = (y["_pos"],)
+            if y["school_id"] not in best or cand < best[y["school_id"]][0]:
+                best[y["school_id"]] = (cand, y)
+    return {k: v[1] for k, v in best.items()}
+
+
+def clever_sections(classes, years):
+    import datetime as dt
+
+    cur = current_years(years)
+    out = []
+    for c in classes:
+        y = cur.get(c["school_id"])
+        d = y["details"] if y else None
+        s1 = parse_date(d["Q1"]["StartDate"]) if d and d["Q1"] else None
+        s2 = parse_date(d["Q3"]["StartDate"]) if d and d["Q3"] else None
+        term = c["TermLength"]
+        start = s2 if term == "Second" else (s1 if term in ("First", "Full Year") else None)
+        end = s2 - dt.timedelta(days=7) if term == "First" and s2 else None
+        staff = c["PrimaryStaffID"]
+        name = c["Name"] + "-" + c["Section"] if present(c["Section"]) else c["Name"]
+        period = "Adlt" if c["Name"] in ("Beginner's Class", "Conversation Class German") else "GP"
+        terms = {"First": "S1", "Second": "S2", "Full Year": "Year"}
+        out.append(
+            (c["ID"], str(c["school_id"]), "" if staff in (None, "", "0") else staff, name,
+             terms.get(term, term), start, end, c["Name"], "Language", period, "Active")
+        )
+    return out
+
+
+def contact_phones(contacts):
+    out: dict = {}
+    for c in contacts:
+        for field in ("CellPhone", "WorkPhone", "HomePhone"):
+            v = c[field]
+            if present(v):
+                pick_last(out, (c["school_id"], c["families_id"], c["ID"], field), (c["_pos"],), (v,))
+    rows = []
+    for k, (_, (raw,)) in out.items():
+        e = e164(raw)
+        rows.append(k + (raw, e, e is not None))
+    return rows
+
+
+def family_contact_problems(families, contacts):
+    stats: dict = {}
+    for c in contacts:
+        key = (c["school_id"], c["families_id"])
+        n_email, n_primary = stats.get(key, (0, 0))
+        rel = "" if c["Relation"] is None else c["Relation"]
+        prio = 1 if c["PrimaryParent"] == 1 else PRIORITY.get(rel, 100)
+        usable = prio < 100 and c["Email"] is not None and "@" in c["Email"].strip()
+        stats[key] = (n_email + usable, n_primary + (c["PrimaryParent"] == 1))
+    out = []
+    for f in families:
+        n_email, n_primary = stats.get((f["school_id"], f["ID"]), (0, 0))
+        for cond, problem in ((n_email == 0, "no_email"), (n_primary == 0, "no_primary_parent"), (n_primary > 2, "too_many_primary_parents")):
+            if cond:
+                out.append((f["school_id"], f["ID"], f["Code"], problem, n_primary))
+    return out
+
+
+def address_clashes(students):
+    roster = set()
+    for s in students:
+        d = s["details"]
+        if d is None or d["Grade"] is None:
+            continue
+        roster.add((s["school_id"], student_address(d["FirstName"], d["LastName"]), s["StudentCode"], d["LastName"], d["FirstName"]))
+    by_upn: dict = {}
+    for r in roster:
+        if r[1] is None:
+            continue
+        upn = r[1].lower()
+        if upn.endswith(STUDENT_DOMAIN):
+            by_upn.setdefault(upn, []).append(r)
+    out = []
+    for upn, rows in by_upn.items():
+        if len(rows) > 1:
+            first = min(rows, key=lambda r: sk((r[2], r[3], r[4])))
+            out.append((upn, len(rows), tuple(sorted({r[2] for r in rows})), first[2]))
+    return out

@@ -79,3 +79,30 @@ def test_entity_snapshot_load(spark, folder):
 
 def test_csv_batch_ingest(spark, folder):
     same(Q.csv_batch_ingest(spark, folder), B.csv_batch_ingest(rows_of(folder, "report_files")))
+
+
+def test_clever_students(spark, folder):
+    same(Q.clever_students(spark, folder), B.clever_students(rows_of(folder, "students")))
+
+
+def test_clever_teachers(spark, folder):
+    same(Q.clever_teachers(spark, folder), B.clever_teachers(rows_of(folder, "employees")))
+
+
+def test_clever_sections(spark, folder):
+    same(Q.clever_sections(spark, folder), B.clever_sections(rows_of(folder, "classes"), rows_of(folder, "school_years")))
+
+
+def test_contact_phone_normalization(spark, folder):
+    same(Q.contact_phone_normalization(spark, folder), B.contact_phones(rows_of(folder, "family_contacts")))
+
+
+def test_dq_family_contacts(spark, folder):
+    exp = B.family_contact_problems(rows_of(folder, "families"), rows_of(folder, "family_contacts"))
+    same(Q.dq_family_contacts(spark, folder), exp)
+
+
+def test_account_address_clashes(spark, folder):
+    got = Q.account_address_clashes(spark, folder).collect()
+    got = [(r[0], r[1], tuple(r[2]), r[3]) for r in got]
+    assert Counter(got) == Counter(B.address_clashes(rows_of(folder, "students")))
