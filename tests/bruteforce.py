@@ -581,3 +581,107 @@ def address_clashes(students):
             first = min(rows, key=lambda r: sk((r[2], r[3], r[4])))
             out.append((upn, len(rows), tuple(sorted({r[2] for r in rows})), first[2]))
     return out
+
+
+def export_tables(files):
+    """{(source_dir, kind): (header, rows)} of the first export per kind and folder."""
+    import csv
+    import io
+
+    chosen: dict = {}
+    for f in files:
+        m = re.fullmatch(r"(exports/school_[^/]+/)([^/]+)", f["path"])
+        if not m or not m.group(2).endswith(".csv"):
+            continue
+        for kind in ("schools", "teachers", "sections", "students", "enrollments"):
+            if m.group(2).startswith(kind):
+                key = (m.group(1), kind)
+                if key not in chosen or m.group(2) < chosen[key][0]:
+                    chosen[key] = (m.group(2), f["content"])
+    out = {}
+    for key, (_, content) in chosen.items():
+        records = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
+        header = records[0]
+        rows = [dict(zip(header, [v if v != "" else None for v in r])) for r in records[1:]]
+        out[key] = rows
+    return out
+
+
+def convert_teachers(files):
+    out = []
+    for (folder, kind), rows in export_tables(files).items():
+        if kind != "teachers":
+            continue
+        for i, r in enumerate(rows, start=1):
+            t = staff_address(r.get("First_name"), r.get("Last_name"), r.get("Teacher_email"))
+            out.append((folder, i, r.get("Teacher_id"), r.get("School_id"), t, t, r.get("Title"), r.get("Last_name"), r.get("First_name")))
+    return out
+
+
+def convert_students(files):
+    cols = ["Student_id", "School_id", "Student_number", "Dob", "Grade", "State_id", "Student_email", "First_name",
+            "Last_name", "Middle_name", "Status"]
+    out = set()
+    for (folder, kind), rows in export_tables(files).items():
+        if kind != "students":
+            continue
+        for r in rows:
+            v = [r.get(c) for c in cols]
+            out.add((folder, v[0], v[1], student_address(r.get("First_name"), r.get("Last_name")), *v[2:]))
+    return list(out)
+
+
+def convert_users(files):
+    out = set()
+    for (folder, kind), rows in export_tables(files).items():
+        if kind != "students":
+            continue
+        for r in rows:
+            if r.get("Contact_email") is None:
+                continue
+            name = r.get("Contact_name")
+            if name is None:
+                first = last = None
+            else:
+                parts = name.strip().split(" ")
+                last = parts[-1]
+                first = " ".join(parts[:-1]) if len(parts) > 1 else ""
+            out.add((folder, r["Contact_email"], first, last, r.get("Contact_phone"), r.get("Contact_sis_id")))
+    return list(out)
+
+
+def convert_guardians(files):
+    out = set()
+    for (folder, kind), rows in export_tables(files).items():
+        if kind == "students":
+            for r in rows:
+                if r.get("Contact_email") is not None:
+                    out.add((folder, r.get("Student_id"), r["Contact_email"], guardian_role(r.get("Contact_relationship"))))
+    return list(out)
+
+
+KNOWN_RELATIONS = set(RELATIONSHIP) | {"Close Friend", "Colleague", "Not Defined", "Student"}
+
+
+def unmapped_values(students, classes, contacts):
+    out = set()
+    for s in students:
+        d = s["details"]
+        if d is None or d["Grade"] is None:
+            out.add((s["school_id"], "students", s["ID"], "grade_missing", None))
+        elif d["Grade"] not in GRADES:
+            out.add((s["school_id"], "students", s["ID"], "grade", d["Grade"]))
+    for c in classes:
+        if c["TermLength"] not in ("First", "Second", "Full Year"):
+            out.add((c["school_id"], "classes", c["ID"], "term", c["TermLength"]))
+        if c["details"] is None or c["details"]["Facility"] is None:
+            out.add((c["school_id"], "classes", c["ID"], "room", None))
+    for c in contacts:
+        rel = c["Relation"].strip() if c["Relation"] is not None else None
+        if rel and rel not in KNOWN_RELATIONS:
+            out.add((c["school_id"], "family_contacts", c["ID"], "relation", c["Relation"]))
+        if present(c["Email"]) and present(c["FirstName"]) and present(c["LastName"]):
+            raw = next((c[k] for k in ("CellPhone", "WorkPhone", "HomePhone") if present(c[k])), None)
+            if raw is not None and e164(raw) is None:
+                out.add((c["school_id"], "family_contacts", c["ID"], "phone", raw))
+    return list(out)

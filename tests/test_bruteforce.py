@@ -106,3 +106,16 @@ def test_account_address_clashes(spark, folder):
     got = Q.account_address_clashes(spark, folder).collect()
     got = [(r[0], r[1], tuple(r[2]), r[3]) for r in got]
     assert Counter(got) == Counter(B.address_clashes(rows_of(folder, "students")))
+
+
+def test_convert_outputs(spark, folder):
+    files = rows_of(folder, "report_files")
+    same(Q.convert_teachers(spark, folder), B.convert_teachers(files))
+    same(Q.convert_students(spark, folder), B.convert_students(files))
+    same(Q.convert_users(spark, folder), B.convert_users(files))
+    same(Q.convert_guardians(spark, folder), B.convert_guardians(files))
+
+
+def test_dq_unmapped_values(spark, folder):
+    exp = B.unmapped_values(rows_of(folder, "students"), rows_of(folder, "classes"), rows_of(folder, "family_contacts"))
+    same(Q.dq_unmapped_values(spark, folder), exp)
