@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollcall.functions import text as X
 
@@ -127,4 +126,3 @@ def test_functions_stay_in_jvm(spark):
     df = spark.createDataFrame([("x",)], "a string").select(X.shift_code("a"), X.e164("a"), X.surname_part("a"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
