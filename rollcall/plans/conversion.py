@@ -43,8 +43,7 @@ def parsed_exports(files: DataFrame) -> DataFrame:
     for kind in EXPORT_KINDS:
         part = first_file_by_prefix(files, EXPORT_FOLDERS, kind).withColumn("kind", F.lit(kind))
         chosen = part if chosen is None else chosen.unionByName(part)
-    parsed = parse_csv(chosen.select("path", "content"))
-    return parsed.join(chosen.select("path", "source_dir", "kind"), "path", "inner")
+    return parse_csv(chosen, keep=("source_dir", "kind"))
 
 
 def export_rows(files: DataFrame, kind: str, parsed: DataFrame | None = None) -> DataFrame:
@@ -55,8 +54,7 @@ def export_rows(files: DataFrame, kind: str, parsed: DataFrame | None = None) ->
     if parsed is not None:
         return parsed.where(F.col("kind") == kind)
     chosen = first_file_by_prefix(files, EXPORT_FOLDERS, kind)
-    rows = parse_csv(chosen.select("path", "content"))
-    return rows.join(chosen.select("path", "source_dir"), "path", "inner")
+    return parse_csv(chosen, keep=("source_dir",))
 
 
 def _cols(names):

@@ -27,15 +27,17 @@ def ingested_rows(files: DataFrame, skip_rows: int = 0) -> DataFrame:
 
     `skip_rows` drops that many leading data lines of every file.
     """
-    parsed = parse_csv(files).withColumn(
-        "header", F.transform("header", lambda h: F.replace(h, F.lit(" "), F.lit("")))
-    )
-    parsed = parsed.where(F.col("row_no") > skip_rows).withColumnRenamed("row_no", "line_no")
-    named = parsed.withColumn("table_name", F.regexp_extract(file_name("path"), TABLE_NAME, 1)).where(
+    # Table name and first-file flag are decided per file, before parsing, and
+    # carried onto the parsed lines, so no line-level join on the table name.
+    named = files.withColumn("table_name", F.regexp_extract(file_name("path"), TABLE_NAME, 1)).where(
         F.col("table_name") != ""
     )
     firsts = named.groupBy("table_name").agg(F.min("path").alias("_first"))
-    tagged = named.join(firsts, "table_name", "inner").withColumn("_is_first", F.col("path") == F.col("_first"))
+    tagged_files = named.join(firsts, "table_name", "inner").withColumn("_is_first", F.col("path") == F.col("_first"))
+    parsed = parse_csv(tagged_files, keep=("table_name", "_is_first")).withColumn(
+        "header", F.transform("header", lambda h: F.replace(h, F.lit(" "), F.lit("")))
+    )
+    tagged = parsed.where(F.col("row_no") > skip_rows).withColumnRenamed("row_no", "line_no")
     first_file = tagged.where("_is_first")
     # Deduplicate the first file on its values, keeping the earliest line.
     deduped = first_file.groupBy("table_name", "path", "header", "fields").agg(F.min("line_no").alias("line_no"))

@@ -20,38 +20,47 @@ from pyspark.sql import functions as F
 PARSED_SCHEMA = "path string, row_no int, header array<string>, fields array<string>"
 
 
-def _parse_batches(batches):
-    for pdf in batches:
-        paths, rows, headers, fields = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            if content is None:
-                continue
-            reader = csv.reader(io.StringIO(content, newline=""))
-            header = None
-            n = 0
-            for record in reader:
-                if header is None:
-                    header = record
+def _parser(keep: tuple[str, ...]):
+    def parse(batches):
+        for pdf in batches:
+            cols = {"path": [], "row_no": [], "header": [], "fields": [], **{k: [] for k in keep}}
+            for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
+                if content is None:
                     continue
-                if not record:
-                    continue
-                n += 1
-                paths.append(path)
-                rows.append(n)
-                headers.append(header)
-                fields.append([v if v != "" else None for v in record])
-        if paths:
-            yield pd.DataFrame({"path": paths, "row_no": rows, "header": headers, "fields": fields})
-
-
-def parse_csv(files: DataFrame) -> DataFrame:
-    """Data records of header CSV files: (path, row_no from 1, header, fields).
+                carried = {k: pdf[k].iloc[i] for k in keep}
+                reader = csv.reader(io.StringIO(content, newline=""))
+                header = None
+                n = 0
+                for record in reader:
+                    if header is None:
+                        header = record
+                        continue
+                    if not record:
+                        continue
+                    n += 1
+                    cols["path"].append(path)
+                    cols["row_no"].append(n)
+                    cols["header"].append(header)
+                    cols["fields"].append([v if v != "" else None for v in record])
+                    for k in keep:
+                        cols[k].append(carried[k])
+            if cols["path"]:
+                yield pd.DataFrame(cols)
+
+    return parse
+
+
+def parse_csv(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data records of header CSV files: (path, row_no from 1, header, fields),
+    plus the file-level columns named in `keep`, copied onto every record.
 
     Values stay text; an empty field is null and 'NA' stays the text 'NA'.
     """
+    keep = tuple(keep)
+    schema = PARSED_SCHEMA + "".join(f", {f.name} {f.dataType.simpleString()}" for f in files.select(*keep).schema.fields)
     # Spread whole files over tasks by path: a table of files can arrive in a
     # single Parquet split, and parsing is the CPU-heavy step.
-    return files.select("path", "content").repartition("path").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return files.select("path", "content", *keep).repartition("path").mapInPandas(_parser(keep), schema)
 
 
 def csv_column(name: str, header: str = "header", fields: str = "fields") -> Column:
