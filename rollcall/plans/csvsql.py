@@ -32,8 +32,14 @@ def ingested_rows(files: DataFrame, skip_rows: int = 0) -> DataFrame:
     named = files.withColumn("table_name", F.regexp_extract(file_name("path"), TABLE_NAME, 1)).where(
         F.col("table_name") != ""
     )
-    firsts = named.groupBy("table_name").agg(F.min("path").alias("_first"))
-    tagged_files = named.join(firsts, "table_name", "inner").withColumn("_is_first", F.col("path") == F.col("_first"))
+    # The flag is computed on (path, table_name) only, so file contents never
+    # move to a per-table partition; they are joined back by path.
+    meta = named.select("path", "table_name")
+    firsts = meta.groupBy("table_name").agg(F.min("path").alias("_first"))
+    flags = meta.join(firsts, "table_name", "inner").select(
+        "path", (F.col("path") == F.col("_first")).alias("_is_first")
+    )
+    tagged_files = named.join(flags, "path", "inner")
     parsed = parse_csv(tagged_files, keep=("table_name", "_is_first")).withColumn(
         "header", F.transform("header", lambda h: F.replace(h, F.lit(" "), F.lit("")))
     )

@@ -51,3 +51,44 @@ def test_filters_reach_the_scan(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_text(Q.plan_group_deletes(spark, small_dir))
     assert "EqualTo(ObjectType,group)" in plan and "StringStartsWith(DisplayName,Class )" in plan
+
+
+# Queries whose exchanges keyed by the school alone only carry tables of one
+# row per school (current year, school record, principal, per-school counts)
+# or, for the snapshot diff, the per-school scope of a fetched entity.
+PER_SCHOOL_SIDES = {
+    "sds_orgs",
+    "sds_classes",
+    "sds_academic_sessions",
+    "sds_courses",
+    "sds_feed_export",
+    "clever_schools",
+    "clever_sections",
+    "clever_feed_export",
+    "school_cardinality_check",
+    "current_school_year",
+    "snapshot_diff",
+}
+
+
+def test_no_exchange_keyed_by_school_alone_elsewhere(spark, small_dir):
+    """With broadcasts off, only the per-school joins partition by school alone."""
+    import re
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in dir(Q):
+            fn = getattr(Q, name)
+            if name.startswith("_") or not callable(fn) or name in ("landed_response_latest", "fetch_status_daily"):
+                continue
+            if getattr(fn, "__module__", "") != Q.__name__ or name in ("report_files", "table_path", "apply_conf"):
+                continue
+            plan = plan_text(fn(spark, small_dir))
+            keys = re.findall(r"hashpartitioning\(([^)]*?), \d+\)", plan)
+            school_only = [k for k in keys if re.fullmatch(r"(school_id|_school)#\d+L?", k.strip())]
+            if name not in PER_SCHOOL_SIDES:
+                assert not school_only, name
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
