@@ -120,10 +120,13 @@ def student_account_sync_job(
     """Write the student roster CSV and the planned directory actions (dry run)."""
     snap = Snapshot(spark, input_dir)
     roster_df = accounts.student_accounts(snap.students, cfg)
-    write_table(
-        roster_df.select("EmailAddress", "SourceId", "LastName", "FirstName"),
+    write_group_csv(
+        roster_df,
         os.path.join(output_dir, "roster"),
-        fmt="csv",
+        "students",
+        "school_id",
+        ["EmailAddress", "SourceId", "LastName", "FirstName"],
+        sort_cols=["EmailAddress", "SourceId"],
     )
     plan = accounts.student_account_sync(roster_df, snap.directory_objects, cfg)
     write_table(plan, os.path.join(output_dir, "plan"))

@@ -401,3 +401,13 @@ def registration_dropped_students(spark: SparkSession, root: str) -> DataFrame:
 def class_roster_dropped_entries(spark: SparkSession, root: str) -> DataFrame:
     s = _snap(spark, root)
     return roster.class_roster_dropped_entries(s.classes, s.class_students, s.students, s.families, s.family_contacts)
+
+
+def family_student_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return checks.family_student_mismatches(s.families, s.students)
+
+
+def class_listing_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    s = _snap(spark, root)
+    return checks.class_listing_mismatches(s.student_classes, s.class_students)

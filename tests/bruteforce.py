@@ -685,3 +685,37 @@ def unmapped_values(students, classes, contacts):
             if raw is not None and e164(raw) is None:
                 out.add((c["school_id"], "family_contacts", c["ID"], "phone", raw))
     return list(out)
+
+
+def family_student_mismatches(families, students):
+    from collections import Counter
+
+    listed = Counter()
+    for f in families:
+        for sid in f["student_ids"]:
+            listed[(f["school_id"], f["ID"], sid)] += 1
+    named = {(s["school_id"], s["ID"]): s["FamilyID"] for s in students}
+    fams = {(f["school_id"], f["ID"]) for f in families}
+    out = []
+    keys = set(listed) | {(school, fam, sid) for (school, sid), fam in named.items() if fam is not None}
+    for school, fam, sid in keys:
+        if (school, fam) not in fams:
+            continue
+        n = listed.get((school, fam, sid), 0)
+        known = (school, sid) in named
+        points = known and named[(school, sid)] == fam
+        if n == 0 and points:
+            out.append((school, fam, sid, "not_listed", 0))
+        if n and known and not points:
+            out.append((school, fam, sid, "listed_elsewhere", n))
+        if n and not known:
+            out.append((school, fam, sid, "unknown_student", n))
+        if n > 1:
+            out.append((school, fam, sid, "listed_twice", n))
+    return out
+
+
+def class_listing_mismatches(student_classes, class_students):
+    a = {(r["school_id"], r["students_id"], r["ID"]) for r in student_classes}
+    b = {(r["school_id"], r["ID"].strip(), r["classes_id"]) for r in class_students}
+    return [k + ("only_student_list",) for k in a - b] + [k + ("only_class_listing",) for k in b - a]

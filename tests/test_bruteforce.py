@@ -119,3 +119,13 @@ def test_convert_outputs(spark, folder):
 def test_dq_unmapped_values(spark, folder):
     exp = B.unmapped_values(rows_of(folder, "students"), rows_of(folder, "classes"), rows_of(folder, "family_contacts"))
     same(Q.dq_unmapped_values(spark, folder), exp)
+
+
+def test_family_student_mismatches(spark, folder):
+    exp = B.family_student_mismatches(rows_of(folder, "families"), rows_of(folder, "students"))
+    same(Q.family_student_mismatches(spark, folder), exp)
+
+
+def test_class_listing_mismatches(spark, folder):
+    exp = B.class_listing_mismatches(rows_of(folder, "student_classes"), rows_of(folder, "class_students"))
+    same(Q.class_listing_mismatches(spark, folder), exp)

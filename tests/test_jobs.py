@@ -86,6 +86,7 @@ def test_snapshot_load_round_trip_and_reuse(spark, small_dir, out_dir):
 
 def test_account_sync_job_writes_roster_and_plan(spark, small_dir, out_dir):
     plan = jobs.student_account_sync_job(spark, small_dir, out_dir)
-    roster = spark.read.option("header", True).csv(os.path.join(out_dir, "roster"))
-    assert roster.columns == ["EmailAddress", "SourceId", "LastName", "FirstName"]
+    files = glob.glob(os.path.join(out_dir, "roster", "school_*", "students.csv"))
+    assert files and all(_read_csv(f)[0] == ["EmailAddress", "SourceId", "LastName", "FirstName"] for f in files)
+    assert sum(len(_read_csv(f)) - 1 for f in files) == queries.student_accounts(spark, small_dir).count()
     assert plan.count() == spark.read.parquet(os.path.join(out_dir, "plan")).count()
