@@ -29,7 +29,6 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\r\n",
 }
 
 
@@ -96,7 +95,7 @@ def write_group_csv(
         .csv(stage_dir)
     )
     _publish(spark, stage_dir, out_dir, name, group_dir, parts)
-    header = ",".join(_quote(headers.get(c, c)) for c in columns) + "\r\n"
+    header = ",".join(_quote(headers.get(c, c)) for c in columns) + "\n"
     for group in empty_groups or []:
         if group not in parts:
             _write_small(spark, os.path.join(out_dir, group_dir.format(group), f"{name}.csv"), header)

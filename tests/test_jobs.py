@@ -90,3 +90,36 @@ def test_account_sync_job_writes_roster_and_plan(spark, small_dir, out_dir):
     assert files and all(_read_csv(f)[0] == ["EmailAddress", "SourceId", "LastName", "FirstName"] for f in files)
     assert sum(len(_read_csv(f)) - 1 for f in files) == queries.student_accounts(spark, small_dir).count()
     assert plan.count() == spark.read.parquet(os.path.join(out_dir, "plan")).count()
+
+
+def test_feed_writer_round_trips_awkward_text(spark, tmp_path):
+    """Made-up values with commas, quotes, line breaks and padding survive the CSV writer."""
+    from rollcall.sources.csv_sink import write_group_csv
+
+    values = ["plain", "a,b", 'say "hi"', "two\nlines", "  padded  ", "", None, "Müller; Ölçü"]
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "school_id bigint, n int, v string")
+    out = str(tmp_path / "feeds")
+    write_group_csv(df, out, "t", "school_id", ["n", "v"], sort_cols=["n"])
+    rows = _read_csv(os.path.join(out, "school_1", "t.csv"))
+    assert rows[0] == ["n", "v"]
+    assert [r[1] for r in rows[1:]] == [v if v is not None else "" for v in values]
+    raw = open(os.path.join(out, "school_1", "t.csv"), encoding="utf-8").read()
+    assert "0,plain\n" in raw and '"a,b"' in raw and '"say ""hi"""' in raw
+
+
+def test_large_group_is_split_into_parts(spark, tmp_path):
+    from rollcall.sources.csv_sink import write_group_csv
+
+    df = spark.range(0, 25).selectExpr("CAST(1 AS BIGINT) AS school_id", "CAST(id AS INT) AS n")
+    out = str(tmp_path / "feeds")
+    write_group_csv(df, out, "t", "school_id", ["n"], sort_cols=["n"], max_rows_per_file=10)
+    files = sorted(glob.glob(os.path.join(out, "school_1", "t*.csv")))
+    assert len(files) == 3
+    seen = []
+    for f in files:
+        rows = _read_csv(f)
+        assert rows[0] == ["n"]
+        body = [int(r[0]) for r in rows[1:]]
+        assert body == sorted(body)
+        seen += body
+    assert sorted(seen) == list(range(25))
