@@ -21,6 +21,7 @@ from rollcall.functions.codes import (
 from rollcall.functions.text import e164, is_padded, null_to_empty, present, strip
 from rollcall.operators.contacts import is_feed_contact, is_primary
 from rollcall.plans.sds import feed_contact_phone
+from rollcall.plans.sql import strip_sql
 
 FINDING_COLUMNS = ["school_id", "entity", "id", "rule", "field", "value", "context"]
 
@@ -297,14 +298,6 @@ def dq_unmapped_values(students: DataFrame, classes: DataFrame, family_contacts:
 
 # DuckDB statements over the same tables, used as independent checks.
 
-# Python's str.strip whitespace as an RE2 class.
-_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
-
-
-def strip_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
 DQ_EMPTY_FAMILIES_SQL = """
 SELECT DISTINCT school_id, 'families' AS entity, ID AS id, 'dq_empty_families' AS rule, 'Name' AS field,
        Name AS value, Name AS context
@@ -342,3 +335,45 @@ SELECT DISTINCT school_id, 'students' AS entity, ID AS id, 'dq_student_character
 FROM students, (SELECT 'FirstName' AS field, FirstName AS value UNION ALL SELECT 'LastName', LastName) f
 WHERE regexp_matches(f.value, '[(),/]| - ')
 """
+
+
+_PERSON_CONTEXT = "coalesce(t.FirstName, '') || ' ' || coalesce(t.LastName, '')"
+
+DQ_STUDENT_PADDING_SQL = f"""
+SELECT DISTINCT t.school_id, 'students' AS entity, t.ID AS id, 'dq_student_padding' AS rule, f.field, f.value,
+       {_PERSON_CONTEXT} AS context
+FROM students t, LATERAL (SELECT 'FirstName' AS field, t.FirstName AS value UNION ALL SELECT 'LastName', t.LastName) f
+WHERE f.value IS NOT NULL AND f.value <> '' AND f.value <> {strip_sql('f.value')}
+"""
+
+DQ_EMPLOYEE_PADDING_SQL = f"""
+SELECT DISTINCT t.school_id, 'employees' AS entity, t.ID AS id, 'dq_employee_padding' AS rule, f.field, f.value,
+       {_PERSON_CONTEXT} AS context
+FROM employees t, LATERAL (SELECT 'FirstName' AS field, t.FirstName AS value UNION ALL SELECT 'LastName', t.LastName
+                           UNION ALL SELECT 'Email1', t.Email1) f
+WHERE t.Active IS NOT NULL AND t.Active <> 0 AND f.value IS NOT NULL AND f.value <> '' AND f.value <> {strip_sql('f.value')}
+"""
+
+DQ_CONTACT_PADDING_SQL = f"""
+SELECT DISTINCT t.school_id, 'family_contacts' AS entity, t.ID AS id, 'dq_contact_padding' AS rule, f.field, f.value,
+       {_PERSON_CONTEXT} || ' of family ' || coalesce(fam.Name, '') AS context
+FROM family_contacts t JOIN families fam ON fam.school_id = t.school_id AND fam.ID = t.families_id,
+     LATERAL (SELECT 'FirstName' AS field, t.FirstName AS value UNION ALL SELECT 'LastName', t.LastName
+              UNION ALL SELECT 'Email', t.Email) f
+WHERE f.value IS NOT NULL AND f.value <> '' AND f.value <> {strip_sql('f.value')}
+"""
+
+DQ_DOUBLE_SPACE_SQL = f"""
+SELECT DISTINCT t.school_id, 'students' AS entity, t.ID AS id, 'dq_double_space' AS rule, 'FirstName' AS field,
+       t.FirstName AS value, {_PERSON_CONTEXT} AS context
+FROM students t WHERE contains({strip_sql('t.FirstName')}, '  ')
+"""
+
+DQ_SURNAME_SPACE_SQL = f"""
+SELECT DISTINCT t.school_id, 'students' AS entity, t.ID AS id, 'dq_surname_space' AS rule, 'LastName' AS field,
+       t.LastName AS value, {_PERSON_CONTEXT} AS context
+FROM students t
+WHERE t.LastName IS NOT NULL AND t.LastName <> '' AND contains({strip_sql('t.LastName')}, ' ')
+  AND NOT (contains(lower(t.LastName), 'zu ') OR contains(lower(t.LastName), 'von ')
+           OR contains(lower(t.LastName), 'van ') OR contains(lower(t.LastName), 'de '))
+"""

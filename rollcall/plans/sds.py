@@ -17,6 +17,7 @@ from rollcall.functions.text import e164, present, section_title, staff_address,
 from rollcall.operators.contacts import contact_student_pairs, is_feed_contact, with_family_pos
 from rollcall.operators.dedup import last_wins
 from rollcall.operators.years import current_years
+from rollcall.plans.sql import strip_sql
 
 
 def null_text():
@@ -381,3 +382,24 @@ SELECT school_id, year_id, d.Name AS Name, {_date_sql('d.Q1.StartDate')} AS q1_s
        {_date_sql('d.Q3.StartDate')} AS q3_start, {_date_sql('d.EndDate')} AS end_date, n_flagged
 FROM cy
 """
+
+_FEED_CONTACT = """Email IS NOT NULL AND Email <> '' AND FirstName IS NOT NULL AND FirstName <> ''
+      AND LastName IS NOT NULL AND LastName <> ''"""
+
+SDS_RELATIONSHIPS_SQL = f"""
+WITH fs AS (SELECT school_id, ID AS family_id, _pos AS fp, unnest(student_ids) AS sid FROM families),
+c AS (SELECT *, {strip_sql('Relation')} AS r FROM family_contacts WHERE {_FEED_CONTACT}),
+pairs AS (
+    SELECT fs.school_id, fs.sid, c.ID AS cid, fs.fp, c._pos AS cp,
+           CASE WHEN c.r IS NULL OR c.r = '' THEN 'parent'
+                WHEN c.r IN ('Mother', 'Father', 'Stepmother', 'Stepfather', 'Parents') THEN 'parent'
+                WHEN c.r IN ('Grandmother', 'Grandfather', 'Grandparents', 'Aunt', 'Uncle', 'Sibling', 'Relative')
+                    THEN 'relative'
+                WHEN c.r IN ('Nanny', 'DayCare Provider', 'Helper') THEN 'aide'
+                WHEN c.r = 'Partner' THEN 'guardian'
+                ELSE 'other' END AS role
+    FROM fs JOIN c ON c.families_id = fs.family_id)
+SELECT school_id, sid AS userSourcedId, cid AS relationshipUserSourcedId,
+       first(role ORDER BY fp DESC NULLS LAST, cp DESC NULLS LAST, role DESC) AS relationshipRole
+FROM pairs GROUP BY school_id, sid, cid
+"""

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from rollcall import queries as Q
-from rollcall.plans import accounts, checks, clever, quality, registration, sds, snapshots
+from rollcall.plans import accounts, checks, clever, phones, quality, registration, sds, snapshots
 from rollcall.streaming import responses
 
 ORACLES = {
@@ -41,6 +41,15 @@ ORACLES = {
     "plan_group_deletes": accounts.PLAN_GROUP_DELETES_SQL,
     "custom_field_values": registration.CUSTOM_FIELD_VALUES_SQL,
     "family_primary_parents": registration.FAMILY_PRIMARY_PARENTS_SQL,
+    "dq_student_padding": quality.DQ_STUDENT_PADDING_SQL,
+    "dq_employee_padding": quality.DQ_EMPLOYEE_PADDING_SQL,
+    "dq_contact_padding": quality.DQ_CONTACT_PADDING_SQL,
+    "dq_double_space": quality.DQ_DOUBLE_SPACE_SQL,
+    "dq_surname_space": quality.DQ_SURNAME_SPACE_SQL,
+    "sds_relationships": sds.SDS_RELATIONSHIPS_SQL,
+    "clever_guardians": clever.CLEVER_GUARDIANS_SQL,
+    "clever_users": clever.CLEVER_USERS_SQL,
+    "contact_phone_normalization": phones.CONTACT_PHONE_NORMALIZATION_SQL,
 }
 
 
