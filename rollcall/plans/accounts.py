@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import ACCOUNT_AGE_GROUP, ACCOUNT_USAGE_LOCATION, DEFAULT, RosterConfig
+from rollcall.config import ACCOUNT_AGE_GROUP, ACCOUNT_USAGE_LOCATION, DEFAULT, STUDENT_DOMAIN, RosterConfig
 from rollcall.functions.text import student_address
 from rollcall.operators.dedup import first_wins
 from rollcall.plans.sds import graded_students
+from rollcall.plans.sql import student_address_sql
 
 
 class EmptyRosterError(ValueError):
@@ -151,3 +152,62 @@ def account_address_clashes(roster: DataFrame, cfg: RosterConfig = DEFAULT) -> D
 PLAN_GROUP_DELETES_SQL = """
 SELECT Id, DisplayName FROM directory_objects WHERE ObjectType = 'group' AND starts_with(DisplayName, 'Class ')
 """
+
+_ROSTER_SQL = f"""
+SELECT DISTINCT school_id, {student_address_sql('details.FirstName', 'details.LastName', STUDENT_DOMAIN)} AS EmailAddress,
+       StudentCode AS SourceId, details.LastName AS LastName, details.FirstName AS FirstName
+FROM students WHERE details IS NOT NULL AND details.Grade IS NOT NULL
+"""
+
+STUDENT_ACCOUNTS_SQL = _ROSTER_SQL
+
+_DOMAIN_UPNS = f"""r AS (SELECT *, lower(EmailAddress) AS upn FROM roster
+       WHERE ends_with(lower(EmailAddress), '{STUDENT_DOMAIN.lower()}'))"""
+
+_DIRECTORY_UPNS = """dir AS (SELECT DISTINCT lower(UserPrincipalName) AS upn FROM directory_objects
+         WHERE ObjectType = 'user' AND UserPrincipalName IS NOT NULL)"""
+
+PLAN_CREATE_ACCOUNTS_SQL = f"""
+WITH roster AS ({_ROSTER_SQL}), {_DOMAIN_UPNS}, {_DIRECTORY_UPNS},
+m AS (SELECT * FROM r WHERE upn NOT IN (SELECT upn FROM dir)),
+c AS (SELECT upn, first(struct_pack(s := SourceId, l := LastName, f := FirstName)
+                        ORDER BY SourceId NULLS FIRST, LastName NULLS FIRST, FirstName NULLS FIRST) AS v
+      FROM m GROUP BY upn)
+SELECT upn AS user_principal_name, v.f AS given_name, v.l AS surname, v.f || ' ' || v.l AS display_name,
+       split_part(upn, '@', 1) AS mail_nickname, v.s AS initial_password, 'Minor' AS age_group,
+       'US' AS usage_location, CAST(NULL AS VARCHAR) AS add_to_group
+FROM c
+"""
+
+PLAN_ACCOUNT_STATE_SQL = f"""
+WITH roster AS ({_ROSTER_SQL}),
+wanted AS (SELECT DISTINCT lower(EmailAddress) AS upn FROM roster WHERE EmailAddress IS NOT NULL),
+users AS (SELECT *, lower(UserPrincipalName) AS upn FROM directory_objects
+          WHERE ObjectType = 'user' AND ends_with(lower(UserPrincipalName), '{STUDENT_DOMAIN.lower()}'))
+SELECT u.Id, u.UserPrincipalName AS user_principal_name, u.AccountEnabled AS current_enabled,
+       w.upn IS NOT NULL AS target_enabled, CASE WHEN w.upn IS NOT NULL THEN 'enable' ELSE 'disable' END AS action
+FROM users u LEFT JOIN wanted w ON w.upn = u.upn
+WHERE u.AccountEnabled IS DISTINCT FROM (w.upn IS NOT NULL)
+"""
+
+PLAN_PASSWORD_RESETS_SQL = f"""
+WITH roster AS ({_ROSTER_SQL}), {_DOMAIN_UPNS}, {_DIRECTORY_UPNS}
+SELECT DISTINCT r.school_id, r.upn AS user_principal_name, r.SourceId, r.LastName, r.FirstName,
+       CASE WHEN d.upn IS NOT NULL THEN 'reset' ELSE 'not_in_directory' END AS status,
+       CASE WHEN d.upn IS NOT NULL THEN r.SourceId END AS new_password
+FROM r LEFT JOIN dir d ON d.upn = r.upn
+"""
+
+STUDENT_ACCOUNT_SYNC_SQL = f"""
+SELECT DISTINCT * FROM (
+    SELECT 'create' AS action, user_principal_name, CAST(NULL AS VARCHAR) AS Id FROM ({PLAN_CREATE_ACCOUNTS_SQL})
+    UNION ALL
+    SELECT action, user_principal_name, Id FROM ({PLAN_ACCOUNT_STATE_SQL}))
+"""
+
+ACCOUNT_ADDRESS_CLASHES_SQL = f"""
+WITH roster AS ({_ROSTER_SQL}), {_DOMAIN_UPNS}
+SELECT upn AS user_principal_name, count(*) AS n_rows, list_sort(list(DISTINCT SourceId)) AS source_ids,
+       first(SourceId ORDER BY SourceId NULLS FIRST, LastName NULLS FIRST, FirstName NULLS FIRST) AS chosen
+FROM r GROUP BY upn HAVING count(*) > 1
+"""

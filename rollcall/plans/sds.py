@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT, SDS_COURSE_SUBJECT, RosterConfig
+from rollcall.config import DEFAULT, SDS_COURSE_SUBJECT, STAFF_DOMAIN, STUDENT_DOMAIN, RosterConfig
 from rollcall.functions.codes import has_staff_id, is_teaching, relationship_role, staff_role
 from rollcall.functions.text import e164, present, section_title, staff_address, strip, student_address
 from rollcall.operators.contacts import contact_student_pairs, is_feed_contact, with_family_pos
 from rollcall.operators.dedup import last_wins
 from rollcall.operators.years import current_years
-from rollcall.plans.sql import strip_sql
+from rollcall.plans.sql import date_sql, e164_sql, present_sql, staff_address_sql, strip_sql, student_address_sql
 
 
 def null_text():
@@ -361,25 +361,18 @@ FROM pairs GROUP BY school_id, cls, usr
 """
 
 
-def _date_sql(expr: str) -> str:
-    return (
-        f"CAST(CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
-        f"THEN try_strptime({expr}, '%Y-%m-%d') END AS DATE)"
-    )
-
-
 SDS_ACADEMIC_SESSIONS_SQL = f"""
 WITH {CURRENT_YEAR_CTE}
 SELECT school_id, d.Name AS sourcedId, d.Name AS title, 'schoolYear' AS type,
-       CAST(year({_date_sql('d.Q1.StartDate')}) AS INTEGER) AS schoolYear,
-       {_date_sql('d.Q1.StartDate')} AS startDate, {_date_sql('d.EndDate')} AS endDate
+       CAST(year({date_sql('d.Q1.StartDate')}) AS INTEGER) AS schoolYear,
+       {date_sql('d.Q1.StartDate')} AS startDate, {date_sql('d.EndDate')} AS endDate
 FROM cy WHERE d IS NOT NULL
 """
 
 CURRENT_SCHOOL_YEAR_SQL = f"""
 WITH {CURRENT_YEAR_CTE}
-SELECT school_id, year_id, d.Name AS Name, {_date_sql('d.Q1.StartDate')} AS q1_start,
-       {_date_sql('d.Q3.StartDate')} AS q3_start, {_date_sql('d.EndDate')} AS end_date, n_flagged
+SELECT school_id, year_id, d.Name AS Name, {date_sql('d.Q1.StartDate')} AS q1_start,
+       {date_sql('d.Q3.StartDate')} AS q3_start, {date_sql('d.EndDate')} AS end_date, n_flagged
 FROM cy
 """
 
@@ -403,3 +396,38 @@ SELECT school_id, sid AS userSourcedId, cid AS relationshipUserSourcedId,
        first(role ORDER BY fp DESC NULLS LAST, cp DESC NULLS LAST, role DESC) AS relationshipRole
 FROM pairs GROUP BY school_id, sid, cid
 """
+
+SDS_USERS_SQL = f"""
+WITH c AS (
+    SELECT c.*, f._pos AS fp,
+           coalesce(CASE WHEN {present_sql('c.CellPhone')} THEN c.CellPhone END,
+                    CASE WHEN {present_sql('c.WorkPhone')} THEN c.WorkPhone END,
+                    CASE WHEN {present_sql('c.HomePhone')} THEN c.HomePhone END) AS raw
+    FROM family_contacts c LEFT JOIN families f ON f.school_id = c.school_id AND f.ID = c.families_id
+    WHERE {present_sql('c.Email')} AND {present_sql('c.FirstName')} AND {present_sql('c.LastName')}),
+s AS (SELECT *, {student_address_sql('details.FirstName', 'details.LastName', STUDENT_DOMAIN)} AS a FROM students
+      WHERE details IS NOT NULL AND details.Grade IS NOT NULL),
+t AS (SELECT *, {staff_address_sql('FirstName', 'LastName', 'Email1', STAFF_DOMAIN)} AS a FROM employees
+      WHERE Position IN ('Teacher', 'Substitute') AND Active = 1 AND "Current" = 1),
+u AS (
+    SELECT school_id, ID AS sourcedId, Email AS username, {strip_sql('LastName')} AS familyName,
+           {strip_sql('FirstName')} AS givenName, CAST(NULL AS VARCHAR) AS activeDirectoryMatchId, Email AS email,
+           {e164_sql('raw')} AS phone, CAST(NULL AS VARCHAR) AS sms, CAST(NULL AS VARCHAR) AS userNumber,
+           1 AS b, fp AS o1, _pos AS o2 FROM c
+    UNION ALL
+    SELECT school_id, ID, a, details.LastName, details.FirstName, a, a, NULL, NULL, ID, 2, NULL, _pos FROM s
+    UNION ALL
+    SELECT school_id, ID, a, LastName, FirstName, a, a, NULL, NULL, ID, 3, NULL, _pos FROM t),
+w AS (
+    SELECT school_id, sourcedId,
+           first(struct_pack(username := username, familyName := familyName, givenName := givenName,
+                             activeDirectoryMatchId := activeDirectoryMatchId, email := email, phone := phone,
+                             sms := sms, userNumber := userNumber)
+                 ORDER BY b DESC, o1 DESC NULLS LAST, o2 DESC NULLS LAST, username DESC NULLS LAST,
+                          familyName DESC NULLS LAST, givenName DESC NULLS LAST, activeDirectoryMatchId DESC NULLS LAST,
+                          email DESC NULLS LAST, phone DESC NULLS LAST, sms DESC NULLS LAST, userNumber DESC NULLS LAST) AS v
+    FROM u GROUP BY school_id, sourcedId)
+SELECT school_id, sourcedId, v.username, v.familyName, v.givenName, v.activeDirectoryMatchId, v.email, v.phone,
+       v.sms, v.userNumber
+FROM w
+"""

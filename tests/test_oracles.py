@@ -50,6 +50,15 @@ ORACLES = {
     "clever_guardians": clever.CLEVER_GUARDIANS_SQL,
     "clever_users": clever.CLEVER_USERS_SQL,
     "contact_phone_normalization": phones.CONTACT_PHONE_NORMALIZATION_SQL,
+    "sds_users": sds.SDS_USERS_SQL,
+    "student_accounts": accounts.STUDENT_ACCOUNTS_SQL,
+    "plan_create_accounts": accounts.PLAN_CREATE_ACCOUNTS_SQL,
+    "plan_account_state": accounts.PLAN_ACCOUNT_STATE_SQL,
+    "plan_password_resets": accounts.PLAN_PASSWORD_RESETS_SQL,
+    "student_account_sync": accounts.STUDENT_ACCOUNT_SYNC_SQL,
+    "account_address_clashes": accounts.ACCOUNT_ADDRESS_CLASHES_SQL,
+    "clever_students": clever.CLEVER_STUDENTS_SQL,
+    "clever_teachers": clever.CLEVER_TEACHERS_SQL,
 }
 
 
