@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT, RosterConfig
+from rollcall.config import (
+    DEFAULT,
+    GRADE_CODES,
+    GUARDIAN_ROLES,
+    OTHER_KNOWN_RELATIONS,
+    RELATION_PRIORITY,
+    RELATIONSHIP_ROLES,
+    RosterConfig,
+)
 from rollcall.functions.codes import (
     contact_priority,
     has_staff_id,
@@ -21,7 +29,7 @@ from rollcall.functions.codes import (
 from rollcall.functions.text import e164, is_padded, null_to_empty, present, strip
 from rollcall.operators.contacts import is_feed_contact, is_primary
 from rollcall.plans.sds import feed_contact_phone
-from rollcall.plans.sql import strip_sql
+from rollcall.plans.sql import e164_sql, strip_sql
 
 FINDING_COLUMNS = ["school_id", "entity", "id", "rule", "field", "value", "context"]
 
@@ -377,3 +385,63 @@ WHERE t.LastName IS NOT NULL AND t.LastName <> '' AND contains({strip_sql('t.Las
   AND NOT (contains(lower(t.LastName), 'zu ') OR contains(lower(t.LastName), 'von ')
            OR contains(lower(t.LastName), 'van ') OR contains(lower(t.LastName), 'de '))
 """
+
+DQ_REPORT_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})"
+    for q in (
+        DQ_STUDENT_PADDING_SQL,
+        DQ_STUDENT_CHARACTERS_SQL,
+        DQ_DOUBLE_SPACE_SQL,
+        DQ_SURNAME_SPACE_SQL,
+        DQ_EMPLOYEE_PADDING_SQL,
+        DQ_EMPLOYEE_DOMAIN_SQL,
+        DQ_CONTACT_PADDING_SQL,
+        DQ_EMPTY_FAMILIES_SQL,
+        DQ_EMPTY_CLASSES_SQL,
+    )
+) + ")"
+
+_PRIORITY_SQL = "CASE WHEN PrimaryParent = 1 THEN 1 " + " ".join(
+    f"WHEN coalesce(Relation, '') = '{k}' THEN {v}" for k, v in RELATION_PRIORITY.items()
+) + " ELSE 100 END"
+
+DQ_FAMILY_CONTACTS_SQL = f"""
+WITH s AS (
+    SELECT school_id, families_id,
+           count(*) FILTER (WHERE {_PRIORITY_SQL} < 100 AND contains({strip_sql('Email')}, '@')) AS n_email,
+           count(*) FILTER (WHERE PrimaryParent = 1) AS n_primary
+    FROM family_contacts GROUP BY school_id, families_id),
+f AS (SELECT f.school_id, f.ID AS family_id, f.Code, coalesce(s.n_email, 0) AS n_email, coalesce(s.n_primary, 0) AS n_primary
+      FROM families f LEFT JOIN s ON s.school_id = f.school_id AND s.families_id = f.ID)
+SELECT school_id, family_id, Code, 'no_email' AS problem, n_primary FROM f WHERE n_email = 0
+UNION ALL SELECT school_id, family_id, Code, 'no_primary_parent', n_primary FROM f WHERE n_primary = 0
+UNION ALL SELECT school_id, family_id, Code, 'too_many_primary_parents', n_primary FROM f WHERE n_primary > 2
+"""
+
+_KNOWN_RELATIONS_SQL = ", ".join(
+    "'" + r + "'" for r in sorted(set(RELATIONSHIP_ROLES) | set(GUARDIAN_ROLES) | set(OTHER_KNOWN_RELATIONS))
+)
+_KNOWN_GRADES_SQL = ", ".join(f"'{g}'" for g in GRADE_CODES)
+
+DQ_UNMAPPED_VALUES_SQL = f"""
+SELECT DISTINCT * FROM (
+    SELECT school_id, 'students' AS entity, ID AS id, 'grade' AS kind, details.Grade AS value FROM students
+    WHERE details.Grade IS NOT NULL AND details.Grade NOT IN ({_KNOWN_GRADES_SQL})
+    UNION ALL
+    SELECT school_id, 'students', ID, 'grade_missing', NULL FROM students WHERE details IS NULL OR details.Grade IS NULL
+    UNION ALL
+    SELECT school_id, 'classes', ID, 'term', TermLength FROM classes
+    WHERE TermLength IS NULL OR TermLength NOT IN ('First', 'Second', 'Full Year')
+    UNION ALL
+    SELECT school_id, 'family_contacts', ID, 'relation', Relation FROM family_contacts
+    WHERE {strip_sql('Relation')} <> '' AND {strip_sql('Relation')} NOT IN ({_KNOWN_RELATIONS_SQL})
+    UNION ALL
+    SELECT school_id, 'family_contacts', ID, 'phone', raw FROM (
+        SELECT *, coalesce(CASE WHEN CellPhone <> '' THEN CellPhone END, CASE WHEN WorkPhone <> '' THEN WorkPhone END,
+                           CASE WHEN HomePhone <> '' THEN HomePhone END) AS raw
+        FROM family_contacts
+        WHERE Email <> '' AND FirstName <> '' AND LastName <> '')
+    WHERE raw IS NOT NULL AND {e164_sql('raw')} IS NULL
+    UNION ALL
+    SELECT school_id, 'classes', ID, 'room', NULL FROM classes WHERE details IS NULL OR details.Facility IS NULL)
+"""

@@ -10,6 +10,7 @@ from rollcall.config import DEFAULT, REGISTRATION_CUSTOM_FIELDS, RosterConfig
 from rollcall.functions.text import class_name, last_comma_first, shift_code, student_address
 from rollcall.operators.contacts import is_primary
 from rollcall.operators.ranking import spread_slots, top_k
+from rollcall.plans.sql import shift_sql
 
 REPORT_COLUMNS = [
     "StudentLastName",
@@ -264,3 +265,7 @@ def registration_dropped_students(
     return rows.select(
         "school_id", F.col("students_id").alias("student_id"), "class_id", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+SHIFTED_STUDENT_CODES_SQL = f"""
+SELECT school_id, ID AS student_id, StudentCode, {shift_sql('StudentCode')} AS AppPassword FROM students
+"""

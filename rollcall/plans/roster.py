@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT, NIKOLAUS_STATISTIC_ID, UNRANKED_PRIORITY, RosterConfig
+from rollcall.config import DEFAULT, NIKOLAUS_STATISTIC_ID, STUDENT_DOMAIN, UNRANKED_PRIORITY, RosterConfig
 from rollcall.functions.codes import contact_priority
 from rollcall.functions.text import (
     last_comma_first,
@@ -23,6 +23,7 @@ from rollcall.functions.text import (
 )
 from rollcall.operators.dedup import last_wins
 from rollcall.operators.ranking import spread_slots, top_k
+from rollcall.plans.sql import roster_address_sql, state_code_sql, strip_sql, title_words_sql
 
 
 def mailing_address_columns() -> list:
@@ -280,3 +281,27 @@ def class_roster_dropped_entries(
     return rows.select(
         "school_id", "class_id", "pos", "student_id", F.col("FamilyID").alias("family_code"), reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+# DuckDB statements over the same tables, used as independent checks.
+
+def _street_sql() -> str:
+    a1 = title_words_sql(strip_sql("coalesce(Address, '')"))
+    a2 = title_words_sql(strip_sql("coalesce(Address2, '')"))
+    return (
+        f"CASE WHEN {a1} = {a2} THEN {a1} ELSE array_to_string(list_filter([{a1}, {a2}], "
+        f"lambda x: {strip_sql('x')} <> ''), ', ') END"
+    )
+
+
+FAMILY_MAILING_ADDRESS_SQL = f"""
+SELECT school_id, ID AS family_id, {_street_sql()} AS StreetAddress,
+       {title_words_sql(strip_sql("coalesce(City, '')"))} || ', ' || {state_code_sql("coalesce(State, '')")} || ' '
+       || {strip_sql("left(coalesce(ZIP, ''), 5)")} AS CityStateZip
+FROM families
+"""
+
+ROSTER_STUDENT_ADDRESS_SQL = f"""
+SELECT school_id, ID AS student_id, {roster_address_sql('details.FirstName', 'details.LastName', STUDENT_DOMAIN)} AS address
+FROM students WHERE details IS NOT NULL
+"""

@@ -431,3 +431,22 @@ SELECT school_id, sourcedId, v.username, v.familyName, v.givenName, v.activeDire
        v.sms, v.userNumber
 FROM w
 """
+
+
+def _count_per_school(feed: str, sql: str) -> str:
+    return f"SELECT school_id, '{feed}' AS feed, count(*) AS rows FROM ({sql}) GROUP BY school_id"
+
+
+SDS_FEED_EXPORT_SQL = "\nUNION ALL\n".join(
+    _count_per_school(feed, sql)
+    for feed, sql in (
+        ("orgs", SDS_ORGS_SQL),
+        ("users", SDS_USERS_SQL),
+        ("roles", SDS_ROLES_SQL),
+        ("classes", SDS_CLASSES_SQL),
+        ("enrollments", SDS_ENROLLMENTS_SQL),
+        ("academicSessions", SDS_ACADEMIC_SESSIONS_SQL),
+        ("courses", SDS_COURSES_SQL),
+        ("relationships", SDS_RELATIONSHIPS_SQL),
+    )
+)

@@ -20,11 +20,12 @@ def first_part_sql(expr: str) -> str:
     return f"""replace(replace(replace({strip_sql(expr)}, ' ', ''), '''', ''), '"', '')"""
 
 
-def surname_part_sql(expr: str) -> str:
+def surname_part_sql(expr: str, umlauts: bool = True) -> str:
     """Address part of a surname: stripped, apostrophes removed, umlauts
-    spelled out, then the particle rules (first match wins)."""
+    spelled out (unless `umlauts` is False), then the particle rules (first
+    match wins)."""
     s = f"replace({strip_sql(expr)}, '''', '')"
-    for a, b in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
+    for a, b in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")) if umlauts else ():
         s = f"replace({s}, '{a}', '{b}')"
     starts = " OR ".join(f"starts_with(s, '{p}')" for p in ("van ", "Van ", "von ", "Von "))
     has = " OR ".join(f"contains(s, '{p}')" for p in (" zu ", " Zu ", " Nguyen", " nguyen"))
@@ -66,3 +67,35 @@ def date_sql(expr: str) -> str:
         f"CAST(CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
         f"THEN try_strptime({expr}, '%Y-%m-%d') END AS DATE)"
     )
+
+
+def roster_address_sql(first: str, last: str, domain: str) -> str:
+    """Class-roster spelling: nulls as '', double quotes kept, umlauts kept."""
+    stripped = strip_sql(f"coalesce({first}, '')")
+    f = f"replace(replace({stripped}, ' ', ''), '''', '')"
+    surname = surname_part_sql(f"coalesce({last}, '')", umlauts=False)
+    return f"({f} || '.' || {surname} || '{domain}')"
+
+
+def shift_sql(expr: str) -> str:
+    """Every character one code point up, except z->a, Z->A, 9->0, -->~."""
+    return (
+        f"array_to_string(list_transform(string_split({expr}, ''), lambda c: CASE c WHEN 'z' THEN 'a' "
+        f"WHEN 'Z' THEN 'A' WHEN '9' THEN '0' WHEN '-' THEN '~' ELSE chr(unicode(c) + 1) END), '')"
+    )
+
+
+def title_words_sql(expr: str) -> str:
+    spaced = f"regexp_replace({expr}, '[^A-Za-z0-9&#.\\-]', ' ', 'g')"
+    return (
+        f"array_to_string(list_transform(string_split({spaced}, ' '), "
+        f"lambda w: upper(left(w, 1)) || lower(substr(w, 2))), ' ')"
+    )
+
+
+def state_code_sql(expr: str) -> str:
+    s = strip_sql(expr)
+    return (
+        f"(CASE WHEN contains(lower({s}), 'massachusetts') THEN 'MA' WHEN contains(lower({s}), 'new hampshire') "
+        f"THEN 'NH' WHEN contains(lower({s}), 'rhode island') THEN 'RI' ELSE upper({s}) END)"
+    )

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from rollcall import queries as Q
-from rollcall.plans import accounts, checks, clever, phones, quality, registration, sds, snapshots
+from rollcall.plans import accounts, checks, clever, phones, quality, registration, roster, sds, snapshots
 from rollcall.streaming import responses
 
 ORACLES = {
@@ -59,6 +59,16 @@ ORACLES = {
     "account_address_clashes": accounts.ACCOUNT_ADDRESS_CLASHES_SQL,
     "clever_students": clever.CLEVER_STUDENTS_SQL,
     "clever_teachers": clever.CLEVER_TEACHERS_SQL,
+    "sds_feed_export": sds.SDS_FEED_EXPORT_SQL,
+    "clever_sections": clever.CLEVER_SECTIONS_SQL,
+    "clever_feed_export": clever.CLEVER_FEED_EXPORT_SQL,
+    "dangling_feed_ids": checks.DANGLING_FEED_IDS_SQL,
+    "dq_report": quality.DQ_REPORT_SQL,
+    "dq_family_contacts": quality.DQ_FAMILY_CONTACTS_SQL,
+    "dq_unmapped_values": quality.DQ_UNMAPPED_VALUES_SQL,
+    "shifted_student_codes": registration.SHIFTED_STUDENT_CODES_SQL,
+    "family_mailing_address": roster.FAMILY_MAILING_ADDRESS_SQL,
+    "roster_student_address": roster.ROSTER_STUDENT_ADDRESS_SQL,
 }
 
 
