@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT, REGISTRATION_CUSTOM_FIELDS, RosterConfig
+from rollcall.config import DEFAULT, REGISTRATION_CUSTOM_FIELDS, STUDENT_DOMAIN, RosterConfig
 from rollcall.functions.text import class_name, last_comma_first, shift_code, student_address
 from rollcall.operators.contacts import is_primary
 from rollcall.operators.ranking import spread_slots, top_k
-from rollcall.plans.sql import shift_sql
+from rollcall.plans.sql import shift_sql, student_address_sql
 
 REPORT_COLUMNS = [
     "StudentLastName",
@@ -269,3 +269,31 @@ def registration_dropped_students(
 SHIFTED_STUDENT_CODES_SQL = f"""
 SELECT school_id, ID AS student_id, StudentCode, {shift_sql('StudentCode')} AS AppPassword FROM students
 """
+
+REGISTRATION_REPORT_SQL = f"""
+WITH listed AS (
+    SELECT school_id, students_id, ID AS class_id, first(Name ORDER BY _pos DESC, Name DESC NULLS LAST) AS nm
+    FROM student_classes GROUP BY school_id, students_id, ID),
+parents AS ({FAMILY_PRIMARY_PARENTS_SQL})
+SELECT stu.school_id, stu.ID AS student_id, l.class_id, stu.LastName AS StudentLastName,
+       stu.FirstName AS StudentFirstName, stu.LastName || ', ' || stu.FirstName AS StudentName,
+       {", ".join(_custom_field_sql(c, n, d) for c, n, d in REGISTRATION_CUSTOM_FIELDS)},
+       replace(CASE WHEN contains(l.nm, 'DSD I') THEN replace(l.nm, ' Jahr', 'J') ELSE l.nm END, '/', '.') AS Class,
+       k.details.Facility.Name AS Room, e.LastName AS TeacherLastName, e.FirstName AS TeacherFirstName,
+       e.LastName || ', ' || e.FirstName AS TeacherName,
+       {student_address_sql('stu.FirstName', 'stu.LastName', STUDENT_DOMAIN)} AS StudentSchoolEmail,
+       f.Code AS FamilyCode, stu.StudentCode, {shift_sql('stu.StudentCode')} AS AppPassword,
+       p.Parent1LastName, p.Parent1FirstName, p.Parent2LastName, p.Parent2FirstName, f.Name AS ParentNames,
+       CASE WHEN p.n_primary >= 1 AND p.Parent1LastName IS DISTINCT FROM stu.LastName THEN stu.LastName END
+           AS StudentLastNameIfDifferent1,
+       CASE WHEN p.n_primary >= 2 AND p.Parent2LastName IS DISTINCT FROM stu.LastName THEN stu.LastName END
+           AS StudentLastNameIfDifferent2,
+       p.PrimaryParentEmail, p.SecondaryParentEmail, p.TertiaryParentEmail, f.Address AS StreetAddress,
+       f.City || ', ' || f.State || ' ' || f.ZIP AS CityStateZip
+FROM listed l
+JOIN students stu ON stu.school_id = l.school_id AND stu.ID = l.students_id
+JOIN classes k ON k.school_id = l.school_id AND k.ID = l.class_id AND k.details IS NOT NULL
+JOIN employees e ON e.school_id = k.school_id AND e.ID = k.PrimaryStaffID
+JOIN families f ON f.school_id = stu.school_id AND f.ID = stu.FamilyID
+LEFT JOIN parents p ON p.school_id = f.school_id AND p.family_id = f.ID
+"""

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT, NIKOLAUS_STATISTIC_ID, STUDENT_DOMAIN, UNRANKED_PRIORITY, RosterConfig
+from rollcall.config import (
+    DEFAULT,
+    NIKOLAUS_STATISTIC_ID,
+    RELATION_PRIORITY,
+    STUDENT_DOMAIN,
+    UNRANKED_PRIORITY,
+    RosterConfig,
+)
 from rollcall.functions.codes import contact_priority
 from rollcall.functions.text import (
     last_comma_first,
@@ -305,3 +312,33 @@ ROSTER_STUDENT_ADDRESS_SQL = f"""
 SELECT school_id, ID AS student_id, {roster_address_sql('details.FirstName', 'details.LastName', STUDENT_DOMAIN)} AS address
 FROM students WHERE details IS NOT NULL
 """
+
+_PRIORITY_SQL = "CASE WHEN PrimaryParent = 1 THEN 1 " + " ".join(
+    f"WHEN coalesce(Relation, '') = '{k}' THEN {v}" for k, v in RELATION_PRIORITY.items()
+) + " ELSE 100 END"
+
+FAMILY_DIRECTORY_SQL = f"""
+WITH fam AS (SELECT school_id, coalesce(Code, '') AS Code, ID AS family_id, _pos FROM families),
+chosen AS (SELECT school_id, Code, first(family_id ORDER BY _pos DESC, family_id DESC) AS family_id
+           FROM fam GROUP BY school_id, Code),
+c AS (
+    SELECT school_id, families_id AS family_id, _pos, ID AS cid, PrimaryParent, {_PRIORITY_SQL} AS prio,
+           {strip_sql("coalesce(Email, '')")} AS em, {strip_sql("coalesce(FirstName, '')")} AS fn,
+           {strip_sql("coalesce(LastName, '')")} AS ln
+    FROM family_contacts),
+e AS (SELECT *, row_number() OVER (PARTITION BY school_id, family_id ORDER BY prio, _pos, cid, ln, fn, em) AS rn
+      FROM c WHERE prio < 100 AND contains(em, '@')),
+p AS (SELECT *, row_number() OVER (PARTITION BY school_id, family_id ORDER BY prio, _pos, cid, ln, fn, em) AS rn
+      FROM c WHERE PrimaryParent = 1),
+es AS (SELECT school_id, family_id, max(CASE WHEN rn = 1 THEN em END) AS e1, max(CASE WHEN rn = 2 THEN em END) AS e2,
+              max(CASE WHEN rn = 3 THEN em END) AS e3 FROM e GROUP BY school_id, family_id),
+ps AS (SELECT school_id, family_id, max(CASE WHEN rn = 1 THEN fn END) AS f1, max(CASE WHEN rn = 1 THEN ln END) AS l1,
+              max(CASE WHEN rn = 2 THEN fn END) AS f2, max(CASE WHEN rn = 2 THEN ln END) AS l2
+       FROM p GROUP BY school_id, family_id)
+SELECT ch.school_id, ch.Code, ch.family_id, ps.f1 AS Parent1FirstName, ps.l1 AS Parent1LastName,
+       coalesce(ps.f2, '') AS Parent2FirstName, coalesce(ps.l2, '') AS Parent2LastName, es.e1 AS PrimaryEmail,
+       coalesce(es.e2, '') AS SecondaryEmail, coalesce(es.e3, '') AS TertiaryEmail
+FROM chosen ch
+LEFT JOIN es ON es.school_id = ch.school_id AND es.family_id = ch.family_id
+LEFT JOIN ps ON ps.school_id = ch.school_id AND ps.family_id = ch.family_id
+"""

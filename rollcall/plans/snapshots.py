@@ -172,3 +172,27 @@ SELECT url, max(school_id) AS school_id, max(entity) AS entity,
 FROM api_responses GROUP BY url
 HAVING count(*) FILTER (WHERE status NOT IN (200, 204)) > 0
 """
+
+ENTITY_SNAPSHOT_LOAD_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM api_responses WHERE status IN (200, 204)),
+chosen AS (SELECT * FROM ranked WHERE rn = 1 AND status = 200 AND body IS NOT NULL AND json_valid(body)),
+arrays AS (
+    SELECT school_id, entity, parent_id, url,
+           CASE WHEN entity = 'classes' AND json_extract(body, '$.Period') IS NOT NULL THEN json_extract(body, '$.Period')
+                WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON
+                WHEN json_type(body::JSON) = 'OBJECT' THEN ('[' || body || ']')::JSON END AS arr
+    FROM chosen),
+lists AS (SELECT school_id, entity, parent_id, url, from_json(arr, '["JSON"]') AS lst FROM arrays WHERE arr IS NOT NULL),
+recs AS (
+    SELECT school_id, entity, parent_id, url, CAST(generate_subscripts(lst, 1) - 1 AS INTEGER) AS pos, unnest(lst) AS rec
+    FROM lists),
+fields AS (SELECT *, unnest(json_keys(rec)) AS field FROM recs)
+SELECT school_id, entity, parent_id, url, pos, field,
+       CASE json_type(json_extract(rec, '$."' || field || '"'))
+            WHEN 'VARCHAR' THEN json_extract_string(rec, '$."' || field || '"')
+            WHEN 'NULL' THEN NULL
+            ELSE CAST(json_extract(rec, '$."' || field || '"') AS VARCHAR) END AS value
+FROM fields
+"""

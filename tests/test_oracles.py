@@ -69,6 +69,9 @@ ORACLES = {
     "shifted_student_codes": registration.SHIFTED_STUDENT_CODES_SQL,
     "family_mailing_address": roster.FAMILY_MAILING_ADDRESS_SQL,
     "roster_student_address": roster.ROSTER_STUDENT_ADDRESS_SQL,
+    "entity_snapshot_load": snapshots.ENTITY_SNAPSHOT_LOAD_SQL,
+    "family_directory": roster.FAMILY_DIRECTORY_SQL,
+    "registration_report": registration.REGISTRATION_REPORT_SQL,
 }
 
 
