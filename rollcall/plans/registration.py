@@ -297,3 +297,17 @@ JOIN employees e ON e.school_id = k.school_id AND e.ID = k.PrimaryStaffID
 JOIN families f ON f.school_id = stu.school_id AND f.ID = stu.FamilyID
 LEFT JOIN parents p ON p.school_id = f.school_id AND p.family_id = f.ID
 """
+
+REGISTRATION_DROPPED_STUDENTS_SQL = """
+WITH listed AS (SELECT DISTINCT school_id, students_id, ID AS class_id FROM student_classes),
+j AS (
+    SELECT l.school_id, l.students_id, l.class_id, k.ID AS kid, e.ID AS eid, f.ID AS fid
+    FROM listed l
+    JOIN students s ON s.school_id = l.school_id AND s.ID = l.students_id
+    LEFT JOIN classes k ON k.school_id = l.school_id AND k.ID = l.class_id AND k.details IS NOT NULL
+    LEFT JOIN employees e ON e.school_id = l.school_id AND e.ID = k.PrimaryStaffID
+    LEFT JOIN families f ON f.school_id = l.school_id AND f.ID = s.FamilyID)
+SELECT school_id, students_id AS student_id, class_id,
+       CASE WHEN kid IS NULL THEN 'class' WHEN eid IS NULL THEN 'teacher' ELSE 'family' END AS reason
+FROM j WHERE kid IS NULL OR eid IS NULL OR fid IS NULL
+"""

@@ -342,3 +342,21 @@ FROM chosen ch
 LEFT JOIN es ON es.school_id = ch.school_id AND es.family_id = ch.family_id
 LEFT JOIN ps ON ps.school_id = ch.school_id AND ps.family_id = ch.family_id
 """
+
+CLASS_ROSTER_DROPPED_ENTRIES_SQL = f"""
+WITH l AS (
+    SELECT DISTINCT school_id, classes_id AS class_id, _pos AS pos, {strip_sql('ID')} AS student_id,
+           left(coalesce(Code, ''), 7) AS family_code
+    FROM class_students),
+j AS (
+    SELECT l.*,
+           EXISTS (SELECT 1 FROM classes k WHERE k.school_id = l.school_id AND k.ID = l.class_id) AS has_class,
+           EXISTS (SELECT 1 FROM students s WHERE s.school_id = l.school_id AND s.ID = l.student_id
+                   AND s.details IS NOT NULL) AS has_student,
+           EXISTS (SELECT 1 FROM families f WHERE f.school_id = l.school_id
+                   AND coalesce(f.Code, '') = l.family_code) AS has_family
+    FROM l)
+SELECT school_id, class_id, pos, student_id, family_code,
+       CASE WHEN NOT has_class THEN 'class' WHEN NOT has_student THEN 'student' ELSE 'family_code' END AS reason
+FROM j WHERE NOT (has_class AND has_student AND has_family)
+"""
