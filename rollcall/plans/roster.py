@@ -30,7 +30,7 @@ from rollcall.functions.text import (
 )
 from rollcall.operators.dedup import last_wins
 from rollcall.operators.ranking import spread_slots, top_k
-from rollcall.plans.sql import roster_address_sql, state_code_sql, strip_sql, title_words_sql
+from rollcall.plans.sql import roster_address_sql, shift_sql, state_code_sql, strip_sql, title_words_sql
 
 
 def mailing_address_columns() -> list:
@@ -292,9 +292,9 @@ def class_roster_dropped_entries(
 
 # DuckDB statements over the same tables, used as independent checks.
 
-def _street_sql() -> str:
-    a1 = title_words_sql(strip_sql("coalesce(Address, '')"))
-    a2 = title_words_sql(strip_sql("coalesce(Address2, '')"))
+def _street_sql(prefix: str = "") -> str:
+    a1 = title_words_sql(strip_sql(f"coalesce({prefix}Address, '')"))
+    a2 = title_words_sql(strip_sql(f"coalesce({prefix}Address2, '')"))
     return (
         f"CASE WHEN {a1} = {a2} THEN {a1} ELSE array_to_string(list_filter([{a1}, {a2}], "
         f"lambda x: {strip_sql('x')} <> ''), ', ') END"
@@ -360,3 +360,57 @@ SELECT school_id, class_id, pos, student_id, family_code,
        CASE WHEN NOT has_class THEN 'class' WHEN NOT has_student THEN 'student' ELSE 'family_code' END AS reason
 FROM j WHERE NOT (has_class AND has_student AND has_family)
 """
+
+_WS_RUN = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+"
+
+
+def _roster_row_sql() -> str:
+    """One roster row per entry: the largest by its values, as the plan keeps it."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ROSTER_COLUMNS)
+    fields = ", ".join(f"{c} := {c}" for c in ROSTER_COLUMNS)
+    return f"first(struct_pack({fields}) ORDER BY {order})"
+
+
+CLASS_ROSTER_SQL = f"""
+WITH dir AS ({FAMILY_DIRECTORY_SQL}),
+fd AS (
+    SELECT dir.*, coalesce(f.Name, '') AS fam_name,
+           {_street_sql('f.')} AS StreetAddress,
+           {title_words_sql(strip_sql("coalesce(f.City, '')"))} || ', ' || {state_code_sql("coalesce(f.State, '')")} || ' '
+           || {strip_sql("left(coalesce(f.ZIP, ''), 5)")} AS CityStateZip
+    FROM dir JOIN families f ON f.school_id = dir.school_id AND f.ID = dir.family_id),
+l AS (SELECT school_id, classes_id AS class_id, _pos AS pos, {strip_sql('ID')} AS student_id,
+             coalesce(Code, '') AS code FROM class_students),
+k AS (SELECT school_id, ID AS class_id, {strip_sql("replace(coalesce(Name, ''), chr(92), '')")} AS Class,
+             coalesce({strip_sql('details.Facility.Name')}, '') AS Room,
+             {strip_sql("coalesce(PrimaryTeacher, '')")} AS teacher FROM classes),
+st AS (SELECT school_id, ID AS student_id, {strip_sql("coalesce(details.FirstName, '')")} AS fn,
+              {strip_sql("coalesce(details.LastName, '')")} AS ln,
+              {roster_address_sql('details.FirstName', 'details.LastName', STUDENT_DOMAIN)} AS StudentSchoolEmail,
+              coalesce(list_filter(custom_fields, lambda f: f.ID = '9255')[1].Value, '') AS Nikolaus
+       FROM students WHERE details IS NOT NULL),
+j AS (
+    SELECT l.school_id, l.class_id, l.pos, st.ln AS StudentLastName, st.fn AS StudentFirstName,
+           st.ln || ', ' || st.fn AS StudentName, k.Class, k.Room,
+           CASE WHEN k.teacher = '' THEN '' ELSE array_to_string(string_split_regex(k.teacher, '{_WS_RUN}')[2:], ' ') END
+               AS TeacherLastName,
+           CASE WHEN k.teacher = '' THEN '' ELSE string_split_regex(k.teacher, '{_WS_RUN}')[1] END AS TeacherFirstName,
+           st.StudentSchoolEmail, fd.Code AS FamilyID, {strip_sql('l.code')} AS StudentCode,
+           {shift_sql(strip_sql('l.code'))} AS AppPassword, st.Nikolaus,
+           fd.Parent1LastName, fd.Parent1FirstName, fd.Parent2LastName, fd.Parent2FirstName,
+           {strip_sql('fd.fam_name')} AS ParentNames,
+           CASE WHEN lower(st.ln) <> lower({strip_sql("coalesce(fd.Parent1LastName, '')")}) THEN st.ln ELSE '' END
+               AS StudentLastNameIfDifferent1,
+           CASE WHEN {strip_sql("coalesce(fd.Parent2LastName, '')")} <> ''
+                 AND lower(st.ln) <> lower({strip_sql('fd.Parent2LastName')}) THEN st.ln ELSE '' END
+               AS StudentLastNameIfDifferent2,
+           fd.PrimaryEmail AS PrimaryParentEmail, fd.SecondaryEmail AS SecondaryParentEmail,
+           fd.TertiaryEmail AS TertiaryParentEmail, fd.StreetAddress, fd.CityStateZip
+    FROM l
+    JOIN k ON k.school_id = l.school_id AND k.class_id = l.class_id
+    JOIN st ON st.school_id = l.school_id AND st.student_id = l.student_id
+    JOIN fd ON fd.school_id = l.school_id AND fd.Code = left(l.code, 7)),
+t AS (SELECT *, TeacherLastName || ', ' || TeacherFirstName AS TeacherName FROM j),
+picked AS (SELECT school_id, class_id, pos, {_roster_row_sql()} AS v FROM t GROUP BY school_id, class_id, pos)
+SELECT school_id, class_id, pos, {", ".join(f"v.{c}" for c in ROSTER_COLUMNS)} FROM picked
+"""
