@@ -196,3 +196,63 @@ SELECT school_id, entity, parent_id, url, pos, field,
             ELSE CAST(json_extract(rec, '$."' || field || '"') AS VARCHAR) END AS value
 FROM fields
 """
+
+
+def _old_side_sql() -> str:
+    """Old snapshot records in long form, one statement per entity table."""
+    parts = []
+    for entity, table in ENTITY_TABLES.items():
+        fields = [c for c in _scalar_columns(table) if c != "school_id"] if entity != "school" else ["Name"]
+        parent = "families_id" if entity == "family_contacts" else "CAST(NULL AS VARCHAR)"
+        key = "CAST(school_id AS VARCHAR)" if entity == "school" else "ID"
+        order = "_pos" if "_pos" in SNAPSHOT_SCHEMAS[table].fieldNames() else "0"
+        values = ", ".join(f"CAST({c} AS VARCHAR) AS v_{c}" for c in fields)
+        tie = ", ".join(f"v_{c} DESC NULLS LAST" for c in fields)
+        packed = ", ".join(f"{c} := v_{c}" for c in fields)
+        unpivot = " UNION ALL ".join(f"SELECT '{c}' AS field, r.v.{c} AS old_value" for c in fields)
+        parts.append(
+            f"""SELECT '{entity}' AS entity, school_id, p, id, any_value(parent_id) AS parent_id, field, old_value FROM (
+    SELECT school_id, p, id, parent_id, first(struct_pack({packed}) ORDER BY o DESC, {tie}) AS v
+    FROM (SELECT school_id, {parent} AS parent_id, coalesce({parent}, '') AS p, {key} AS id, {order} AS o, {values}
+          FROM {table}) WHERE id IS NOT NULL
+    GROUP BY school_id, p, id, parent_id) r, LATERAL ({unpivot}) u
+GROUP BY entity, school_id, p, id, field, old_value"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM api_responses WHERE status IN (200, 204)),
+scopes AS (SELECT DISTINCT entity, school_id, coalesce(parent_id, '') AS p FROM ranked
+           WHERE rn = 1 AND entity IN ({", ".join("'" + e + "'" for e in ENTITY_TABLES)})),
+cells AS ({ENTITY_SNAPSHOT_LOAD_SQL}),
+recs AS (
+    SELECT entity, school_id, parent_id, coalesce(parent_id, '') AS p, url, pos,
+           CASE WHEN entity = 'school' THEN CAST(school_id AS VARCHAR)
+                ELSE max(value) FILTER (WHERE field = 'ID') END AS id
+    FROM cells WHERE entity IN ({", ".join("'" + e + "'" for e in ENTITY_TABLES)})
+    GROUP BY entity, school_id, parent_id, url, pos),
+latest AS (
+    SELECT entity, school_id, p, id, any_value(parent_id) AS parent_id, arg_max(url, pos) AS url, max(pos) AS pos
+    FROM recs WHERE id IS NOT NULL GROUP BY entity, school_id, p, id),
+new_cells AS (
+    SELECT l.entity, l.school_id, l.p, l.id, l.parent_id, c.field, c.value AS new_value
+    FROM latest l JOIN cells c ON c.url = l.url AND c.pos = l.pos WHERE c.field <> 'ID'),
+old_all AS ({_old_side_sql()}),
+olds AS (SELECT o.* FROM old_all o JOIN scopes s ON s.entity = o.entity AND s.school_id = o.school_id AND s.p = o.p),
+old_keys AS (SELECT DISTINCT entity, school_id, p, id, parent_id FROM olds),
+new_keys AS (SELECT entity, school_id, p, id, parent_id FROM latest)
+SELECT n.entity, n.school_id, n.parent_id, n.id, 'changed' AS change, n.field, o.old_value, n.new_value
+FROM new_cells n
+JOIN old_keys k ON k.entity = n.entity AND k.school_id = n.school_id AND k.p = n.p AND k.id = n.id
+LEFT JOIN olds o ON o.entity = n.entity AND o.school_id = n.school_id AND o.p = n.p AND o.id = n.id AND o.field = n.field
+WHERE o.old_value IS DISTINCT FROM n.new_value
+UNION ALL
+SELECT entity, school_id, parent_id, id, 'added', NULL, NULL, NULL FROM new_keys n
+WHERE NOT EXISTS (SELECT 1 FROM old_keys k WHERE k.entity = n.entity AND k.school_id = n.school_id AND k.p = n.p AND k.id = n.id)
+UNION ALL
+SELECT entity, school_id, parent_id, id, 'removed', NULL, NULL, NULL FROM old_keys k
+WHERE NOT EXISTS (SELECT 1 FROM new_keys n WHERE k.entity = n.entity AND k.school_id = n.school_id AND k.p = n.p AND k.id = n.id)
+"""

@@ -73,6 +73,7 @@ ORACLES = {
     "family_directory": roster.FAMILY_DIRECTORY_SQL,
     "registration_report": registration.REGISTRATION_REPORT_SQL,
     "class_roster": roster.CLASS_ROSTER_SQL,
+    "snapshot_diff": snapshots.SNAPSHOT_DIFF_SQL,
     "registration_dropped_students": registration.REGISTRATION_DROPPED_STUDENTS_SQL,
     "class_roster_dropped_entries": roster.CLASS_ROSTER_DROPPED_ENTRIES_SQL,
     "family_student_mismatches": checks.FAMILY_STUDENT_MISMATCHES_SQL,
