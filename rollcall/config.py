@@ -6,7 +6,7 @@ pure DataFrame functions and tests can swap the values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Mail domains used to build school accounts.
 STUDENT_DOMAIN = "@students.example.org"
@@ -127,17 +127,6 @@ FINAL_EXAM_HEADERS = {
     "Award": "Award",
     "Level": "Level",
 }
-EXAM_COLUMNS = (
-    "StudentFirstName",
-    "StudentLastName",
-    "Listening_and_Viewing",
-    "Reading",
-    "Points_out_of_100",
-    "Percentile",
-    "Award",
-    "Level",
-    "Schule",
-)
 
 
 @dataclass(frozen=True)
@@ -153,7 +142,7 @@ class RosterConfig:
     raw_exam_table: int = 7
     final_exam_table: int = 2
     group_prefix: str = "Class "
-    extra: dict = field(default_factory=dict)
+    add_to_group: str | None = None
 
 
 DEFAULT = RosterConfig()

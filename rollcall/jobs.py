@@ -13,6 +13,7 @@ import argparse
 import os
 import sys
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ def account_plans_job(
     snap = Snapshot(spark, input_dir)
     roster_df = accounts.student_accounts(snap.students, cfg)
     plans = {
-        "create_accounts": accounts.plan_create_accounts(roster_df, snap.directory_objects, cfg),
+        "create_accounts": accounts.plan_create_accounts(roster_df, snap.directory_objects, cfg, cfg.add_to_group),
         "account_state": accounts.plan_account_state(roster_df, snap.directory_objects, cfg),
         "password_resets": accounts.plan_password_resets(roster_df, snap.directory_objects, cfg),
         "group_deletes": accounts.plan_group_deletes(snap.directory_objects, group_prefix or cfg.group_prefix),
@@ -309,19 +310,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--join", default="left", help="inner or left, for csv_merge")
     parser.add_argument("--reload", action="store_true")
     parser.add_argument("--keep-going", action="store_true")
+    parser.add_argument("--group-prefix", help="display-name prefix of groups to delete (account_plans)")
+    parser.add_argument("--add-to-group", help="directory group for created accounts (account_plans)")
+    parser.add_argument("--teacher-password", help="initial password of teachers in the Clever files")
     parser.add_argument("--master", help="Spark master; leave unset on a cluster")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"rollcall-{args.job}")
+    cfg = replace(
+        DEFAULT,
+        group_prefix=args.group_prefix or DEFAULT.group_prefix,
+        add_to_group=args.add_to_group,
+        teacher_password=args.teacher_password,
+    )
     if args.job == "sql_over_csv":
         sql_over_csv_job(spark, args.input, args.output, args.query, args.files_folder)
     elif args.job == "csv_merge":
         csv_merge_job(spark, args.input, args.output, args.join, args.files_folder)
     elif args.job == "entity_snapshot_load":
         entity_snapshot_load_job(spark, args.input, args.output, args.reload, args.keep_going)
-    elif args.job in ("clever_file_conversion", "exam_scores_conversion", "csv_batch_ingest"):
-        JOBS[args.job](spark, args.input, args.output, files_folder=args.files_folder)
-    else:
+    elif args.job == "csv_batch_ingest":
+        csv_batch_ingest_job(spark, args.input, args.output, files_folder=args.files_folder)
+    elif args.job in ("clever_file_conversion", "exam_scores_conversion"):
+        JOBS[args.job](spark, args.input, args.output, cfg, files_folder=args.files_folder)
+    elif args.job in ("landed_response_latest", "fetch_status_daily"):
         JOBS[args.job](spark, args.input, args.output)
+    else:
+        JOBS[args.job](spark, args.input, args.output, cfg)
     return 0
 
 

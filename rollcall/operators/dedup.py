@@ -36,7 +36,3 @@ def first_wins(df: DataFrame, keys: Sequence[str], order: Sequence, values: Sequ
     values = [c for c in (values or df.columns) if c not in keys]
     picked = F.min_by(F.struct(*values), _order_struct(order, values)).alias("_picked")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in values])
-
-
-def rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
