@@ -62,6 +62,7 @@ def _cols(names):
 
 
 def convert_schools(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
+    """Exported schools rows with the configured school number and principal email."""
     rows = export_rows(files, "schools", parsed)
     return rows.select(
         "source_dir",
@@ -74,6 +75,7 @@ def convert_schools(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataF
 
 
 def convert_teachers(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
+    """Exported teachers rows whose email and new username become the staff address with domain."""
     rows = export_rows(files, "teachers", parsed)
     t = rows.select("source_dir", "row_no", *_cols(["Teacher_id", "School_id", "Teacher_email", "Title", "Last_name", "First_name"]))
     address = staff_address("First_name", "Last_name", "Teacher_email", cfg.staff_domain, include_domain=True)
@@ -91,6 +93,7 @@ def convert_teachers(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: Data
 
 
 def convert_enrollments(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Exported enrollments rows, unchanged."""
     rows = export_rows(files, "enrollments", parsed)
     return rows.select("source_dir", "row_no", *_cols(["School_id", "Section_id", "Student_id"]))
 
@@ -110,11 +113,13 @@ SECTION_COLUMNS = [
 
 
 def convert_sections(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Exported sections rows: ten columns as read and a constant Active status."""
     rows = export_rows(files, "sections", parsed)
     return rows.select("source_dir", "row_no", *_cols(SECTION_COLUMNS), F.lit("Active").alias("Status"))
 
 
 def convert_students(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per distinct student of the exported students file, with a generated username."""
     rows = export_rows(files, "students", parsed)
     distinct = rows.select("source_dir", *_cols(STUDENT_COLUMNS)).distinct()
     return distinct.select(
@@ -135,6 +140,7 @@ def convert_students(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: Data
 
 
 def convert_users(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Distinct contacts with an email from the exported students file, names split at the last space."""
     rows = export_rows(files, "students", parsed)
     contacts = (
         rows.select("source_dir", *_cols(["Contact_email", "Contact_name", "Contact_phone", "Contact_sis_id"]))
@@ -153,6 +159,7 @@ def convert_users(files: DataFrame, parsed: DataFrame | None = None) -> DataFram
 
 
 def convert_guardians(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Distinct (student, contact email, guardian role) rows from the exported students file."""
     rows = export_rows(files, "students", parsed)
     r = rows.select("source_dir", *_cols(["Student_id", "Contact_email", "Contact_relationship"]))
     return (

@@ -59,6 +59,7 @@ def raw_score_layout(cells: DataFrame) -> DataFrame:
 
 
 def exam_scores_raw(files: DataFrame, cfg: RosterConfig = DEFAULT, cells: DataFrame | None = None) -> DataFrame:
+    """Score rows of raw reports: the results table with two header rows, mapped to the nine score columns."""
     cells = cells if cells is not None else html_table_cells(_exam_files(files, "raw"))
     table = cells.where(F.col("table_no") == cfg.raw_exam_table)
     layout = raw_score_layout(table)
@@ -91,6 +92,7 @@ def exam_scores_raw(files: DataFrame, cfg: RosterConfig = DEFAULT, cells: DataFr
 
 
 def exam_scores_final(files: DataFrame, cfg: RosterConfig = DEFAULT, cells: DataFrame | None = None) -> DataFrame:
+    """Score rows of final reports: the results table with one header row, renamed to the score columns."""
     cells = cells if cells is not None else html_table_cells(_exam_files(files, "final"))
     table = cells.where(F.col("table_no") == cfg.final_exam_table)
     names = F.create_map(*[F.lit(x) for kv in FINAL_EXAM_HEADERS.items() for x in kv])

@@ -62,22 +62,26 @@ def field_findings(df: DataFrame, entity: str, rule: str, checks: dict[str, Colu
 
 
 def dq_student_padding(students: DataFrame) -> DataFrame:
+    """Student first or last names with leading or trailing whitespace."""
     checks = {c: is_padded(c) for c in ("FirstName", "LastName")}
     return field_findings(students, "students", "dq_student_padding", checks, person_context())
 
 
 def dq_student_characters(students: DataFrame) -> DataFrame:
+    """Student names containing brackets, commas, slashes or a spaced hyphen."""
     bad = r"[(),/]| - "
     checks = {c: F.coalesce(F.col(c).rlike(bad), F.lit(False)) for c in ("FirstName", "LastName")}
     return field_findings(students, "students", "dq_student_characters", checks, person_context())
 
 
 def dq_double_space(students: DataFrame) -> DataFrame:
+    """Student first names with two spaces in a row inside the trimmed name."""
     checks = {"FirstName": F.coalesce(strip("FirstName").contains("  "), F.lit(False))}
     return field_findings(students, "students", "dq_double_space", checks, person_context())
 
 
 def dq_surname_space(students: DataFrame) -> DataFrame:
+    """Student surnames with an inner space and no name particle."""
     low = F.lower("LastName")
     particle = low.contains("zu ") | low.contains("von ") | low.contains("van ") | low.contains("de ")
     fires = present("LastName") & strip("LastName").contains(" ") & ~particle
@@ -86,21 +90,25 @@ def dq_surname_space(students: DataFrame) -> DataFrame:
 
 
 def active_employees(employees: DataFrame) -> DataFrame:
+    """Employees with Active set and not 0."""
     return employees.where(F.col("Active").isNotNull() & (F.col("Active") != 0))
 
 
 def dq_employee_padding(employees: DataFrame) -> DataFrame:
+    """Padded names or email of active employees."""
     checks = {c: is_padded(c) for c in ("FirstName", "LastName", "Email1")}
     return field_findings(active_employees(employees), "employees", "dq_employee_padding", checks, person_context())
 
 
 def dq_employee_domain(employees: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
+    """Active employees whose trimmed, lower-cased email is outside the staff domain."""
     e = active_employees(employees).where(present("Email1"))
     checks = {"Email1": ~F.lower(strip("Email1")).endswith(cfg.staff_domain.lower())}
     return field_findings(e, "employees", "dq_employee_domain", checks, person_context())
 
 
 def dq_contact_padding(family_contacts: DataFrame, families: DataFrame) -> DataFrame:
+    """Padded names or email of contacts of known families."""
     fam = families.select(F.col("school_id").alias("_fs"), F.col("ID").alias("_fid"), F.col("Name").alias("_fam_name"))
     c = family_contacts.join(
         fam, (family_contacts["school_id"] == fam["_fs"]) & (family_contacts["families_id"] == fam["_fid"]), "inner"
@@ -123,6 +131,7 @@ def _record_findings(df: DataFrame, entity: str, rule: str) -> DataFrame:
 
 
 def dq_empty_families(families: DataFrame, students: DataFrame) -> DataFrame:
+    """Families that no student names as its family."""
     referenced = students.select(F.col("FamilyID").alias("ID")).where(F.col("ID").isNotNull()).distinct()
     empty = families.join(referenced, "ID", "left_anti")
     return _record_findings(empty, "families", "dq_empty_families")
@@ -149,6 +158,7 @@ def classes_with_students(students: DataFrame, student_classes: DataFrame, count
 def dq_empty_classes(
     classes: DataFrame, student_classes: DataFrame, students: DataFrame, count_all: bool = False
 ) -> DataFrame:
+    """Classes without a student that has exactly one class row (or any class row with count_all)."""
     taken = classes_with_students(students, student_classes, count_all)
     empty = classes.join(taken, ["school_id", "ID"], "left_anti")
     return _record_findings(empty, "classes", "dq_empty_classes")
@@ -214,6 +224,7 @@ def dq_report(snap, cfg: RosterConfig = DEFAULT, count_all: bool = False) -> Dat
 
 
 def dq_missing_teacher(classes: DataFrame) -> DataFrame:
+    """Classes without a usable teacher name or staff ID, one row per reason."""
     no_name = F.coalesce(strip("PrimaryTeacher"), F.lit("")) == ""
     reasons = F.array(
         F.when(no_name, F.lit("no_teacher_name")),

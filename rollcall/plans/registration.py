@@ -61,10 +61,12 @@ def custom_field_columns() -> list:
 
 
 def custom_field_values(students: DataFrame) -> DataFrame:
+    """The four registration custom fields of every student, with their defaults."""
     return students.select("school_id", F.col("ID").alias("student_id"), *custom_field_columns())
 
 
 def shifted_student_codes(students: DataFrame) -> DataFrame:
+    """Every student's code shifted one character up, as the reading-platform password."""
     return students.select(
         "school_id",
         F.col("ID").alias("student_id"),

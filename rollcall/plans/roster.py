@@ -46,10 +46,12 @@ def mailing_address_columns() -> list:
 
 
 def family_mailing_address(families: DataFrame) -> DataFrame:
+    """Roster mailing address of every family: title-cased street lines and City, ST ZIP."""
     return families.select("school_id", F.col("ID").alias("family_id"), *mailing_address_columns())
 
 
 def roster_student_address_table(students: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
+    """Roster spelling of every student's school address."""
     s = students.where(F.col("details").isNotNull())
     return s.select(
         "school_id",

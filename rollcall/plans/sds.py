@@ -51,6 +51,7 @@ def graded_students(students: DataFrame) -> DataFrame:
 
 
 def active_teachers(employees: DataFrame) -> DataFrame:
+    """Employees who teach: Position exactly Teacher or Substitute, Active = 1 and Current = 1."""
     return employees.where(is_teaching("Position", "Active", "Current"))
 
 
@@ -64,6 +65,7 @@ def unique_school_rows(schools: DataFrame) -> DataFrame:
 
 
 def sds_orgs(schools: DataFrame) -> DataFrame:
+    """One organisation per school that has exactly one distinct school record."""
     per_school = unique_school_rows(schools).where(F.col("n_school_rows") == 1)
     return per_school.select(
         "school_id",
@@ -138,6 +140,7 @@ def user_branches(
 
 
 def staff_email(employees: DataFrame, cfg: RosterConfig, include_domain: bool = True):
+    """Staff address of employees: the kept staff email or a generated first.surname."""
     return staff_address("FirstName", "LastName", "Email1", cfg.staff_domain, include_domain)
 
 
@@ -155,6 +158,7 @@ def sds_users(
 
 
 def sds_roles(students: DataFrame, employees: DataFrame) -> DataFrame:
+    """A student role per graded student and a staff role per teaching employee; a teacher wins a shared ID."""
     student_rows = graded_students(students).select(
         "school_id", F.col("ID").alias("userSourcedId"), F.lit("student").alias("role"), F.lit(STUDENT).alias("_b")
     )
@@ -181,6 +185,7 @@ def _with_current_year(classes: DataFrame, school_years: DataFrame) -> DataFrame
 
 
 def sds_classes(classes: DataFrame, school_years: DataFrame) -> DataFrame:
+    """One class per classes row, titled name-section, in the school's current session."""
     c = _with_current_year(classes, school_years)
     return c.select(
         "school_id",
@@ -194,6 +199,7 @@ def sds_classes(classes: DataFrame, school_years: DataFrame) -> DataFrame:
 
 
 def sds_courses(classes: DataFrame, school_years: DataFrame) -> DataFrame:
+    """One course per classes row in the school's current year, with the fixed course subject."""
     c = _with_current_year(classes, school_years)
     return c.select(
         "school_id",
@@ -208,6 +214,7 @@ def sds_courses(classes: DataFrame, school_years: DataFrame) -> DataFrame:
 
 
 def sds_academic_sessions(school_years: DataFrame) -> DataFrame:
+    """The current school year of each school with its start and end dates."""
     y = current_years(school_years).where(F.col("has_details"))
     return y.select(
         "school_id",
@@ -227,6 +234,7 @@ def listed_enrollments(students: DataFrame, student_classes: DataFrame) -> DataF
 
 
 def sds_enrollments(students: DataFrame, student_classes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Listed student-class pairs plus each class's primary teacher; a pair that is both is a teacher row."""
     student_rows = listed_enrollments(students, student_classes).select(
         "school_id",
         F.col("ID").alias("classSourcedId"),
@@ -250,6 +258,7 @@ def sds_enrollments(students: DataFrame, student_classes: DataFrame, classes: Da
 
 
 def sds_relationships(families: DataFrame, family_contacts: DataFrame) -> DataFrame:
+    """Every eligible contact related to every student its family lists; the later contact wins a pair."""
     pairs = contact_student_pairs(families, family_contacts.where(is_feed_contact()))
     rows = pairs.select(
         "school_id",
