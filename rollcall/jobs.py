@@ -162,6 +162,7 @@ def dq_report_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: Ros
 
 
 def registration_report_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
+    """Write the registration report per school (28 columns) and the students it leaves out."""
     s = Snapshot(spark, input_dir)
     report = registration.registration_report(
         s.students, s.student_classes, s.classes, s.employees, s.families, s.family_contacts, cfg
@@ -173,6 +174,7 @@ def registration_report_job(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def class_roster_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
+    """Write the class roster per school (25 columns), the entries it leaves out and classes without teacher or room."""
     s = Snapshot(spark, input_dir)
     out = roster.class_roster(s.classes, s.class_students, s.students, s.families, s.family_contacts, cfg)
     write_group_csv(out, output_dir, "roster", "school_id", roster.ROSTER_COLUMNS, sort_cols=["Class", "StudentName"])
@@ -189,6 +191,7 @@ def class_roster_job(spark: SparkSession, input_dir: str, output_dir: str, cfg:
 def exam_scores_conversion_job(
     spark: SparkSession, input_dir: str | None, output_dir: str, cfg: RosterConfig = DEFAULT, files_folder: str | None = None
 ) -> DataFrame:
+    """Write all exam reports' scores as one CSV and list the reports without a results table."""
     files = _files(spark, input_dir, files_folder)
     scores = exams.exam_scores_conversion(files, cfg).withColumn("_all", F.lit("exams"))
     write_group_csv(scores, output_dir, "scores", "_all", exams.SCORE_COLUMNS, group_dir="{}")
@@ -199,12 +202,14 @@ def exam_scores_conversion_job(
 def sql_over_csv_job(
     spark: SparkSession, input_dir: str | None, output_dir: str, statement: str, files_folder: str | None = None
 ) -> DataFrame:
+    """Run one SQL statement over the ingested CSV tables and write the result with a header."""
     result = csvsql.sql_over_csv(spark, _files(spark, input_dir, files_folder), statement)
     write_table(result, os.path.join(output_dir, "result"), fmt="csv")
     return result
 
 
 def csv_batch_ingest_job(spark: SparkSession, input_dir: str | None, output_dir: str, files_folder: str | None = None) -> DataFrame:
+    """Write the ingested CSV tables (long form, by table) and register them for SQL."""
     files = _files(spark, input_dir, files_folder)
     long = csvsql.csv_batch_ingest(files)
     write_table(long, os.path.join(output_dir, "tables"), partition_by=["table_name"])
@@ -213,6 +218,7 @@ def csv_batch_ingest_job(spark: SparkSession, input_dir: str | None, output_dir:
 
 
 def csv_merge_job(spark: SparkSession, input_dir: str | None, output_dir: str, how: str, files_folder: str | None = None) -> DataFrame:
+    """Write grades merged with fees per school, inner or left, null keys matching."""
     merged = csvsql.school_merge(_files(spark, input_dir, files_folder), how)
     cols = [c for c in merged.columns if c != "school_id"]
     write_group_csv(merged, output_dir, "merged", "school_id", cols, sort_cols=["StudentCode"])
@@ -272,12 +278,14 @@ def entity_table(records: DataFrame, entity: str, table: str) -> DataFrame:
 
 
 def landed_response_latest_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Run the latest-response stream over everything landed so far and return its table."""
     table, ckpt = os.path.join(output_dir, "table"), os.path.join(output_dir, "checkpoint")
     streams.run_landed_response_latest(spark, table_path(input_dir, "api_responses"), table, ckpt)
     return streams.read_latest_responses(spark, table)
 
 
 def fetch_status_daily_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Run the fetch-status stream over everything landed so far and return its table."""
     table, ckpt = os.path.join(output_dir, "table"), os.path.join(output_dir, "checkpoint")
     streams.run_fetch_status_daily(spark, table_path(input_dir, "api_responses"), table, ckpt)
     return streams.read_fetch_status(spark, table)
@@ -301,6 +309,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: `python -m rollcall <job> --input <folder> --output <new folder>`."""
     parser = argparse.ArgumentParser(prog="rollcall", description="Roster data jobs on Spark")
     parser.add_argument("job", choices=sorted(JOBS) + ["sql_over_csv", "csv_merge"])
     parser.add_argument("--input", required=True, help="folder with the snapshot tables")
