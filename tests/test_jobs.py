@@ -123,3 +123,15 @@ def test_large_group_is_split_into_parts(spark, tmp_path):
         assert body == sorted(body)
         seen += body
     assert sorted(seen) == list(range(25))
+
+
+def test_command_line(spark, small_dir, tmp_path):
+    out = str(tmp_path / "plans")
+    assert jobs.main(["account_plans", "--input", small_dir, "--output", out, "--group-prefix", "Class "]) == 0
+    assert sorted(os.listdir(out)) == ["account_state", "create_accounts", "group_deletes", "password_resets"]
+    sql_out = str(tmp_path / "sql")
+    statement = "SELECT Status, COUNT(*) AS n FROM attendance GROUP BY Status"
+    assert jobs.main(["sql_over_csv", "--input", small_dir, "--output", sql_out, "--query", statement]) == 0
+    result = spark.read.option("header", True).csv(os.path.join(sql_out, "result"))
+    assert result.columns == ["Status", "n"]
+    assert sum(int(r.n) for r in result.collect()) == queries.sql_over_csv(spark, small_dir).agg({"n": "sum"}).first()[0]
