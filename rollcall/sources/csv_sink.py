@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,25 +120,42 @@ def _write_small(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _publish(spark: SparkSession, stage_dir: str, out_dir: str, name: str, group_dir: str, parts: dict) -> None:
-    """Move staged part files to their final names and remove the staging folder."""
+    """Move staged part files to their final names and remove the staging folder.
+
+    One recursive listing finds every staged file; renames are metadata calls
+    and run a few at a time, so thousands of schools do not serialise on them.
+    """
     fs, stage = _fs(spark, stage_dir)
     jvm = spark._jvm
-    for g_status in fs.listStatus(stage):
-        g_name = g_status.getPath().getName()
-        if not g_name.startswith("_g="):
+    found: dict[tuple[str, int], list[str]] = {}
+    files = fs.listFiles(stage, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if not path.getName().startswith("part-"):
+            continue
+        part_dir = path.getParent()
+        group_part = part_dir.getName()
+        group_name = part_dir.getParent().getName()
+        if not (group_part.startswith("_p=") and group_name.startswith("_g=")):
             continue
-        group = unquote(g_name[len("_g=") :])
-        target_dir = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, group_dir.format(group)))
-        fs.mkdirs(target_dir)
-        for p_status in fs.listStatus(g_status.getPath()):
-            p_name = p_status.getPath().getName()
-            if not p_name.startswith("_p="):
-                continue
-            k = int(p_name[len("_p=") :])
-            files = [s.getPath() for s in fs.listStatus(p_status.getPath()) if s.getPath().getName().startswith("part-")]
-            for i, src in enumerate(sorted(files, key=lambda x: x.getName())):
-                suffix = "" if (k == 0 and i == 0) else f"-{k}" + (f"-{i}" if i else "")
-                fs.rename(src, jvm.org.apache.hadoop.fs.Path(target_dir, f"{name}{suffix}.csv"))
+        key = (unquote(group_name[len("_g=") :]), int(group_part[len("_p=") :]))
+        found.setdefault(key, []).append(path.toString())
+    moves = []
+    for (group, k), sources in found.items():
+        target_dir = os.path.join(out_dir, group_dir.format(group))
+        for i, src in enumerate(sorted(sources)):
+            suffix = "" if (k == 0 and i == 0) else f"-{k}" + (f"-{i}" if i else "")
+            moves.append((src, os.path.join(target_dir, f"{name}{suffix}.csv")))
+    for target_dir in {os.path.dirname(dst) for _, dst in moves}:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target_dir))
+
+    def move(pair):
+        src, dst = pair
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(move, moves))
     fs.delete(stage, True)
 
 
