@@ -43,23 +43,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def sds_feed_export_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
+def _cardinality(snap: Snapshot) -> DataFrame:
+    return checks.school_cardinality_check(snap.schools, snap.employees, snap.students, snap.families, snap.classes)
+
+
+def sds_feed_export_job(
+    spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT, strict: bool = False
+) -> DataFrame:
     """Eight SDS 2.1 CSV files per school; schools failing the one-school-row
-    check are listed in `_reports/school_cardinality` and get no orgs file."""
+    check are listed in `_reports/school_cardinality` and get no orgs file.
+    With `strict`, such a school fails the run before anything is written."""
     snap = Snapshot(spark, input_dir)
+    if strict:
+        checks.require_single_school_records(_cardinality(snap))
     counts = []
     for feed, df in sds.sds_feeds(snap, cfg).items():
         cols = [c for c in df.columns if c != "school_id"]
         written = write_group_csv(df, output_dir, feed, "school_id", cols, date_format="yyyy-MM-dd")
         counts.append(written.select("school_id", F.lit(feed).alias("feed"), "rows"))
-    card = checks.school_cardinality_check(snap.schools, snap.employees, snap.students, snap.families, snap.classes)
-    write_table(card.where(~F.col("ok")), os.path.join(output_dir, "_reports", "school_cardinality"))
+    write_table(_cardinality(snap).where(~F.col("ok")), os.path.join(output_dir, "_reports", "school_cardinality"))
     return _union(counts)
 
 
-def clever_feed_export_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
-    """Seven Clever CSV files per school, sorted as the sync service expects."""
+def clever_feed_export_job(
+    spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT, strict: bool = False
+) -> DataFrame:
+    """Seven Clever CSV files per school, sorted as the sync service expects.
+    With `strict`, a school without one school record and one principal fails
+    the run before anything is written."""
     snap = Snapshot(spark, input_dir)
+    if strict:
+        checks.require_single_school_records(_cardinality(snap))
     counts = []
     for name, df in clever.clever_files(snap, cfg).items():
         cols = [c for c in df.columns if c not in ("_school", "school_id")]
@@ -322,6 +336,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--group-prefix", help="display-name prefix of groups to delete (account_plans)")
     parser.add_argument("--add-to-group", help="directory group for created accounts (account_plans)")
     parser.add_argument("--teacher-password", help="initial password of teachers in the Clever files")
+    parser.add_argument("--strict", action="store_true", help="feed exports fail on a school without one record or principal")
     parser.add_argument("--master", help="Spark master; leave unset on a cluster")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"rollcall-{args.job}")
@@ -341,6 +356,8 @@ def main(argv: list[str] | None = None) -> int:
         csv_batch_ingest_job(spark, args.input, args.output, files_folder=args.files_folder)
     elif args.job in ("clever_file_conversion", "exam_scores_conversion"):
         JOBS[args.job](spark, args.input, args.output, cfg, files_folder=args.files_folder)
+    elif args.job in ("sds_feed_export", "clever_feed_export"):
+        JOBS[args.job](spark, args.input, args.output, cfg, strict=args.strict)
     elif args.job in ("landed_response_latest", "fetch_status_daily"):
         JOBS[args.job](spark, args.input, args.output)
     else:

@@ -135,3 +135,16 @@ def test_command_line(spark, small_dir, tmp_path):
     result = spark.read.option("header", True).csv(os.path.join(sql_out, "result"))
     assert result.columns == ["Status", "n"]
     assert sum(int(r.n) for r in result.collect()) == queries.sql_over_csv(spark, small_dir).agg({"n": "sum"}).first()[0]
+
+
+def test_strict_feed_export_fails_on_a_school_without_one_record(spark, small_dir, tmp_path):
+    import pytest
+
+    from rollcall.plans.checks import SchoolCardinalityError
+
+    card = queries.school_cardinality_check(spark, small_dir)
+    if card.where("NOT ok").count() == 0:
+        pytest.skip("every school has one record and one principal here")
+    with pytest.raises(SchoolCardinalityError):
+        jobs.sds_feed_export_job(spark, small_dir, str(tmp_path / "strict"), strict=True)
+    assert not os.path.exists(str(tmp_path / "strict"))
