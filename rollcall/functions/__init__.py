@@ -1,0 +1 @@
+"""Column expressions: name and address rules, phone shapes, code maps and date parsing."""
