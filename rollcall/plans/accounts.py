@@ -79,10 +79,10 @@ def plan_account_state(roster: DataFrame, directory: DataFrame, cfg: RosterConfi
     wanted = roster.select(F.lower("EmailAddress").alias("upn")).where(F.col("upn").isNotNull()).distinct()
     wanted = wanted.withColumn("target_enabled", F.lit(True))
     users = directory_users(directory).where(F.col("upn").endswith(cfg.student_domain.lower()))
-    judged = users.join(wanted, "upn", "left").withColumn(
+    compared = users.join(wanted, "upn", "left").withColumn(
         "target_enabled", F.coalesce(F.col("target_enabled"), F.lit(False))
     )
-    return judged.where(~F.col("AccountEnabled").eqNullSafe(F.col("target_enabled"))).select(
+    return compared.where(~F.col("AccountEnabled").eqNullSafe(F.col("target_enabled"))).select(
         "Id",
         F.col("UserPrincipalName").alias("user_principal_name"),
         F.col("AccountEnabled").alias("current_enabled"),
