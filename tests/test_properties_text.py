@@ -56,3 +56,21 @@ def test_shift_code(spark, codes):
 def test_title_words_and_state(spark, values):
     assert spark_values(spark, values, X.title_words) == [B.title_words(v) for v in values]
     assert spark_values(spark, values, X.state_code) == [B.state_code(v) for v in values]
+
+
+GRID_TEXT = st.text(alphabet=st.sampled_from(list("ab &<>\"'ä1 ")), max_size=6)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(GRID_TEXT, min_size=3, max_size=3), min_size=1, max_size=6), st.integers(0, 3))
+def test_html_grid_round_trip(grid, filler):
+    import html
+
+    from rollcall.sources.html import table_cells_of
+
+    tables = "".join("<table><tr><td>x</td></tr></table>" for _ in range(filler))
+    body = "".join("<tr>" + "".join(f"<td> {html.escape(c)}\n</td>" for c in row) + "</tr>" for row in grid)
+    cells = table_cells_of(f"<html>{tables}<table>{body}</table></html>")
+    got = {(r, c): t for n, r, c, _, t in cells if n == filler}
+    want = {(r, c): v.strip() for r, row in enumerate(grid) for c, v in enumerate(row)}
+    assert got == want
