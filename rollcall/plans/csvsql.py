@@ -144,27 +144,22 @@ def csv_merge(
         left = left.fillna({k: v for k, v in zip(left_keys, left_key_defaults) if v is not None})
     if right_key_defaults:
         right = right.fillna({k: v for k, v in zip(right_keys, right_key_defaults) if v is not None})
-    shared = (set(left.columns) & set(right.columns)) - {k for k, r in zip(left_keys, right_keys) if k == r}
-    lsel = [F.col(c).alias(f"{c}_x" if c in shared else c) for c in left.columns]
-    rsel = [
-        F.col(c).alias(f"{c}_y" if c in shared else (f"_r_{c}" if c in left_keys and c in right_keys else c))
-        for c in right.columns
-    ]
-    l2, r2 = left.select(*lsel), right.select(*rsel)
+    same = {lk for lk, rk in zip(left_keys, right_keys) if lk == rk}
+    shared = (set(left.columns) & set(right.columns)) - same
 
-    def rname(k):
-        return f"_r_{k}" if k in left_keys and k in right_keys and k not in shared else (f"{k}_y" if k in shared else k)
+    def lname(c):
+        return f"{c}_x" if c in shared else c
 
-    def lname(k):
-        return f"{k}_x" if k in shared else k
+    def rname(c):
+        return f"_r_{c}" if c in same else (f"{c}_y" if c in shared else c)
 
+    l2 = left.select(*[F.col(c).alias(lname(c)) for c in left.columns])
+    r2 = right.select(*[F.col(c).alias(rname(c)) for c in right.columns])
     cond = None
     for lk, rk in zip(left_keys, right_keys):
         c = l2[lname(lk)].eqNullSafe(r2[rname(rk)])
         cond = c if cond is None else (cond & c)
-    joined = l2.join(r2, cond, "inner" if how == "inner" else "left")
-    drop = [rname(rk) for lk, rk in zip(left_keys, right_keys) if lk == rk]
-    out = joined.drop(*drop)
+    out = l2.join(r2, cond, "inner" if how == "inner" else "left").drop(*[rname(k) for k in same])
     if general_default is not None:
         out = out.select(
             *[F.coalesce(F.col(c).cast("string"), F.lit(str(general_default))).alias(c) for c in out.columns]

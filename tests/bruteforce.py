@@ -719,3 +719,32 @@ def class_listing_mismatches(student_classes, class_students):
     a = {(r["school_id"], r["students_id"], r["ID"]) for r in student_classes}
     b = {(r["school_id"], r["ID"].strip(), r["classes_id"]) for r in class_students}
     return [k + ("only_student_list",) for k in a - b] + [k + ("only_class_listing",) for k in b - a]
+
+
+def school_merge(files, how):
+    """Grades joined with fees per school on StudentCode, null matching null."""
+    import csv
+    import io
+
+    tables: dict = {}
+    for f in files:
+        m = re.fullmatch(r"merge/school_([^/_]+)_(grades|fees)\.csv", f["path"])
+        if not m:
+            continue
+        rows = [r for r in csv.reader(io.StringIO(f["content"], newline="")) if r]
+        header = rows[0]
+        recs = [dict(zip(header, [v if v != "" else None for v in r])) for r in rows[1:]]
+        tables[(int(m.group(1)), m.group(2))] = recs
+    out = []
+    for (school, side), grades in tables.items():
+        if side != "grades":
+            continue
+        fees = tables.get((school, "fees"), [])
+        for g in grades:
+            matches = [f for f in fees if f.get("StudentCode") == g.get("StudentCode")]
+            for f in matches:
+                out.append((school, g.get("StudentCode"), g.get("Grade"), g.get("LastName"), f.get("FeeStatus"),
+                            float(f["Balance"]) if f.get("Balance") is not None else None))
+            if not matches and how == "left":
+                out.append((school, g.get("StudentCode"), g.get("Grade"), g.get("LastName"), None, None))
+    return out

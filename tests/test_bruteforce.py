@@ -129,3 +129,9 @@ def test_family_student_mismatches(spark, folder):
 def test_class_listing_mismatches(spark, folder):
     exp = B.class_listing_mismatches(rows_of(folder, "student_classes"), rows_of(folder, "class_students"))
     same(Q.class_listing_mismatches(spark, folder), exp)
+
+
+def test_csv_merges(spark, folder):
+    files = rows_of(folder, "report_files")
+    same(Q.csv_merge_inner(spark, folder), B.school_merge(files, "inner"))
+    same(Q.csv_merge_left(spark, folder), B.school_merge(files, "left"))
