@@ -748,3 +748,95 @@ def school_merge(files, how):
             if not matches and how == "left":
                 out.append((school, g.get("StudentCode"), g.get("Grade"), g.get("LastName"), None, None))
     return out
+
+
+def attendance_status_counts(files):
+    from collections import Counter
+
+    rows = csv_batch_ingest(files)
+    status = Counter()
+    for table, path, line_no, col, value in rows:
+        if table == "attendance" and col == "Status":
+            status[value] += 1
+    return list(status.items())
+
+
+def convert_simple(files, kind, columns, extra_after=None):
+    out = []
+    for (folder, k), rows in export_tables(files).items():
+        if k != kind:
+            continue
+        for i, r in enumerate(rows, start=1):
+            values = [r.get(c) for c in columns]
+            out.append((folder, i, *values, *(extra_after or [])))
+    return out
+
+
+def _cells(table_html):
+    import html as h
+
+    rows = re.findall(r"<tr>(.*?)</tr>", table_html, re.S)
+    return [[h.unescape(c).strip() for c in re.findall(r"<t[dh][^>]*>(.*?)</t[dh]>", r, re.S)] for r in rows]
+
+
+def _tables(doc):
+    return re.findall(r"<table[^>]*>(.*?)</table>", doc, re.S)
+
+
+def exam_final(files, school=None):
+    names = {"First Name": "StudentFirstName", "Last Name": "StudentLastName", "ReadingRaw %ile": "Reading",
+             "Listening and ViewingRaw %ile": "Listening_and_Viewing", "Total RawScore": "Points_out_of_100",
+             "Percentile Total Group": "Percentile", "Award": "Award", "Level": "Level"}
+    cols = ["StudentFirstName", "StudentLastName", "Listening_and_Viewing", "Reading", "Points_out_of_100",
+            "Percentile", "Award", "Level"]
+    out = []
+    for f in files:
+        if "/final/" not in f["path"] or not f["path"].endswith(".html"):
+            continue
+        tables = _tables(f["content"])
+        if len(tables) < 3:
+            continue
+        grid = _cells(tables[2])
+        header = [names.get(h) for h in grid[0]]
+        if "Award" not in header or "Level" not in header:
+            continue
+        for i, row in enumerate(grid[1:], start=1):
+            rec = {header[j]: (v if v != "" else None) for j, v in enumerate(row) if j < len(header) and header[j]}
+            out.append((f["path"], i, *[rec.get(c) for c in cols], school))
+    return out
+
+
+def exam_raw(files, school=None):
+    out = []
+    for f in files:
+        if "/raw/" not in f["path"] or not f["path"].endswith(".html"):
+            continue
+        tables = _tables(f["content"])
+        if len(tables) < 8:
+            continue
+        grid = _cells(tables[7])
+        heads = grid[1]
+
+        def first(pred):
+            return next((j for j, h in enumerate(heads) if pred(h)), None)
+
+        points = first(lambda h: h.startswith("Points"))
+        reading = first(lambda h: not h.startswith("Points") and "Reading" in h)
+        listen = first(lambda h: not h.startswith("Points") and "Reading" not in h and "Listen" in h)
+        student = first(lambda h: h == "Student")
+        level = next((m.group(1) for h in heads for m in [re.match(r"\d{4} Level (\d) \w", h)] if m), "0")
+
+        def cell(row, j):
+            return row[j] if j is not None and j < len(row) else None
+
+        def score(v):
+            return v.split("/")[0] if v is not None and v.count("/") == 1 else "0"
+
+        for i, row in enumerate(grid[2:], start=1):
+            name = cell(row, student)
+            parts = name.split(", ") if name is not None else [None]
+            last = parts[0].strip() if parts[0] is not None else None
+            first_name = parts[1].strip() if len(parts) > 1 else None
+            out.append((f["path"], i, first_name, last, score(cell(row, listen)), score(cell(row, reading)),
+                        cell(row, points), "na", " ", level, school))
+    return out

@@ -135,3 +135,26 @@ def test_csv_merges(spark, folder):
     files = rows_of(folder, "report_files")
     same(Q.csv_merge_inner(spark, folder), B.school_merge(files, "inner"))
     same(Q.csv_merge_left(spark, folder), B.school_merge(files, "left"))
+
+
+def test_sql_over_csv(spark, folder):
+    same(Q.sql_over_csv(spark, folder), B.attendance_status_counts(rows_of(folder, "report_files")))
+
+
+def test_convert_passthrough_outputs(spark, folder):
+    files = rows_of(folder, "report_files")
+    sections = ["Section_id", "School_id", "Teacher_id", "Name", "Term_name", "Term_start", "Term_end", "Course_name",
+                "Subject", "Period"]
+    same(Q.convert_sections(spark, folder), B.convert_simple(files, "sections", sections, ["Active"]))
+    same(Q.convert_enrollments(spark, folder), B.convert_simple(files, "enrollments", ["School_id", "Section_id", "Student_id"]))
+    schools = [
+        (folder_, i, r[0], r[1], "1000", r[2], r[3], r[4], "principal@example.org")
+        for folder_, i, *r in B.convert_simple(files, "schools", ["School_id", "School_name", "Low_grade", "High_grade", "Principal"])
+    ]
+    same(Q.convert_schools(spark, folder), schools)
+
+
+def test_exam_scores(spark, folder):
+    files = rows_of(folder, "report_files")
+    same(Q.exam_scores_final(spark, folder), B.exam_final(files))
+    same(Q.exam_scores_raw(spark, folder), B.exam_raw(files))
