@@ -158,3 +158,26 @@ def test_exam_scores(spark, folder):
     files = rows_of(folder, "report_files")
     same(Q.exam_scores_final(spark, folder), B.exam_final(files))
     same(Q.exam_scores_raw(spark, folder), B.exam_raw(files))
+
+
+def test_clever_file_conversion_counts(spark, folder):
+    from collections import Counter
+
+    files = rows_of(folder, "report_files")
+    tables = B.export_tables(files)
+    outputs = {
+        "schools": ("schools", [r[0] for r in B.convert_simple(files, "schools", [])]),
+        "teachers": ("teachers", [r[0] for r in B.convert_teachers(files)]),
+        "enrollments": ("enrollments", [r[0] for r in B.convert_simple(files, "enrollments", [])]),
+        "sections": ("sections", [r[0] for r in B.convert_simple(files, "sections", [])]),
+        "students": ("students", [r[0] for r in B.convert_students(files)]),
+        "user": ("students", [r[0] for r in B.convert_users(files)]),
+        "guardianrelationship": ("students", [r[0] for r in B.convert_guardians(files)]),
+    }
+    exp = []
+    for name, (kind, folders) in outputs.items():
+        counts = Counter(folders)
+        for source_dir, k in tables:
+            if k == kind:
+                exp.append((source_dir, name, counts.get(source_dir, 0)))
+    same(Q.clever_file_conversion(spark, folder), exp)
