@@ -16,6 +16,7 @@ from rollcall.functions.codes import has_staff_id, is_teaching, relationship_rol
 from rollcall.functions.text import e164, present, section_title, staff_address, strip, student_address
 from rollcall.operators.contacts import contact_student_pairs, is_feed_contact, with_family_pos
 from rollcall.operators.dedup import last_wins
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.years import current_years
 from rollcall.plans.sql import date_sql, e164_sql, present_sql, staff_address_sql, strip_sql, student_address_sql
 
@@ -181,7 +182,7 @@ def sds_roles(students: DataFrame, employees: DataFrame) -> DataFrame:
 
 def _with_current_year(classes: DataFrame, school_years: DataFrame) -> DataFrame:
     years = current_years(school_years).select("school_id", F.col("Name").alias("_year_name"))
-    return classes.join(years, "school_id", "left")
+    return classes.join(broadcast_if_small(years), "school_id", "left")
 
 
 def sds_classes(classes: DataFrame, school_years: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.sources.api import is_success, latest_success, record_fields, response_records
 from rollcall.sources.schemas import ENTITY_TABLES, SNAPSHOT_SCHEMAS
 
@@ -117,14 +118,26 @@ def snapshot_diff(responses: DataFrame, snap) -> DataFrame:
     the record ID); the changed fields are found inside the row with
     higher-order functions over the key's few fields.
     """
+    # A scope has a chosen response exactly when it has a successful one, so
+    # scopes come from a narrow scan without bodies. Scopes without a parent
+    # are one row per school and entity and are broadcast after counting;
+    # contact scopes (one per family) join on the family ID.
     scopes = _with_scope(
-        latest_success(responses).where(F.col("entity").isin(*ENTITY_TABLES)).select("entity", "school_id", "parent_id")
+        responses.where(is_success() & F.col("entity").isin(*ENTITY_TABLES)).select("entity", "school_id", "parent_id")
     ).select("entity", "school_id", "_p").distinct()
     olds = None
     for entity in ENTITY_TABLES:
         part = old_records(snap, entity)
         olds = part if olds is None else olds.unionByName(part)
-    olds = olds.join(scopes, ["entity", "school_id", "_p"], "left_semi").withColumn("_side", F.lit(0))
+    scope_key = ["entity", "school_id", "_p"]
+    contacts = F.col("entity") == "family_contacts"
+    school_scopes = broadcast_if_small(scopes.where(~contacts))
+    olds = (
+        olds.where(~contacts)
+        .join(school_scopes, scope_key, "left_semi")
+        .unionByName(olds.where(contacts).join(scopes.where(contacts), scope_key, "left_semi"))
+        .withColumn("_side", F.lit(0))
+    )
     news = new_records(responses).withColumn("_side", F.lit(1))
     both = olds.unionByName(news)
 

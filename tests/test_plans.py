@@ -53,9 +53,9 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "EqualTo(ObjectType,group)" in plan and "StringStartsWith(DisplayName,Class )" in plan
 
 
-# Queries whose exchanges keyed by the school alone only carry tables of one
-# row per school (current year, school record, principal, per-school counts)
-# or, for the snapshot diff, the per-school scope of a fetched entity.
+# Queries whose exchanges keyed by the school alone only carry aggregates of
+# one row per school (current year, school record, principal, per-school
+# counts); large tables reach those through size-checked broadcasts.
 PER_SCHOOL_SIDES = {
     "sds_orgs",
     "sds_classes",
@@ -67,7 +67,6 @@ PER_SCHOOL_SIDES = {
     "clever_feed_export",
     "school_cardinality_check",
     "current_school_year",
-    "snapshot_diff",
 }
 
 
