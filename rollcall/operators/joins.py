@@ -20,3 +20,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     large share of the data are never gathered on one task.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread_null_key(key: str, row_id: str):
+    """The join key, with a null replaced by a per-row value no real key can
+    equal (it starts with U+0000).
+
+    A null key never matches in an equi-join, but all null keys hash to one
+    partition; rows without a key (a student with no family, say) would then
+    meet on one task. Spreading them keeps outer and anti joins balanced
+    without changing their result.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(row_id).cast("string")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.config import DEFAULT, REGISTRATION_CUSTOM_FIELDS, STUDENT_DOMAIN, RosterConfig
 from rollcall.functions.text import class_name, last_comma_first, shift_code, student_address
 from rollcall.operators.contacts import is_primary
+from rollcall.operators.joins import spread_null_key
 from rollcall.operators.ranking import spread_slots, top_k
 from rollcall.plans.sql import shift_sql, student_address_sql
 
@@ -249,7 +250,7 @@ def registration_dropped_students(
     with the first reason: 'class' (unknown class or no class details),
     'teacher' (primary staff ID is not an employee) or 'family' (unknown family)."""
     listed = student_classes.select("school_id", "students_id", F.col("ID").alias("class_id")).distinct()
-    s = students.select("school_id", F.col("ID").alias("students_id"), "FamilyID")
+    s = students.select("school_id", F.col("ID").alias("students_id"), spread_null_key("FamilyID", "ID").alias("FamilyID"))
     k = classes.where(F.col("details").isNotNull()).select("school_id", F.col("ID").alias("class_id"), "PrimaryStaffID")
     e = employees.select("school_id", F.col("ID").alias("PrimaryStaffID"), F.lit(True).alias("_emp"))
     f = families.select("school_id", F.col("ID").alias("FamilyID"), F.lit(True).alias("_fam"))
