@@ -91,3 +91,11 @@ def test_no_exchange_keyed_by_school_alone_elsewhere(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["family_primary_parents", "family_directory", "registration_report", "class_roster"])
+def test_top_k_per_family_is_limited_before_the_shuffle(spark, small_dir, name):
+    """row_number() <= k is planned with a partial WindowGroupLimit, so a family
+    with many contacts sends at most k rows per task through the exchange."""
+    plan = plan_text(getattr(Q, name)(spark, small_dir))
+    assert plan.count("WindowGroupLimit") >= 2
