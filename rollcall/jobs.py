@@ -336,6 +336,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--group-prefix", help="display-name prefix of groups to delete (account_plans)")
     parser.add_argument("--add-to-group", help="directory group for created accounts (account_plans)")
     parser.add_argument("--teacher-password", help="initial password of teachers in the Clever files")
+    parser.add_argument("--exam-school-name", help="school name written into the exam score table")
     parser.add_argument("--strict", action="store_true", help="feed exports fail on a school without one record or principal")
     parser.add_argument("--master", help="Spark master; leave unset on a cluster")
     args = parser.parse_args(argv)
@@ -345,6 +346,7 @@ def main(argv: list[str] | None = None) -> int:
         group_prefix=args.group_prefix or DEFAULT.group_prefix,
         add_to_group=args.add_to_group,
         teacher_password=args.teacher_password,
+        exam_school_name=args.exam_school_name,
     )
     if args.job == "sql_over_csv":
         sql_over_csv_job(spark, args.input, args.output, args.query, args.files_folder)

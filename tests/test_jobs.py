@@ -148,3 +148,11 @@ def test_strict_feed_export_fails_on_a_school_without_one_record(spark, small_di
     with pytest.raises(SchoolCardinalityError):
         jobs.sds_feed_export_job(spark, small_dir, str(tmp_path / "strict"), strict=True)
     assert not os.path.exists(str(tmp_path / "strict"))
+
+
+def test_exam_school_name_option(spark, small_dir, tmp_path):
+    out = str(tmp_path / "exams")
+    args = ["exam_scores_conversion", "--input", small_dir, "--output", out, "--exam-school-name", "Test School"]
+    assert jobs.main(args) == 0
+    rows = _read_csv(os.path.join(out, "exams", "scores.csv"))
+    assert rows[1:] and all(r[-1] == "Test School" for r in rows[1:])
