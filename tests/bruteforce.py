@@ -840,3 +840,22 @@ def exam_raw(files, school=None):
             out.append((f["path"], i, first_name, last, score(cell(row, listen)), score(cell(row, reading)),
                         cell(row, points), "na", " ", level, school))
     return out
+
+
+def html_cells(files):
+    """Cells of flat HTML tables (no nesting, no rowspan), colspan expanded."""
+    import html as h
+
+    out = []
+    for f in files:
+        if not f["path"].endswith(".html"):
+            continue
+        for t_no, table in enumerate(_tables(f["content"])):
+            for r_no, row in enumerate(re.findall(r"<tr>(.*?)</tr>", table, re.S)):
+                col = 0
+                for tag, attrs, text in re.findall(r"<(t[dh])([^>]*)>(.*?)</t[dh]>", row, re.S):
+                    span = re.search(r'colspan="?(\d+)', attrs)
+                    for _ in range(int(span.group(1)) if span else 1):
+                        out.append((f["path"], t_no, r_no, col, tag == "th", h.unescape(text).strip()))
+                        col += 1
+    return out

@@ -181,3 +181,7 @@ def test_clever_file_conversion_counts(spark, folder):
             if k == kind:
                 exp.append((source_dir, name, counts.get(source_dir, 0)))
     same(Q.clever_file_conversion(spark, folder), exp)
+
+
+def test_html_table_cells(spark, folder):
+    same(Q.html_table_cells(spark, folder), B.html_cells(rows_of(folder, "report_files")))
