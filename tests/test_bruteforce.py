@@ -185,3 +185,11 @@ def test_clever_file_conversion_counts(spark, folder):
 
 def test_html_table_cells(spark, folder):
     same(Q.html_table_cells(spark, folder), B.html_cells(rows_of(folder, "report_files")))
+
+
+def test_exam_scores_conversion(spark, folder):
+    files = rows_of(folder, "report_files")
+    exp = [(r[0], r[1], "raw", *r[2:]) for r in B.exam_raw(files)] + [
+        (r[0], r[1], "final", *r[2:]) for r in B.exam_final(files)
+    ]
+    same(Q.exam_scores_conversion(spark, folder), exp)
