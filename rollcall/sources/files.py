@@ -22,11 +22,15 @@ def report_files(spark: SparkSession, root: str) -> DataFrame:
 def files_from_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """All files below `folder` matching `glob`, paths relative to the folder."""
     raw = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    base = folder.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, r"^(file:)?/*", "/")
+    # Qualify the folder the way Spark reports file paths (scheme, absolute
+    # path), then cut that prefix off each file's path.
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    base = qualified.rstrip("/") + "/"
+    file_path = F.expr("parse_url(_metadata.file_path, 'PATH')")
     return raw.select(
-        F.substring_index(rel, base, -1).alias("path"),
+        F.when(file_path.startswith(base), F.substring(file_path, len(base) + 1, 1 << 30)).otherwise(file_path).alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )

@@ -31,3 +31,13 @@ def test_folder_and_table_agree(spark, data_root, tmp_path):
         a = Counter(map(tuple, plan(from_folder).collect()))
         b = Counter(map(tuple, plan(from_table).collect()))
         assert a == b, plan.__name__
+
+
+def test_relative_folder_gives_relative_paths(spark, data_root, tmp_path):
+    folder = tmp_path / "files"
+    _materialise(data_root, str(folder))
+    # Relative paths resolve against the JVM's working directory.
+    jvm_cwd = spark._jvm.java.lang.System.getProperty("user.dir")
+    relative = os.path.relpath(str(folder), jvm_cwd)
+    paths = sorted(r.path for r in files_from_folder(spark, relative).select("path").collect())
+    assert paths and all(p.startswith(("exports/", "sql/", "merge/", "exams/")) for p in paths)
