@@ -9,17 +9,19 @@ lists of single shingles. The boundary between the two is where their costs,
 taken from the measured list lengths, are equal.
 
 Groups of copies never lead to all their pairs. In each list all nodes are
-compared with the first one only; that joins nearly all copies. Then only nodes
-of different components that still meet in a list are compared.
+compared with the first one only, which joins most copies, and the others in a
+few rounds with nodes drawn from the list's largest component. Then only nodes of
+different components that still meet in a list are compared, all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -29,6 +31,8 @@ from rollcall.llm.shingle_sets import as_long, mix, set_id, shingles
 
 # Nodes of which the full sets are needed, as bits; a fixed size, whatever the number of documents.
 NEEDED_BITS = 1 << 26
+# Words of 64 bits in a set's parity sketch.
+SKETCH_WORDS = 8
 
 
 def first_count(size: int, percent: int) -> int:
@@ -44,19 +48,42 @@ def subset_boundary(scan_length: float, percent: int) -> int:
     return size
 
 
-def list_keys(hashes: np.ndarray, frequent: np.ndarray, boundary: int, percent: int) -> np.ndarray:
-    """Keys of the lists that a set stands in."""
+def list_keys(
+    hashes: np.ndarray, frequent: np.ndarray, boundary: int, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lists that a set stands in, and how many shingles can be shared if none before the key's is."""
     at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
     common = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
     ordered = np.concatenate([hashes[~common], hashes[common]])
     count = first_count(len(hashes), percent)
-    keys = ordered[:count]
+    keys, rest = ordered[:count], len(hashes) - np.arange(min(count, len(hashes)))
     if len(hashes) >= boundary:
-        return keys
+        return keys, rest
     left, right = np.triu_indices(min(count + 1, len(ordered)), 1)
     pairs = mix(mix(ordered[left]) + ordered[right])
     # Sets just below the boundary can be similar to large ones, which have lists of single shingles only.
-    return np.concatenate([pairs, keys]) if len(hashes) * 100 >= boundary * percent else pairs
+    whole = np.full(len(pairs), len(hashes))
+    if len(hashes) * 100 < boundary * percent:
+        return pairs, whole
+    return np.concatenate([pairs, keys]), np.concatenate([whole, rest])
+
+
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of the set's shingles.
+
+    Every bit in which two sketches differ stands for a shingle that only one of
+    the two sets has, so their sets differ by at least as many shingles.
+    """
+    odd = np.bincount(hashes.view(np.int64) & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def least_difference(left: str, right: str) -> Column:
+    """Number of bits in which two sketches differ."""
+    return reduce(
+        Column.__add__,
+        [F.bit_count(F.get(F.col(left), F.lit(i)).bitwiseXOR(F.get(F.col(right), F.lit(i)))) for i in range(SKETCH_WORDS)],
+    )
 
 
 def _nodes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
@@ -109,6 +136,7 @@ def join_similar(
     percent: int = 85,
     frequent_from: int = 10,
     frequent_most: int = 1_000_000,
+    rounds: int = 2,
 ) -> DataFrame:
     """Link documents by the Jaccard similarity of their shingle sets: ID, n_shingles, component_id.
 
@@ -117,8 +145,8 @@ def join_similar(
     no shingles and stand alone; equal texts are always linked; rows that repeat
     an ID each give a row; an empty table gives no rows; other columns are
     ignored. Shingles in at least `frequent_from` lists come last in the common
-    order (`frequent_most` of them at most); this order changes the cost, never
-    the result.
+    order (`frequent_most` of them at most). This order and the number of `rounds`
+    change the cost, never the result.
     """
     spark = docs.sparkSession
     nodes = saved(_nodes(docs, id_col, text_col, words, percent), "shingle-nodes")
@@ -133,17 +161,18 @@ def join_similar(
     def start_keys() -> TextFunction:
         def function(texts: list[str]) -> list[list]:
             sets = [shingles(text, words) for text in texts]
-            keys = [as_long(list_keys(s, shared.value, boundary, percent)) if len(s) else [] for s in sets]
-            return [[set_id(s) for s in sets], list(map(len, sets)), keys]
+            keys, rest = zip(*[list_keys(s, shared.value, boundary, percent) for s in sets]) if sets else ((), ())
+            return [[set_id(s) for s in sets], list(map(len, sets)), list(map(as_long, keys)), list(rest)]
 
         return function
 
-    fields = [("node", LongType()), ("size", LongType()), ("keys", ArrayType(LongType()))]
+    fields = [("node", LongType()), ("size", LongType()), ("keys", ArrayType(LongType())), ("rests", ArrayType(LongType()))]
     keyed = map_texts(docs, id_col, text_col, StructType([StructField(*field) for field in fields]), start_keys)
     # Equal sets meet here: one row per list and node, most copies already dropped where they lie.
-    member = keyed.select(F.explode("keys").alias("key"), "node", "size").distinct()
-    first = member.groupBy("key").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("many"))
-    members = saved(member.join(first.where("many > 1"), "key").select("key", "node", "size", "first"), "list-members")
+    listed = keyed.select(F.explode(F.arrays_zip("keys", "rests")).alias("in"), "node", "size")
+    member = listed.select(F.col("in.keys").alias("key"), "node", "size", F.col("in.rests").alias("rest")).distinct()
+    first = member.groupBy("key").agg(F.min(F.struct("node", "size", "rest")).alias("first"), F.count("*").alias("many"))
+    members = saved(member.join(first.where("many > 1"), "key").select("key", "node", "size", "rest", "first"), "list-members")
 
     bits = spark.sparkContext.broadcast(_needed_bits(members.select("node").distinct()))
 
@@ -153,31 +182,71 @@ def join_similar(
             ids = np.array([set_id(s) for s in sets], np.int64)
             at = ids % NEEDED_BITS
             needed = bits.value[at // 64] >> (at % 64) & 1
-            return [ids, [s.tobytes() if need else None for s, need in zip(sets, needed)]]
+            kept = [s if need else None for s, need in zip(sets, needed)]
+            return [
+                ids,
+                [None if s is None else s.tobytes() for s in kept],
+                [None if s is None else parity_sketch(s) for s in kept],
+            ]
 
         return function
 
-    fields = [("node", LongType()), ("set", BinaryType())]
+    fields = [("node", LongType()), ("set", BinaryType()), ("sketch", ArrayType(LongType()))]
     full = map_texts(docs, id_col, text_col, StructType([StructField(*field) for field in fields]), start_sets)
-    sets = saved(full.where("set is not null").select("node", "set").dropDuplicates(["node"]), "shingle-sets")
-
-    def close(a: str, b: str):
-        return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-
-    with_first = members.where((F.col("node") != F.col("first.node")) & close("size", "first.size"))
-    links = saved(_verified(with_first.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "similar")
-    groups = saved(connected_components(links), "groups")
-
-    placed = members.join(groups, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("many"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("many", "component")).alias("main"), F.count("*").alias("parts"))
-    placed = saved(placed.join(main.where("parts > 1"), "key"), "mixed-lists")
-    outside = placed.where("component != main").select(
-        "key", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a")
+    sets = saved(full.where("set is not null").select("node", "set", "sketch").dropDuplicates(["node"]), "shingle-sets")
+
+    def close(size: str, rest: str) -> Column:
+        """Whether a row's node can be similar to the other one, if this list's shingle is the first that both have."""
+        return F.least("rest", rest) * (100 + percent) >= (F.col("size") + F.col(size)) * percent
+
+    def alike(size: str, rest: str, sketch: str) -> Column:
+        """The same, and the two sketches don't rule it out either."""
+        differ = least_difference("sketch", sketch) * (100 + percent)
+        return close(size, rest) & (differ <= (F.col("size") + F.col(size)) * (100 - percent))
+
+    def add_links(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """The groups after the similar ones among the pairs are linked."""
+        links = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
+        if groups is not None:
+            links = links.union(groups.select("node", "component"))
+        return saved(connected_components(links), "groups")
+
+    def mixed_lists(groups: DataFrame) -> DataFrame:
+        """Rows of the lists that hold more than one component, with their own and their list's largest one."""
+        placed = members.join(groups, "node", "left").select(
+            "key", "node", "size", "rest", F.coalesce("component", "node").alias("component")
+        )
+        parts = placed.groupBy("key", "component").agg(F.count("*").alias("many"))
+        main = parts.groupBy("key").agg(
+            F.max_by("component", F.struct("many", "component")).alias("main"), F.count("*").alias("parts")
+        )
+        mixed = placed.join(main.where("parts > 1"), "key").drop("parts")
+        return saved(mixed.join(sets.select("node", "sketch"), "node"), "mixed-lists")
+
+    with_first = members.where((F.col("node") != F.col("first.node")) & close("first.size", "first.rest"))
+    groups = add_links(None, with_first.select(F.col("first.node").alias("a"), F.col("node").alias("b")))
+    # Copies that differ from the first one by too much are mostly close to others: compare with any node of the main part.
+    for turn in range(rounds):
+        mixed = mixed_lists(groups)
+        drawn = (
+            mixed.where("component = main")
+            .groupBy("key")
+            .agg(F.min_by(F.struct("node", "size", "rest", "sketch"), F.xxhash64("node", "key", F.lit(turn))).alias("other"))
+        )
+        tried = mixed.where("component != main").join(drawn, "key").where(alike("other.size", "other.rest", "other.sketch"))
+        groups = add_links(groups, tried.select(F.col("node").alias("a"), F.col("other.node").alias("b")))
+
+    mixed = mixed_lists(groups)
+    outside = mixed.where("component != main").select(
+        "key",
+        F.col("node").alias("a"),
+        F.col("size").alias("size_a"),
+        F.col("rest").alias("rest_a"),
+        F.col("sketch").alias("sketch_a"),
+        F.col("component").alias("component_a"),
     )
-    across = outside.join(placed, "key").where((F.col("component") != F.col("component_a")) & close("size", "size_a"))
-    across = across.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    groups = saved(connected_components(links.union(_verified(across, sets, percent))), "groups")
+    across = outside.join(mixed, "key").where((F.col("component") != F.col("component_a")) & alike("size_a", "rest_a", "sketch_a"))
+    groups = add_links(groups, across.select("a", F.col("node").alias("b")))
 
     labelled = nodes.drop("_first").join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     smallest = labelled.where("node is not null").groupBy("_group").agg(F.min(id_col).alias("component_id"))
