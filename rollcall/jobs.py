@@ -91,17 +91,22 @@ def clever_feed_export_job(
     return _union(counts)
 
 
-def _files(spark: SparkSession, input_dir: str | None, files_folder: str | None) -> DataFrame:
-    if files_folder:
-        return files_from_folder(spark, files_folder)
-    return report_files(spark, input_dir)
+def _files(spark: SparkSession, input_dir: str | None, files_folder: str | None, root: str) -> DataFrame:
+    """The landed files, or those of a folder, which then takes the place of `root` among the landed ones."""
+    if not files_folder:
+        return report_files(spark, input_dir)
+    files = files_from_folder(spark, files_folder)
+    if files.isEmpty():
+        raise FileNotFoundError(f"no file in {files_folder}")
+    path = F.when(F.col("path").startswith(root), F.col("path")).otherwise(F.concat(F.lit(root), "path"))
+    return files.withColumn("path", path)
 
 
 def clever_file_conversion_job(
     spark: SparkSession, input_dir: str | None, output_dir: str, cfg: RosterConfig = DEFAULT, files_folder: str | None = None
 ) -> DataFrame:
     """Each exported folder converted into seven files under the same relative folder."""
-    files = _files(spark, input_dir, files_folder)
+    files = _files(spark, input_dir, files_folder, "exports/")
     # Parse every chosen export once; the checkpoint (in the cluster's shared
     # checkpoint folder) lets all seven outputs read it without re-parsing.
     shared_dir(spark, "conversion")
@@ -206,7 +211,7 @@ def exam_scores_conversion_job(
     spark: SparkSession, input_dir: str | None, output_dir: str, cfg: RosterConfig = DEFAULT, files_folder: str | None = None
 ) -> DataFrame:
     """Write all exam reports' scores as one CSV and list the reports without a results table."""
-    files = _files(spark, input_dir, files_folder)
+    files = _files(spark, input_dir, files_folder, "exams/")
     scores = exams.exam_scores_conversion(files, cfg).withColumn("_all", F.lit("exams"))
     write_group_csv(scores, output_dir, "scores", "_all", exams.SCORE_COLUMNS, group_dir="{}")
     write_table(exams.reports_without_results(files, cfg), os.path.join(output_dir, "_reports", "without_results"))
@@ -217,14 +222,14 @@ def sql_over_csv_job(
     spark: SparkSession, input_dir: str | None, output_dir: str, statement: str, files_folder: str | None = None
 ) -> DataFrame:
     """Run one SQL statement over the ingested CSV tables and write the result with a header."""
-    result = csvsql.sql_over_csv(spark, _files(spark, input_dir, files_folder), statement)
+    result = csvsql.sql_over_csv(spark, _files(spark, input_dir, files_folder, "sql/"), statement)
     write_table(result, os.path.join(output_dir, "result"), fmt="csv")
     return result
 
 
 def csv_batch_ingest_job(spark: SparkSession, input_dir: str | None, output_dir: str, files_folder: str | None = None) -> DataFrame:
     """Write the ingested CSV tables (long form, by table) and register them for SQL."""
-    files = _files(spark, input_dir, files_folder)
+    files = _files(spark, input_dir, files_folder, "sql/")
     long = csvsql.csv_batch_ingest(files)
     write_table(long, os.path.join(output_dir, "tables"), partition_by=["table_name"])
     csvsql.register_tables(spark, files)
@@ -233,7 +238,7 @@ def csv_batch_ingest_job(spark: SparkSession, input_dir: str | None, output_dir:
 
 def csv_merge_job(spark: SparkSession, input_dir: str | None, output_dir: str, how: str, files_folder: str | None = None) -> DataFrame:
     """Write grades merged with fees per school, inner or left, null keys matching."""
-    merged = csvsql.school_merge(_files(spark, input_dir, files_folder), how)
+    merged = csvsql.school_merge(_files(spark, input_dir, files_folder, "merge/"), how)
     cols = [c for c in merged.columns if c != "school_id"]
     write_group_csv(merged, output_dir, "merged", "school_id", cols, sort_cols=["StudentCode"])
     return merged

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.sources.csvtext import infer_types, parse_csv
+from rollcall.operators.columns import fill_defaults
+from rollcall.sources.csvtext import parse_csv, select_columns
 from rollcall.sources.files import file_name
 
 # Longest leading run of letters, digits and '_' that starts and ends with a letter.
-TABLE_NAME = r"^([A-Za-z](?:[A-Za-z0-9_]*[A-Za-z])?)"
+TABLE_NAME = r"^(\p{L}(?:[\p{L}\p{N}_]*\p{L})?)"
 
 
 def sql_files(files: DataFrame, prefix: str = "sql/") -> DataFrame:
@@ -103,24 +104,6 @@ def sql_over_csv(spark: SparkSession, files: DataFrame, statement: str, skip_row
 ATTENDANCE_STATUS_COUNT = "SELECT Status, COUNT(*) AS n FROM attendance GROUP BY Status"
 
 
-def typed_csv(files: DataFrame, path_col: str = "path") -> tuple[DataFrame, dict[str, str]]:
-    """Header CSV files as one wide DataFrame with inferred column types."""
-    parsed = parse_csv(files)
-    headers = [c for r in parsed.select("header").distinct().collect() for c in r["header"]]
-    names = list(dict.fromkeys(headers))
-    wide = parsed.select(
-        path_col,
-        "row_no",
-        *[
-            F.when(F.array_position("header", F.lit(c)) > 0, F.get("fields", (F.array_position("header", F.lit(c)) - 1).cast("int"))).alias(c)
-            for c in names
-        ],
-    )
-    types = infer_types(wide, names)
-    typed = wide.select(path_col, "row_no", *[F.col(c).cast(types[c]).alias(c) for c in names])
-    return typed, types
-
-
 def csv_merge(
     left: DataFrame,
     right: DataFrame,
@@ -134,16 +117,14 @@ def csv_merge(
 ) -> DataFrame:
     """Join two tables on keys where null matches null; then sort, nulls last.
 
-    Key defaults fill null keys per side before the join; `general_default`
-    fills every other null afterwards (cast to text where the type differs).
+    Key defaults fill null keys and `general_default` every other null of both
+    sides before the join, so unmatched rows of a left join keep their nulls.
     Same-named key columns become one column; other shared names get _x, _y.
     Any `how` other than 'inner' is a left outer join.
     """
     right_keys = right_keys or left_keys
-    if left_key_defaults:
-        left = left.fillna({k: v for k, v in zip(left_keys, left_key_defaults) if v is not None})
-    if right_key_defaults:
-        right = right.fillna({k: v for k, v in zip(right_keys, right_key_defaults) if v is not None})
+    left = fill_defaults(left, dict(zip(left_keys, left_key_defaults or [])), general_default)
+    right = fill_defaults(right, dict(zip(right_keys, right_key_defaults or [])), general_default)
     same = {lk for lk, rk in zip(left_keys, right_keys) if lk == rk}
     shared = (set(left.columns) & set(right.columns)) - same
 
@@ -160,10 +141,6 @@ def csv_merge(
         c = l2[lname(lk)].eqNullSafe(r2[rname(rk)])
         cond = c if cond is None else (cond & c)
     out = l2.join(r2, cond, "inner" if how == "inner" else "left").drop(*[rname(k) for k in same])
-    if general_default is not None:
-        out = out.select(
-            *[F.coalesce(F.col(c).cast("string"), F.lit(str(general_default))).alias(c) for c in out.columns]
-        )
     if sort_columns:
         out = out.orderBy(*[F.col(c).asc_nulls_last() for c in sort_columns])
     return out
@@ -173,7 +150,9 @@ def school_merge(files: DataFrame, how: str) -> DataFrame:
     """Per school, grades joined with fees on StudentCode (null keys match)."""
     pattern = r"^merge/school_([^/_]+)_(grades|fees)\.csv$"
     merge_files = files.where(F.col("path").rlike(pattern))
-    typed, _ = typed_csv(merge_files.select("path", "content"))
+    # Codes and grades stay text as written ('0012', '03'); only the balance is a number.
+    names = ["StudentCode", "Grade", "LastName", "FeeStatus", "Balance"]
+    typed = select_columns(parse_csv(merge_files.select("path", "content")), names)
     typed = typed.withColumn("school_id", F.regexp_extract("path", pattern, 1).cast("bigint")).withColumn(
         "_side", F.regexp_extract("path", pattern, 2)
     )
@@ -182,9 +161,9 @@ def school_merge(files: DataFrame, how: str) -> DataFrame:
     merged = csv_merge(left, right, ["school_id", "StudentCode"], how=how, sort_columns=["school_id", "StudentCode"])
     return merged.select(
         "school_id",
-        F.col("StudentCode").cast("string").alias("StudentCode"),
-        F.col("Grade").cast("string").alias("Grade"),
-        F.col("LastName").cast("string").alias("LastName"),
-        F.col("FeeStatus").cast("string").alias("FeeStatus"),
-        F.col("Balance").cast("double").alias("Balance"),
+        "StudentCode",
+        "Grade",
+        "LastName",
+        "FeeStatus",
+        F.col("Balance").try_cast("double").alias("Balance"),
     )

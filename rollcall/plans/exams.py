@@ -62,7 +62,8 @@ def exam_scores_raw(files: DataFrame, cfg: RosterConfig = DEFAULT, cells: DataFr
     """Score rows of raw reports: the results table with two header rows, mapped to the nine score columns."""
     cells = cells if cells is not None else html_table_cells(_exam_files(files, "raw"))
     table = cells.where(F.col("table_no") == cfg.raw_exam_table)
-    layout = raw_score_layout(table)
+    # A report without all four headers has no results.
+    layout = raw_score_layout(table).dropna(subset=["c_student", "c_points", "c_reading", "c_listen"])
     data = table.where(F.col("row_no") >= 2).join(layout, "path", "inner")
 
     def pick(c):

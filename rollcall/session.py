@@ -47,11 +47,13 @@ def apply_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the cluster's shared checkpoint directory.
 
-    The directory comes from `spark.checkpoint.dir`; only when it is unset (local
-    runs and tests) a temporary folder is taken and recorded in the session.
+    The directory comes from `spark.checkpoint.dir`; only when it is unset and the
+    master is local, a temporary folder is taken and recorded in the session.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="rollcall-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():

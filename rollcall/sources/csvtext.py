@@ -17,18 +17,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spreadsheet programs often put this mark before the first header.
+BYTE_ORDER_MARK = "\ufeff"
+
 PARSED_SCHEMA = "path string, row_no int, header array<string>, fields array<string>"
 
 
 def _parser(keep: tuple[str, ...]):
     def parse(batches):
+        csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
         for pdf in batches:
             cols = {"path": [], "row_no": [], "header": [], "fields": [], **{k: [] for k in keep}}
             for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
                 if content is None:
                     continue
                 carried = {k: pdf[k].iloc[i] for k in keep}
-                reader = csv.reader(io.StringIO(content, newline=""))
+                reader = csv.reader(io.StringIO(content.removeprefix(BYTE_ORDER_MARK), newline=""))
                 header = None
                 n = 0
                 for record in reader:
@@ -71,30 +75,3 @@ def csv_column(name: str, header: str = "header", fields: str = "fields") -> Col
 
 def select_columns(parsed: DataFrame, names, keep=("path", "row_no")) -> DataFrame:
     return parsed.select(*keep, *[csv_column(n).alias(n) for n in names])
-
-
-def infer_types(df: DataFrame, columns) -> dict[str, str]:
-    """Narrowest of bigint, double or string that fits every value of each column.
-
-    One aggregate pass over the data (like a CSV reader's schema inference);
-    the result is a small dict on the driver.
-    """
-    aggs = []
-    for c in columns:
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.count(v.try_cast("bigint")).alias(f"{c}__l"),
-            F.count(v.try_cast("double")).alias(f"{c}__d"),
-        ]
-    row = df.agg(*aggs).first()
-    types = {}
-    for c in columns:
-        n, n_long, n_double = row[f"{c}__n"], row[f"{c}__l"], row[f"{c}__d"]
-        if n > 0 and n_long == n:
-            types[c] = "bigint"
-        elif n > 0 and n_double == n:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return types

@@ -28,7 +28,8 @@ def files_from_folder(spark: SparkSession, folder: str, glob: str = "*") -> Data
     path = jvm.org.apache.hadoop.fs.Path(folder)
     qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
     base = qualified.rstrip("/") + "/"
-    file_path = F.expr("parse_url(_metadata.file_path, 'PATH')")
+    # Spark reports paths percent-encoded; a plus sign in them stands for itself.
+    file_path = F.url_decode(F.replace(F.expr("parse_url(_metadata.file_path, 'PATH')"), F.lit("+"), F.lit("%2B")))
     return raw.select(
         F.when(file_path.startswith(base), F.substring(file_path, len(base) + 1, 1 << 30)).otherwise(file_path).alias("path"),
         F.col("value").alias("content"),
