@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 import os
 import sys
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from rollcall.sources.api import failed_urls, latest_success
 from rollcall.sources.csv_sink import write_group_csv, write_table
 from rollcall.sources.files import files_from_folder, report_files
 from rollcall.sources.schemas import ENTITY_TABLES, SNAPSHOT_SCHEMAS
-from rollcall.sources.snapshot import Snapshot, table_path
+from rollcall.sources.snapshot import Snapshot, current_snapshot, new_version, publish_version, table_path, version_path
 from rollcall.streaming import responses as streams
 
 
@@ -250,17 +249,20 @@ def entity_snapshot_load_job(
     """Parse landed responses into one snapshot table per entity.
 
     A complete snapshot in `output_dir` (every table with its _SUCCESS marker)
-    is reused unless `reload`. URLs without any successful response fail the
-    load, or are written to `_reports/failed_urls` with `keep_going`.
+    is reused unless `reload`. A reload goes to a new folder beside it, which
+    later runs and reads of `output_dir` use once it is complete. URLs without
+    any successful response fail the load, or are written to
+    `_reports/failed_urls` with `keep_going`.
     """
-    tables = [ENTITY_TABLES[e] for e in ENTITY_TABLES]
-    complete = all(_exists(spark, os.path.join(table_path(output_dir, t), "_SUCCESS")) for t in tables)
+    current = current_snapshot(spark, output_dir)
+    complete = all(_exists(spark, os.path.join(table_path(current, t), "_SUCCESS")) for t in ENTITY_TABLES.values())
     if complete and not reload:
-        return spark.read.parquet(os.path.join(output_dir, "_records"))
-    if _exists(spark, output_dir) and not reload:
+        return spark.read.parquet(os.path.join(current, "_records"))
+    exists = _exists(spark, output_dir)
+    if exists and not reload:
         raise FileExistsError(f"{output_dir} holds an incomplete snapshot; pass reload to rebuild it")
-    # An existing folder is never overwritten: a rebuild goes to a new sibling folder.
-    target = output_dir if not _exists(spark, output_dir) else f"{output_dir.rstrip('/')}.{uuid.uuid4().hex[:8]}"
+    version = new_version() if exists else None
+    target = version_path(output_dir, version) if version else output_dir
     responses = Snapshot(spark, input_dir).api_responses
     failed = failed_urls(responses)
     if not failed.isEmpty():
@@ -273,6 +275,8 @@ def entity_snapshot_load_job(
     stored = spark.read.parquet(os.path.join(target, "_records"))
     for entity, table in ENTITY_TABLES.items():
         write_table(entity_table(stored, entity, table), table_path(target, table))
+    if version:
+        publish_version(spark, output_dir, version)
     return stored
 
 
@@ -280,7 +284,7 @@ def entity_table(records: DataFrame, entity: str, table: str) -> DataFrame:
     """Long records of one entity pivoted into its declared snapshot schema."""
     schema = SNAPSHOT_SCHEMAS[table]
     rec = records.where(F.col("entity") == entity)
-    wide = rec.groupBy("school_id", "parent_id", "pos").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("m"))
+    wide = rec.groupBy("school_id", "parent_id", "url", "pos").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("m"))
     cols = []
     for f in schema.fields:
         if f.name == "school_id":

@@ -1,22 +1,23 @@
 """CSV feed files: one file per school (or folder) and feed, header first,
 fixed column order, minimal quoting, empty text for null.
 
-Layout of a written feed: `<out>/<group>/<name>.csv`. A group larger than
-`max_rows_per_file` is split by a hash of its rows into `<name>-<k>.csv`
-parts, each with a header, so no single task ever writes an unbounded group.
-Rows are routed with one shuffle on (group, part) and written by Spark's
-partitioned writer; files are then renamed through the Hadoop FileSystem API
-(names only; no data passes through the driver).
+Layout of a written feed: `<out>/<group>/<name>.csv`, one file whatever its size.
+Rows are shuffled once into ranges of (group, sort columns), so a large group is
+sorted and formatted by many tasks. A group that lies in one range is renamed to
+its final name; the sorted parts of the others are appended to each other by
+tasks that only copy bytes. No data passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import pandas as pd
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+COPY_BYTES = 4 << 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,56 +51,46 @@ def write_group_csv(
     headers: dict[str, str] | None = None,
     date_format: str = "yyyy-MM-dd",
     group_dir: str = "school_{}",
-    max_rows_per_file: int = 1_000_000,
     empty_groups: list | None = None,
 ) -> DataFrame:
-    """Write `columns` of df as `<out_dir>/<group_dir>/<name>.csv` per group value.
+    """Write `columns` of df as `<out_dir>/<group_dir>/<name>.csv` per group value, sorted by `sort_cols`.
 
     Groups listed in `empty_groups` that have no rows get a header-only file.
     Returns the per-group row counts (group, rows) as a small DataFrame.
     """
     spark = df.sparkSession
     headers = headers or {}
-    # The rows are needed twice (per-group counts, then the write): store them
-    # once in the shared checkpoint folder instead of computing the plan twice.
+    # The rows are needed three times (counts, range bounds, the write): store them
+    # once in the shared checkpoint folder instead of computing the plan again.
     shared_dir(spark, "feeds")
     df = df.checkpoint()
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"))
     counted = counts.collect()
-    parts = {r[group_col]: max(1, math.ceil(r["rows"] / max_rows_per_file)) for r in counted}
-    split = {g: n for g, n in parts.items() if n > 1}
-    if split:
-        n_parts = F.coalesce(
-            F.try_element_at(F.create_map(*[x for g, n in split.items() for x in (F.lit(g), F.lit(n))]), F.col(group_col)),
-            F.lit(1),
-        )
-        part = F.pmod(F.xxhash64(*columns), n_parts)
-    else:
-        part = F.lit(0)
     names = [headers.get(c, c) for c in columns]
     sort_cols = sort_cols or []
     staged = df.select(
         F.col(group_col).cast("string").alias("_g"),
-        part.cast("int").alias("_p"),
         *[F.col(c).alias(n) for c, n in zip(columns, names)],
         *[F.col(c).alias(f"_s{i}") for i, c in enumerate(sort_cols)],
+        # Ends the order, so that ranges can also divide rows that tie on the sort columns.
+        F.xxhash64(*columns).alias("_row"),
     )
-    staged = staged.repartition("_g", "_p")
-    order = [F.col("_g"), F.col("_p")] + [F.col(f"_s{i}").asc_nulls_last() for i in range(len(sort_cols))]
-    # The projection after the sort keeps the (_g, _p) prefix order the writer needs.
-    staged = staged.sortWithinPartitions(*order).select("_g", "_p", *names)
+    order = [F.col("_g"), *[F.col(f"_s{i}").asc_nulls_last() for i in range(len(sort_cols))], F.col("_row")]
+    # The projection after the sort keeps the _g prefix order the writer needs.
+    staged = staged.repartitionByRange(*order).sortWithinPartitions(*order).select("_g", *names)
     stage_dir = os.path.join(out_dir, f"_staging-{name}-{uuid.uuid4().hex}")
     (
         staged.write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .option("dateFormat", date_format)
-        .partitionBy("_g", "_p")
+        .partitionBy("_g")
         .csv(stage_dir)
     )
-    _publish(spark, stage_dir, out_dir, name, group_dir, parts)
+    _publish(spark, stage_dir, out_dir, name, group_dir)
     header = ",".join(_quote(headers.get(c, c)) for c in columns) + "\n"
+    filled = {row[group_col] for row in counted}
     for group in empty_groups or []:
-        if group not in parts:
+        if group not in filled:
             _write_small(spark, os.path.join(out_dir, group_dir.format(group), f"{name}.csv"), header)
     return spark.createDataFrame(counted, counts.schema) if counted else counts
 
@@ -119,40 +111,66 @@ def _write_small(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _publish(spark: SparkSession, stage_dir: str, out_dir: str, name: str, group_dir: str, parts: dict) -> None:
-    """Move staged part files to their final names and remove the staging folder.
+def append_parts(parts: DataFrame) -> DataFrame:
+    """Write each row's `sources` (URIs, in order) as one new file in the folder `into`: target, merged (its name).
+
+    Every source has a header line, of which the first one is kept. A task that
+    runs again writes a file of its own, so a half-written one is never used.
+    """
+
+    def append(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            merged = []
+            for into, sources in zip(frame["into"], frame["sources"]):
+                merged.append(f"merged-{uuid.uuid4().hex}.csv")
+                storage, folder = arrow_fs.FileSystem.from_uri(into)
+                with storage.open_output_stream(f"{folder}/{merged[-1]}", compression=None) as out:
+                    for i, source in enumerate(sources):
+                        with storage.open_input_stream(arrow_fs.FileSystem.from_uri(source)[1], compression=None) as part:
+                            data = part.read(COPY_BYTES)
+                            out.write(data if i == 0 else data.partition(b"\n")[2])
+                            while data := part.read(COPY_BYTES):
+                                out.write(data)
+            yield pd.DataFrame({"target": frame["target"], "merged": merged})
+
+    return parts.mapInPandas(append, "target string, merged string")
+
+
+def _publish(spark: SparkSession, stage_dir: str, out_dir: str, name: str, group_dir: str) -> None:
+    """Give each group's staged rows their final name and remove the staging folder.
 
     One recursive listing finds every staged file; renames are metadata calls
     and run a few at a time, so thousands of schools do not serialise on them.
     """
     fs, stage = _fs(spark, stage_dir)
-    jvm = spark._jvm
-    found: dict[tuple[str, int], list[str]] = {}
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    found: dict[str, list] = {}
     files = fs.listFiles(stage, True)
     while files.hasNext():
         path = files.next().getPath()
-        if not path.getName().startswith("part-"):
-            continue
-        part_dir = path.getParent()
-        group_part = part_dir.getName()
-        group_name = part_dir.getParent().getName()
-        if not (group_part.startswith("_p=") and group_name.startswith("_g=")):
-            continue
-        key = (unquote(group_name[len("_g=") :]), int(group_part[len("_p=") :]))
-        found.setdefault(key, []).append(path.toString())
-    moves = []
-    for (group, k), sources in found.items():
-        target_dir = os.path.join(out_dir, group_dir.format(group))
-        for i, src in enumerate(sorted(sources)):
-            suffix = "" if (k == 0 and i == 0) else f"-{k}" + (f"-{i}" if i else "")
-            moves.append((src, os.path.join(target_dir, f"{name}{suffix}.csv")))
-    for target_dir in {os.path.dirname(dst) for _, dst in moves}:
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target_dir))
+        group_name = path.getParent().getName()
+        if path.getName().startswith("part-") and group_name.startswith("_g="):
+            target = os.path.join(out_dir, group_dir.format(unquote(group_name[len("_g=") :])), f"{name}.csv")
+            found.setdefault(target, []).append(path)
+    moves = [(paths[0], target) for target, paths in found.items() if len(paths) == 1]
+    into = fs.makeQualified(stage).toUri().toString()
+    # Part numbers follow the ranges, so the parts' names are in the order of their rows.
+    spread = [
+        (target, into, [path.toUri().toString() for path in sorted(paths, key=lambda path: path.getName())])
+        for target, paths in found.items()
+        if len(paths) > 1
+    ]
+    if spread:
+        parts = spark.createDataFrame(spread, "target string, into string, sources array<string>")
+        merged = append_parts(parts.repartition(len(spread), "target")).collect()
+        moves += [(path_of(stage, row["merged"]), row["target"]) for row in merged]
+    for target_dir in {os.path.dirname(target) for _, target in moves}:
+        fs.mkdirs(path_of(target_dir))
 
     def move(pair):
-        src, dst = pair
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
+        source, target = pair
+        if not fs.rename(source, path_of(target)):
+            raise OSError(f"could not move {source.toString()} to {target}")
 
     with ThreadPoolExecutor(max_workers=16) as pool:
         list(pool.map(move, moves))

@@ -107,22 +107,53 @@ def test_feed_writer_round_trips_awkward_text(spark, tmp_path):
     assert "0,plain\n" in raw and '"a,b"' in raw and '"say ""hi"""' in raw
 
 
-def test_large_group_is_split_into_parts(spark, tmp_path):
+def test_group_written_by_several_tasks_is_one_sorted_file(spark, tmp_path):
     from rollcall.sources.csv_sink import write_group_csv
 
-    df = spark.range(0, 25).selectExpr("CAST(1 AS BIGINT) AS school_id", "CAST(id AS INT) AS n")
-    out = str(tmp_path / "feeds")
-    write_group_csv(df, out, "t", "school_id", ["n"], sort_cols=["n"], max_rows_per_file=10)
-    files = sorted(glob.glob(os.path.join(out, "school_1", "t*.csv")))
-    assert len(files) == 3
-    seen = []
-    for f in files:
-        rows = _read_csv(f)
-        assert rows[0] == ["n"]
-        body = [int(r[0]) for r in rows[1:]]
-        assert body == sorted(body)
-        seen += body
-    assert sorted(seen) == list(range(25))
+    df = spark.range(0, 2000).selectExpr("if(id % 20 = 0, 'b c/', 'a%/') AS folder", "CAST(1999 - id AS INT) AS n", "id % 3 AS part")
+    out = str(tmp_path / "new feeds")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_group_csv(df, out, "t", "folder", ["n"], sort_cols=["part", "n"], group_dir="{}")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(os.listdir(out)) == ["a%", "b c"]
+    for folder, wanted in (("a%", range(0, 2000)), ("b c", range(0, 2000, 20))):
+        assert [f for f in os.listdir(os.path.join(out, folder)) if not f.startswith(".")] == ["t.csv"]
+        ids = [i for i in wanted if folder == "b c" or i % 20]
+        rows = _read_csv(os.path.join(out, folder, "t.csv"))
+        assert rows == [["n"], *[[str(1999 - i)] for i in sorted(ids, key=lambda i: (i % 3, 1999 - i))]]
+
+
+def test_a_reload_is_what_later_runs_use_and_pages_stay_apart(spark, tmp_path):
+    """Made-up responses: two pages of students, then a reload in which one name has changed."""
+    from rollcall.sources.schemas import SNAPSHOT_SCHEMAS
+    from rollcall.sources.snapshot import Snapshot
+
+    def land(name, second):
+        fields = [f.name for f in SNAPSHOT_SCHEMAS["api_responses"].fields]
+        rows = [
+            {"response_id": i, "school_id": 1, "entity": "students", "url": f"/students?page={i}", "status": 200, "body": body}
+            for i, body in enumerate(['[{"ID": "1", "FirstName": "Ada"}]', f'[{{"ID": "2", "FirstName": "{second}"}}]'])
+        ]
+        data = [tuple(row.get(field) for field in fields) for row in rows]
+        folder = str(tmp_path / name)
+        spark.createDataFrame(data, SNAPSHOT_SCHEMAS["api_responses"]).write.parquet(f"{folder}/api_responses.parquet")
+        return folder
+
+    def names():
+        return sorted(row.FirstName for row in Snapshot(spark, out).students.collect())
+
+    out = str(tmp_path / "snapshot")
+    jobs.entity_snapshot_load_job(spark, land("old", "Bo"), out)
+    assert names() == ["Ada", "Bo"]
+    new = land("new", "Cy")
+    jobs.entity_snapshot_load_job(spark, new, out)
+    assert names() == ["Ada", "Bo"]
+    jobs.entity_snapshot_load_job(spark, new, out, reload=True)
+    assert names() == ["Ada", "Cy"]
+    again = jobs.entity_snapshot_load_job(spark, new, out)
+    assert {row.value for row in again.where("field = 'FirstName'").collect()} == {"Ada", "Cy"}
 
 
 def test_command_line(spark, small_dir, tmp_path):
