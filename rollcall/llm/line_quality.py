@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-# Signs that part menu entries and breadcrumbs.
-SEPARATORS = "|›»•·→"
+# Signs that part menu entries. A middle dot inside a word is spelling, as in Catalan, and quotation marks are prose.
+SEPARATORS = "|•·→"
+SEPARATOR = r"[|•→]|(?<!\p{L})·|·(?!\p{L})"
+# Longest mean entry of a menu, in characters.
+MENU_ENTRY = 30
 # How a line of prose ends.
 LINE_ENDS = ".!?…:;,\"'”’»)"
 # Lower-case phrases of notices that pages repeat around their text.
@@ -89,7 +92,8 @@ def failed_line(line: Column, has_symbols: Column, has_separators: Column) -> Co
     Characters are counted only in lines of texts that hold such characters at all.
     """
     symbols = has_symbols & (_count_chars(line, SYMBOLS) * 10 > F.char_length(line))
-    navigation = has_separators & (_count_chars(line, SEPARATORS) >= 3)
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
+    navigation = has_separators & (separators >= 3) & (separators * MENU_ENTRY >= F.char_length(line))
     unfinished = ~F.rtrim(line, F.lit(WHITE_SPACE)).rlike(f"[{re.escape(LINE_ENDS)}]$")
     return contains_any(line, BOILERPLATE) | navigation | symbols | unfinished
 

@@ -140,6 +140,19 @@ def test_quality_drops_menus_and_keeps_prose(spark):
     assert not found[2].kept and not found[2].base_failed
 
 
+def test_quality_keeps_prose_with_quotes_and_middle_dots(spark):
+    filler = [" ".join(f"mot{i}" for i in range(start, start + 60)) for start in (0, 100, 200)]
+    lines = [
+        f"Elle dit «oui», puis «non», enfin «peut-être» {filler[0]}.",
+        f"Er sagte ›ja‹, dann »nein« und »vielleicht« und »nie« {filler[1]}.",
+        "La col·lecció del col·legi és intel·ligent.",
+        f"One • two • three • {filler[2]}.",
+    ]
+    menu = "Home · Shop · News · About."
+    row = clean_documents(spark.createDataFrame([(1, "\n".join([*lines, menu]))], "doc_id long, text string")).first()
+    assert row.kept and row.clean_text == "\n".join(lines)
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/")]
     cases = {
