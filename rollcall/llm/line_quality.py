@@ -6,7 +6,6 @@ and lines are made once and everything else is derived from them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 from functools import reduce
 
@@ -20,8 +19,13 @@ SEPARATORS = "|•·→"
 SEPARATOR = r"[|•→]|(?<!\p{L})·|·(?!\p{L})"
 # Longest mean entry of a menu, in characters.
 MENU_ENTRY = 30
-# How a line of prose ends.
-LINE_ENDS = ".!?…:;,\"'”’»)"
+# How a line of prose ends: punctuation, closing brackets and quotation marks of any script.
+LINE_END = r"[\p{Po}\p{Pe}\p{Pf}\p{Pi}&&[^#%&*/@\\·•\]}]]"
+# Headings and menu entries are shorter; a longer line is prose, whatever its end.
+SHORT_LINE = 50
+# Line feeds, except those that wrap a sentence: after 30 characters or more without an end, before a small letter or
+# one of a script without capitals.
+LINE_BREAK = rf"\n(?!(?<=[^\n]{{30}}\n)(?<!{LINE_END}\r?\n)[ \t]*[\p{{Ll}}\p{{Lo}}])"
 # Lower-case phrases of notices that pages repeat around their text.
 BOILERPLATE = [
     "all rights reserved",
@@ -94,7 +98,7 @@ def failed_line(line: Column, has_symbols: Column, has_separators: Column) -> Co
     symbols = has_symbols & (_count_chars(line, SYMBOLS) * 10 > F.char_length(line))
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     navigation = has_separators & (separators >= 3) & (separators * MENU_ENTRY >= F.char_length(line))
-    unfinished = ~F.rtrim(line, F.lit(WHITE_SPACE)).rlike(f"[{re.escape(LINE_ENDS)}]$")
+    unfinished = (F.char_length(line) < SHORT_LINE) & ~F.rtrim(line, F.lit(WHITE_SPACE)).rlike(f"{LINE_END}$")
     return contains_any(line, BOILERPLATE) | navigation | symbols | unfinished
 
 
@@ -110,7 +114,8 @@ def clean_documents(
 
     Returns the ID, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (too few words, or too many in repeated three-word windows),
-    kept, and clean_text (the lines that passed, joined by line feeds). A
+    kept, and clean_text (the lines that passed, joined by line feeds). Wrapped
+    lines are judged as the one line they make, and keep their breaks. A
     document is kept if it passes the base rules and its failed lines hold at
     most `max_lost_percent` of the characters of its lines. Null and empty texts
     have no words and fail; repeated rows each give a row; other columns are ignored.
@@ -122,17 +127,18 @@ def clean_documents(
         "_text",
         F.array_remove(F.split(F.translate("_text", WHITE_SPACE, blanks), " "), "").alias("_words"),
         F.filter(F.split("_text", "\n"), has_word).alias("_lines"),
+        F.filter(F.split("_text", LINE_BREAK), has_word).alias("_whole_lines"),
     )
     chars = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + F.char_length(line))
     about = F.struct(
-        F.transform("_lines", F.lower).alias("lower"),
+        F.transform("_whole_lines", lambda line: F.lower(F.translate(line, "\n", " "))).alias("lower"),
         contains_any(F.col("_text"), SYMBOLS).alias("symbols"),
         contains_any(F.col("_text"), SEPARATORS).alias("separators"),
     )
     good = named(
         about,
         lambda t: F.filter(
-            "_lines", lambda _, i: named(F.get(t["lower"], i), lambda line: ~failed_line(line, t["symbols"], t["separators"]))
+            "_whole_lines", lambda _, i: named(F.get(t["lower"], i), lambda line: ~failed_line(line, t["symbols"], t["separators"]))
         ),
     )
     judged = made.select(
@@ -142,7 +148,7 @@ def clean_documents(
         _count_chars(F.col("_text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
-        chars(F.col("_lines")).alias("_chars"),
+        chars(F.col("_whole_lines")).alias("_chars"),
         good.alias("_good"),
     )
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)

@@ -11,6 +11,7 @@ import os
 import random
 import re
 import struct
+import textwrap
 import zlib
 
 import numpy as np
@@ -153,6 +154,26 @@ def test_quality_keeps_prose_with_quotes_and_middle_dots(spark):
     assert row.kept and row.clean_text == "\n".join(lines)
 
 
+def test_quality_keeps_wrapped_and_long_lines_of_any_script(spark):
+    draw = random.Random(4)
+    words = lambda letters, n: ["".join(draw.choices(letters, k=6)) for _ in range(n)]
+    wrapped = lambda letters, width: textwrap.fill(" ".join(words(letters, 90)), width)
+    texts = [
+        wrapped("abcdefgh", 72) + ".",
+        wrapped("abcdefgh", 40),
+        wrapped("कखगघचछज", 60) + "।",
+        "\n".join(" ".join(words("कखगघचछज", 5)) + "।" for _ in range(15)),
+        "\n".join(" ".join(words("ابتثجحخ", 5)) + "۔" for _ in range(15)),
+        " ".join(words("abcdefgh", 70)) + " someone@example.com",
+    ]
+    menu = "\n".join(" ".join(words("abcdefgh", 3)).title() for _ in range(30))
+    rows = [*enumerate(f"A Heading\n{text}" for text in texts), (-1, menu)]
+    found = {row.doc_id: row for row in clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        assert found[i].kept and found[i].clean_text == text
+    assert not found[-1].kept and not found[-1].base_failed
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/")]
     cases = {
