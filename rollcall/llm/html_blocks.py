@@ -20,6 +20,7 @@ VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "p
 INLINE = {
     *("a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark"),
     *("q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var"),
+    *("img", "picture", "source", "wbr"),
 }
 HIDDEN = {"iframe", "noscript", "object", "script", "style", "svg", "template", "title"}
 # A new block ends an open paragraph; a new item ends the open one of its list or table.
@@ -30,6 +31,8 @@ ENDS = {
     **dict.fromkeys(("tr",), ("tr",)),
 }
 CONTAINERS = {"article", "aside", "body", "div", "dl", "footer", "header", "main", "nav", "ol", "section", "table", "ul"}
+# Elements that never belong to a drawing; inside svg all others are inline.
+OUTSIDE_SVG = {*CONTAINERS, *ENDS, "p", "pre", "blockquote", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6"}
 _NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
@@ -64,6 +67,12 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(text, tuple(name for _, name in self.open), self.linked))
         self.parts, self.linked = [], 0
 
+    def ends_block(self, tag: str) -> bool:
+        """Whether a tag parts the text before it from the text after it."""
+        if tag in INLINE or tag in HIDDEN:
+            return False
+        return not self.hidden or tag in OUTSIDE_SVG or all(name != "svg" for name, _ in self.open)
+
     def close_to(self, at: int) -> None:
         """Close the elements from position `at` on."""
         for tag, _ in self.open[at:]:
@@ -85,7 +94,7 @@ class BlockParser(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
             return
-        if tag not in INLINE and tag not in HIDDEN:
+        if self.ends_block(tag):
             self.end_block()
             self.close_open(("p",))
             self.close_open(ENDS.get(tag, ()))
@@ -96,9 +105,12 @@ class BlockParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Left open, these would hide the text after them or make it a link.
+        if tag in HIDDEN or tag == "a":
+            self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE and tag not in HIDDEN:
+        if self.ends_block(tag):
             self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:

@@ -18,6 +18,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from rollcall.llm.html_blocks import page_blocks
 from rollcall.llm.jaccard_join import join_similar
 from rollcall.llm.language_id import predict_languages, train
 from rollcall.llm.line_quality import clean_documents
@@ -247,6 +248,16 @@ def test_main_text_of_a_page(spark):
     assert found[2].text == found[3].text == "" and found[2].n_chars == 0
 
 
+def test_self_closed_tags_and_pictures_keep_the_text_around_them():
+    page = (
+        '<article><svg class="icon"/><script src="x.js"/><a name="top"/><p>One <img src="a.png"> long<wbr>word '
+        '<svg><g><path d="M0"/><circle r="1"></circle></g></svg>and more.</p><p>Two <svg><path d="M0"><p>Three</article>Four'
+    )
+    blocks = page_blocks(page)
+    assert [block.text for block in blocks] == ["One longword and more.", "Two", "Three", "Four"]
+    assert not any(block.linked for block in blocks)
+
+
 @pytest.mark.parametrize("operator", [count_tokens, encode_texts, pack_documents, join_similar, clean_documents])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
