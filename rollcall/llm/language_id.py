@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -116,7 +116,9 @@ def train(
         return at, scale * idf[at] * counts / row.total()
 
     data = [(*vector(row), label) for row, label in labelled]
-    fit, kept_out = [x for i, x in enumerate(data) if i % 5], data[::5]
+    learned = {label for i, (*_, label) in enumerate(data) if i % 5}
+    # A language that has only texts to keep out is learned from them all the same.
+    fit, kept_out = [x for i, x in enumerate(data) if i % 5 or x[-1] not in learned], data[::5]
     z, n = np.zeros((2, len(grams) + 1, len(names)))  # the last row is the bias
     truth = np.eye(len(names))
 
@@ -153,10 +155,24 @@ def train(
 
 
 def train_on(docs: DataFrame, usable: Column, text_col: str, lang_col: str, id_col: str, rows: int = 3000) -> LanguageModel:
-    """Train on `rows` labelled rows at most, chosen evenly by a hash of the ID."""
+    """Train on `rows` labelled rows at most, chosen evenly by a hash of the ID.
+
+    Of languages that are rare among these, the first rows of each are taken
+    instead, so that every label is learned (half as many rare ones as `rows`).
+    """
     labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sample = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("_at"))
-    chosen = sample.orderBy("_at", "text", "lang").limit(rows).collect()
+    order = ["_at", "text", "lang"]
+    chosen = sample.orderBy(*order).limit(rows).collect()
+    if len(chosen) == rows:
+        least = max(1, rows // 30)
+        common = [lang for lang, count in Counter(row["lang"] for row in chosen).items() if count >= least]
+        ranked = sample.where(~F.col("lang").isin(common)).withColumn(
+            "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+        )
+        rare = ranked.where(F.col("_rank") <= least).orderBy("_rank", *order).limit(rows // 2).select(*order).collect()
+        frequent = [row for row in chosen if row["lang"] in common][: rows - len(rare)]
+        chosen = sorted([*frequent, *rare], key=lambda row: [row[name] for name in order])
     return train([row["text"] for row in chosen], [row["lang"] for row in chosen])
 
 

@@ -16,11 +16,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollcall.llm.html_blocks import page_blocks
 from rollcall.llm.jaccard_join import join_similar
-from rollcall.llm.language_id import predict_languages, train
+from rollcall.llm.language_id import predict_languages, train, train_on
 from rollcall.llm.line_quality import clean_documents
 from rollcall.llm.main_text import extract_main_text
 from rollcall.llm.nearest import nearest_neighbours
@@ -258,6 +259,15 @@ def test_self_closed_tags_and_pictures_keep_the_text_around_them():
     assert not any(block.linked for block in blocks)
 
 
+def test_rare_languages_are_learned(spark):
+    draw = random.Random(5)
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(20))
+    rows = [*((i, text("abcdefg"), "common") for i in range(3000)), *((i, text("uvwxyz"), "rare") for i in range(3000, 3003))]
+    model = train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), "text", "lang", "doc_id", 60)
+    table = spark.createDataFrame([(1, text("abcdefg")), (2, text("uvwxyz"))], "doc_id long, text string")
+    assert {row.doc_id: row.lang_pred for row in predict_languages(table, model).collect()} == {1: "common", 2: "rare"}
+
+
 @pytest.mark.parametrize("operator", [count_tokens, encode_texts, pack_documents, join_similar, clean_documents])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
