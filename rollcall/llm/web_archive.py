@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -155,40 +155,44 @@ def find_captures(spark: SparkSession, folder: str, urls: DataFrame, url_col: st
     """Index lines of all records of the given URLs: key, page_id, file, offset, length.
 
     The directory has one row per index block and is collected, which bounds it
-    to one row per some thousand records. URLs are searched in key order, so a
-    block is read once for all keys that it holds.
+    to one row per some thousand records. It tells which blocks can hold a URL;
+    each block is then read once for all its keys, and its lines are returned
+    before the next one is read, however many records share a URL.
     """
     index = f"{folder}/index"
     rows = spark.read.parquet(f"{folder}/directory").collect()
     directory = spark.sparkContext.broadcast(sorted((row.first_key, row.file, row.offset, row.length) for row in rows))
     key = F.pandas_udf(lambda urls: urls.map(url_key), "string")
 
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = directory.value
-        first_keys = [block[0] for block in blocks]
-        storage, path = open_storage(index)
-        at, lines, keys = -1, [], []
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first_keys = [block[0] for block in directory.value]
         for frame in frames:
-            found = []
+            places = []
             for wanted in frame["key"]:
                 # Equal keys may begin in the block before the first one that starts with the key.
                 block = max(0, bisect_left(first_keys, wanted) - 1)
-                while block < len(blocks) and first_keys[block] <= wanted:
-                    if block != at:
-                        _, file, offset, length = blocks[block]
-                        with storage.open_input_file(f"{path}/{file}") as stream:
-                            data = decompress(stream.read_at(length, offset))
-                        at, lines = block, list(map(json.loads, data.decode("utf-8").split("\n")))
-                        keys = [line[0] for line in lines]
-                    line = bisect_left(keys, wanted)
-                    while line < len(lines) and keys[line] == wanted:
-                        found.append(lines[line])
-                        line += 1
+                while block < len(first_keys) and first_keys[block] <= wanted:
+                    places.append((wanted, block))
                     block += 1
-            yield pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"]).astype({"page_id": "Int64"})
+            yield pd.DataFrame(places, columns=["key", "block"])
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, path = open_storage(index)
+        at, lines, keys = -1, [], []
+        for frame in frames:
+            for block, wanted_keys in frame.groupby("block")["key"]:
+                if block != at:
+                    _, file, offset, length = directory.value[block]
+                    with storage.open_input_file(f"{path}/{file}") as stream:
+                        data = decompress(stream.read_at(length, offset))
+                    at, lines = block, list(map(json.loads, data.decode("utf-8").split("\n")))
+                    keys = [line[0] for line in lines]
+                found = [line for key in wanted_keys for line in lines[bisect_left(keys, key) : bisect_right(keys, key)]]
+                yield pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"]).astype({"page_id": "Int64"})
 
     wanted = urls.select(F.col(url_col).alias("url")).distinct().select(key("url").alias("key")).distinct()
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(search, CAPTURE)
+    placed = wanted.mapInPandas(place, "key string, block long")
+    return placed.repartition("block").sortWithinPartitions("block").mapInPandas(search, CAPTURE)
 
 
 def read_captures(captures: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:

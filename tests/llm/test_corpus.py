@@ -15,6 +15,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -268,6 +269,20 @@ def test_rare_languages_are_learned(spark):
     assert {row.doc_id: row.lang_pred for row in predict_languages(table, model).collect()} == {1: "common", 2: "rare"}
 
 
+def test_captures_of_a_shared_url_are_returned_block_by_block(spark, out_dir):
+    pages = spark.createDataFrame([(i, None if i % 3 else f"http://a.example.org/{i}", "x") for i in range(90)], "page_id long, url string, html string")
+    write_archive(pages, out_dir, block_lines=5)
+    sizes = lambda frames: (pd.DataFrame({"page_id": [len(frame)]}) for frame in frames)
+    found = find_captures(spark, out_dir, pages)
+    assert sorted(row.page_id for row in found.collect()) == list(range(90))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = find_captures(spark, out_dir, pages.where("url is null")).mapInPandas(sizes, "page_id long").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) > 1 and sum(row.page_id for row in tasks) == 60
+
+
 @pytest.mark.parametrize("operator", [count_tokens, encode_texts, pack_documents, join_similar, clean_documents])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
