@@ -43,15 +43,17 @@ def keep_clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest ID of each group of near copies.
+    """Keeps the document with the smallest ID of each group of near copies; one without an ID only if none has one.
 
     Groups are linked by five-word shingles that are at least 80 % the same.
-    Rows that repeat both ID and text are kept once; rows without an ID are dropped.
+    Rows that repeat both ID and text are kept once; different texts with the same ID, or without one, stay apart.
     """
     apply_conf(spark)
-    groups = join_similar(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
+    groups = join_similar(keyed, "_key", words=5, percent=80)
+    first = groups.where("_key = component_id").select("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_similar
 from rollcall.llm.html_blocks import page_blocks
 from rollcall.llm.jaccard_join import join_similar
 from rollcall.llm.language_id import predict_languages, train, train_on
@@ -283,6 +284,16 @@ def test_captures_of_a_shared_url_are_returned_block_by_block(spark, out_dir):
     assert len(tasks) > 1 and sum(row.page_id for row in tasks) == 60
 
 
+def test_one_of_similar_is_kept_by_row(spark):
+    draw = random.Random(6)
+    text = lambda: [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(80))]
+    (a,), (b,), (c,), (d,) = text(), text(), text(), text()
+    rows = [(None, a), (None, b), (None, b), (1, c), (2, d), (2, c + " end"), (None, d + " end"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in keep_one_of_similar(spark, docs, "").collect()]
+    assert collections.Counter(kept) == collections.Counter([(None, a), (None, b), (1, c), (2, d), (3, None)])
+
+
 @pytest.mark.parametrize("operator", [count_tokens, encode_texts, pack_documents, join_similar, clean_documents])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
