@@ -35,6 +35,13 @@ def packed(rows: DataFrame, group: str, build) -> DataFrame:
     return rows.groupBy("size", group).applyInPandas(pack, f"size int, {group} long, {group}_data binary")
 
 
+def asked_once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each ID with its smallest vector."""
+    order = np.lexsort((*vectors.T[::-1], ids))
+    once, first = np.unique(ids[order], return_index=True)
+    return once, vectors[order[first]]
+
+
 def nearest_neighbours(
     table: DataFrame,
     is_query: Column,
@@ -51,7 +58,8 @@ def nearest_neighbours(
     smaller ID; a query is never its own neighbour. Vectors that are null, zero,
     or hold nulls or non-finite numbers take no part, and vectors meet only
     those of their own number of dimensions. Rows that repeat an ID are further
-    candidates. An empty table gives no rows; other columns are ignored.
+    candidates; as a query, an ID is asked once for each number of dimensions,
+    with its smallest vector. An empty table gives no rows; other columns are ignored.
     """
     rows = usable_vectors(table, id_col, vector_col)
     queries = usable_vectors(table.where(is_query), id_col, vector_col)
@@ -60,16 +68,17 @@ def nearest_neighbours(
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     graphs = packed(dealt, "shard", build_graph)
     asked = queries.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
-    sent = packed(asked, "block", lambda ids, vectors: (ids, vectors)).withColumn(
+    sent = packed(asked, "block", asked_once).withColumn(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
     )
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for graph_data, block_data in zip(frame["shard_data"], frame["block_data"]):
-                ids, vectors = pickle.loads(block_data)
-                # One more than asked for, as the query itself may be among them.
-                found = nearest(pickle.loads(graph_data), vectors, count + 1, beam)
+                graph, (ids, vectors) = pickle.loads(graph_data), pickle.loads(block_data)
+                # More than asked for, as all rows with the query's own ID may be among them.
+                own = np.unique(graph.ids[np.isin(graph.ids, ids)], return_counts=True)[1].max(initial=1)
+                found = nearest(graph, vectors, count + int(own), beam)
                 yield pd.DataFrame(
                     {
                         "query_id": np.repeat(ids, [len(near) for near, _ in found]),

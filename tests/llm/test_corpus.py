@@ -294,6 +294,14 @@ def test_one_of_similar_is_kept_by_row(spark):
     assert collections.Counter(kept) == collections.Counter([(None, a), (None, b), (1, c), (2, d), (3, None)])
 
 
+def test_repeated_queries_find_each_neighbour_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(60, 8)).tolist()
+    once = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    twice = once.union(once.where("vec_id = 0"))
+    found = [sorted(map(tuple, nearest_neighbours(table, table.vec_id == 0).collect())) for table in (once, twice)]
+    assert len(found[0]) == 20 and found[0] == found[1]
+
+
 @pytest.mark.parametrize("operator", [count_tokens, encode_texts, pack_documents, join_similar, clean_documents])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
