@@ -1,75 +1,12 @@
-"""Generic column operators of the CSV tools: keep rows, add a constant or a
-derived column at a position, drop and rename, rename by rules, fill defaults.
-
-Predicates and derived values are Spark `Column`s. A plain Python callable is
-accepted too, for rules that cannot be written as a Column: it receives each
-row as a dict and runs inside an Arrow-batched pandas UDF over the row struct,
-so it is still executed on the executors, batch by batch.
-"""
+"""Fill nulls of the CSV tools' tables with defaults."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def row_callback(df: DataFrame, fn: Callable[[dict], object], return_type: T.DataType) -> Column:
-    """A Column computing `fn(row_as_dict)` for every row, in Arrow batches."""
-
-    @F.pandas_udf(return_type)
-    def apply(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series([fn(r) for r in rows.to_dict("records")])
-
-    return apply(F.struct(*[F.col(c) for c in df.columns]))
-
-
-def _as_column(df: DataFrame, expr, return_type: T.DataType) -> Column:
-    if isinstance(expr, Column):
-        return expr
-    if callable(expr):
-        return row_callback(df, expr, return_type)
-    return F.lit(expr)
-
-
-def keep_rows(df: DataFrame, predicate) -> DataFrame:
-    """Rows for which the predicate (Column or row callable) is true."""
-    return df.where(_as_column(df, predicate, T.BooleanType()))
-
-
-def add_column(df: DataFrame, index: int | None, name: str, value, return_type: T.DataType = T.StringType()) -> DataFrame:
-    """Insert a constant, Column or row callable as `name` at position `index`
-    (None appends). A constant is typed as text unless a type is given."""
-    col = _as_column(df, value, return_type)
-    if not isinstance(value, Column) and not callable(value):
-        col = col.cast(return_type)
-    cols = [F.col(c) for c in df.columns]
-    pos = len(cols) if index is None else index
-    return df.select(*cols[:pos], col.alias(name), *cols[pos:])
-
-
-def drop_rename(df: DataFrame, drop: Sequence[str] = (), rename: dict[str, str] | None = None) -> DataFrame:
-    return df.drop(*drop).withColumnsRenamed(rename or {})
-
-
-def rename_by_rules(names: Sequence[str], rules: Sequence[tuple[str, str, str]], exact: dict[str, str] | None = None) -> list[str]:
-    """New names for headers: an exact map first, then ordered (kind, text, new)
-    rules with kind 'prefix' or 'contains'; other names pass through."""
-    out = []
-    for name in names:
-        new = (exact or {}).get(name)
-        if new is None:
-            for kind, text, target in rules:
-                if (kind == "prefix" and name.startswith(text)) or (kind == "contains" and text in name):
-                    new = target
-                    break
-        out.append(new or name)
-    return out
-
-
 def fill_defaults(df: DataFrame, key_defaults: dict[str, object] | None = None, general_default=None) -> DataFrame:
     """Fill null keys with per-key defaults, then every other null with one default.
 

@@ -1,4 +1,4 @@
-"""Generic column operators and the fetch operator, on small tables built here.
+"""Defaults for nulls and the fetch operator, on small tables built here.
 
 The rows and the fetch function below are made up for the tests.
 """
@@ -11,32 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.functions.codes import staff_role
-from rollcall.operators.columns import add_column, drop_rename, fill_defaults, keep_rows, rename_by_rules
+from rollcall.operators.columns import fill_defaults
 from rollcall.sources.api import body_records, child_requests, fetch_responses
 
 
-def test_keep_rows_with_column_and_callable(spark):
-    df = spark.createDataFrame([("a", 1), ("b", None), (None, 3)], "k string, v int")
-    assert keep_rows(df, F.col("k").isNotNull()).count() == 2
-    assert [r.k for r in keep_rows(df, lambda r: r["v"] is not None and r["v"] > 1).collect()] == [None]
-
-
-def test_add_column_positions(spark):
-    df = spark.createDataFrame([("a", 1)], "k string, v int")
-    out = add_column(df, 1, "c", "x")
-    assert out.columns == ["k", "c", "v"] and out.first().c == "x"
-    out = add_column(df, None, "d", lambda r: r["k"] * 2)
-    assert out.columns == ["k", "v", "d"] and out.first().d == "aa"
-    assert drop_rename(out, ["v"], {"d": "double"}).columns == ["k", "double"]
-
-
-def test_rename_by_rules():
-    rules = [("prefix", "Points", "Points_out_of_100"), ("contains", "Reading", "Reading"), ("contains", "Listen", "Listening")]
-    names = ["Student", "Points (of 100)", "Reading & Points", "Listening"]
-    assert rename_by_rules(names, rules) == ["Student", "Points_out_of_100", "Reading", "Listening"]
-    assert rename_by_rules(["First Name"], rules, {"First Name": "StudentFirstName"}) == ["StudentFirstName"]
-
-
 def test_fill_defaults_keeps_numeric_columns(spark):
     df = spark.createDataFrame([(None, None, None)], "k string, n bigint, d double")
     row = fill_defaults(df, {"k": "none"}, general_default="x").first()
