@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from rollcall.llm.neighbour_graph import build_graph, nearest
 
 
+def is_usable(vector: Column) -> Column:
+    """Whether a vector is there, not zero, and without nulls and non-finite numbers."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Columns id, vector (double) and size, without null, zero and non-finite vectors."""
     vector = F.col(vector_col).cast("array<double>")
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    return table.where(usable).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("size"))
+    return table.where(F.col(id_col).isNotNull() & is_usable(vector)).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("size"))
 
 
 def packed(rows: DataFrame, group: str, build) -> DataFrame:

@@ -13,8 +13,10 @@ from rollcall.llm.jaccard_join import join_similar
 from rollcall.llm.language_id import predict_languages, train_on
 from rollcall.llm.line_quality import clean_documents
 from rollcall.llm.main_text import extract_main_text
+from rollcall.llm.near_vectors import link_vectors
 from rollcall.llm.nearest import nearest_neighbours
 from rollcall.llm.packing import pack_documents
+from rollcall.llm.ranked_search import rank_documents
 from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.trie_codec import encode_texts
 from rollcall.llm.url_rules import judge_urls
@@ -87,3 +89,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return clean_documents(read_table(spark, folder, "documents")).drop("clean_text")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of at least 0.9."""
+    return link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
