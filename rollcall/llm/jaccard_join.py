@@ -23,14 +23,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StructField, StructType
 
+from rollcall.llm.bitmaps import key_bits, may_hold
 from rollcall.llm.components import connected_components, saved
 from rollcall.llm.rows import TextFunction, map_texts
-from rollcall.llm.shingle_sets import as_long, mix, set_id, shingles
+from rollcall.llm.shingle_sets import as_long, mix, set_id, shingles, text_hash
 
-# Nodes of which the full sets are needed, as bits; a fixed size, whatever the number of documents.
-NEEDED_BITS = 1 << 26
 # Words of 64 bits in a set's parity sketch.
 SKETCH_WORDS = 8
 
@@ -86,19 +85,45 @@ def least_difference(left: str, right: str) -> Column:
     )
 
 
+def _schema(**fields: DataType) -> StructType:
+    return StructType([StructField(*field) for field in fields.items()])
+
+
 def _nodes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """ID, n_shingles, node (null without shingles) and the first shingles in the order of their hashes."""
+    """ID, n_shingles, node and sketch (null without shingles), text_hash, and the first shingles in the order of their hashes."""
 
     def start() -> TextFunction:
         def function(texts: list[str]) -> list[list]:
             sets = [shingles(text, words) for text in texts]
-            firsts = [as_long(s[: first_count(len(s), percent)]) if len(s) else [] for s in sets]
-            return [list(map(len, sets)), [set_id(s) if len(s) else None for s in sets], firsts]
+            return [
+                list(map(len, sets)),
+                [set_id(s) if len(s) else None for s in sets],
+                [parity_sketch(s) if len(s) else None for s in sets],
+                list(map(text_hash, texts)),
+                [as_long(s[: first_count(len(s), percent)]) if len(s) else [] for s in sets],
+            ]
+
+        return function
+
+    longs = ArrayType(LongType())
+    fields = _schema(n_shingles=LongType(), node=LongType(), sketch=longs, text_hash=LongType(), _first=longs)
+    return map_texts(docs, id_col, text_col, fields, start)
+
+
+def _needed_sets(docs: DataFrame, id_col: str, text_col: str, words: int, hashes: DataFrame) -> DataFrame:
+    """node, set of the texts with the given hashes; made from the texts anew, as few sets are ever compared."""
+    bits = docs.sparkSession.sparkContext.broadcast(key_bits(hashes, "text_hash"))
+
+    def start() -> TextFunction:
+        def function(texts: list[str]) -> list[list]:
+            needed = may_hold(bits.value, np.fromiter(map(text_hash, texts), np.int64, len(texts)))
+            sets = [shingles(text, words) if need else None for text, need in zip(texts, needed)]
+            return [[None if s is None else set_id(s) for s in sets], [None if s is None else s.tobytes() for s in sets]]
 
         return function
 
-    fields = [("n_shingles", LongType()), ("node", LongType()), ("_first", ArrayType(LongType()))]
-    return map_texts(docs, id_col, text_col, StructType([StructField(*field) for field in fields]), start)
+    made = map_texts(docs, id_col, text_col, _schema(node=LongType(), set=BinaryType()), start)
+    return made.where("node is not null").select("node", "set").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,16 +143,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInPandas(compare, "a long, b long")
 
 
-def _needed_bits(nodes: DataFrame) -> np.ndarray:
-    """Bits of the nodes, by their remainders; collected as 64-bit words, of which there is a fixed number."""
-    bit = F.pmod("node", F.lit(NEEDED_BITS))
-    word = F.expr(f"shiftleft(1L, cast(pmod(node, {NEEDED_BITS}) % 64 as int))")
-    rows = nodes.groupBy(F.floor(bit / 64).alias("at")).agg(F.bit_or(word).alias("word")).toPandas()
-    words = np.zeros(NEEDED_BITS // 64, np.int64)
-    words[rows["at"].to_numpy(np.int64)] = rows["word"].to_numpy(np.int64)
-    return words
-
-
 def join_similar(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -166,34 +181,15 @@ def join_similar(
 
         return function
 
-    fields = [("node", LongType()), ("size", LongType()), ("keys", ArrayType(LongType())), ("rests", ArrayType(LongType()))]
-    keyed = map_texts(docs, id_col, text_col, StructType([StructField(*field) for field in fields]), start_keys)
+    longs = ArrayType(LongType())
+    keyed = map_texts(docs, id_col, text_col, _schema(node=LongType(), size=LongType(), keys=longs, rests=longs), start_keys)
     # Equal sets meet here: one row per list and node, most copies already dropped where they lie.
     listed = keyed.select(F.explode(F.arrays_zip("keys", "rests")).alias("in"), "node", "size")
     member = listed.select(F.col("in.keys").alias("key"), "node", "size", F.col("in.rests").alias("rest")).distinct()
     first = member.groupBy("key").agg(F.min(F.struct("node", "size", "rest")).alias("first"), F.count("*").alias("many"))
-    members = saved(member.join(first.where("many > 1"), "key").select("key", "node", "size", "rest", "first"), "list-members")
+    members = saved(member.join(first.where("many > 1"), "key").select("key", "node", "size", "rest", "first", "many"), "list-members")
 
-    bits = spark.sparkContext.broadcast(_needed_bits(members.select("node").distinct()))
-
-    def start_sets() -> TextFunction:
-        def function(texts: list[str]) -> list[list]:
-            sets = [shingles(text, words) for text in texts]
-            ids = np.array([set_id(s) for s in sets], np.int64)
-            at = ids % NEEDED_BITS
-            needed = bits.value[at // 64] >> (at % 64) & 1
-            kept = [s if need else None for s, need in zip(sets, needed)]
-            return [
-                ids,
-                [None if s is None else s.tobytes() for s in kept],
-                [None if s is None else parity_sketch(s) for s in kept],
-            ]
-
-        return function
-
-    fields = [("node", LongType()), ("set", BinaryType()), ("sketch", ArrayType(LongType()))]
-    full = map_texts(docs, id_col, text_col, StructType([StructField(*field) for field in fields]), start_sets)
-    sets = saved(full.where("set is not null").select("node", "set", "sketch").dropDuplicates(["node"]), "shingle-sets")
+    sketches = saved(nodes.where("node is not null").select("node", "sketch").dropDuplicates(["node"]), "sketches")
 
     def close(size: str, rest: str) -> Column:
         """Whether a row's node can be similar to the other one, if this list's shingle is the first that both have."""
@@ -206,14 +202,21 @@ def join_similar(
 
     def add_links(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
         """The groups after the similar ones among the pairs are linked."""
-        links = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
+        pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        # Read back from the table, the few nodes of the pairs are small enough to be sent to all tasks.
+        inside = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "pair-nodes")
+        hashes = nodes.select("node", "text_hash").join(inside, "node", "left_semi")
+        links = _verified(pairs, _needed_sets(docs, id_col, text_col, words, hashes), percent)
         if groups is not None:
             links = links.union(groups.select("node", "component"))
         return saved(connected_components(links), "groups")
 
     def mixed_lists(groups: DataFrame) -> DataFrame:
-        """Rows of the lists that hold more than one component, with their own and their list's largest one."""
-        placed = members.join(groups, "node", "left").select(
+        """Rows of the lists that hold more than one component, with their own and their list's largest one.
+
+        In lists of two nodes, both have been compared already.
+        """
+        placed = members.where("many > 2").join(groups, "node", "left").select(
             "key", "node", "size", "rest", F.coalesce("component", "node").alias("component")
         )
         parts = placed.groupBy("key", "component").agg(F.count("*").alias("many"))
@@ -221,13 +224,18 @@ def join_similar(
             F.max_by("component", F.struct("many", "component")).alias("main"), F.count("*").alias("parts")
         )
         mixed = placed.join(main.where("parts > 1"), "key").drop("parts")
-        return saved(mixed.join(sets.select("node", "sketch"), "node"), "mixed-lists")
+        return saved(mixed.join(sketches, "node"), "mixed-lists")
 
     with_first = members.where((F.col("node") != F.col("first.node")) & close("first.size", "first.rest"))
-    groups = add_links(None, with_first.select(F.col("first.node").alias("a"), F.col("node").alias("b")))
+    firsts = sketches.select(F.col("node").alias("first_node"), F.col("sketch").alias("first_sketch"))
+    with_first = with_first.join(sketches, "node").join(firsts, F.col("first.node") == F.col("first_node"))
+    with_first = with_first.where(alike("first.size", "first.rest", "first_sketch"))
+    groups = add_links(None, with_first.select(F.col("first_node").alias("a"), F.col("node").alias("b")))
     # Copies that differ from the first one by too much are mostly close to others: compare with any node of the main part.
     for turn in range(rounds):
         mixed = mixed_lists(groups)
+        if mixed.isEmpty():
+            break
         drawn = (
             mixed.where("component = main")
             .groupBy("key")
@@ -248,7 +256,7 @@ def join_similar(
     across = outside.join(mixed, "key").where((F.col("component") != F.col("component_a")) & alike("size_a", "rest_a", "sketch_a"))
     groups = add_links(groups, across.select("a", F.col("node").alias("b")))
 
-    labelled = nodes.drop("_first").join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
+    labelled = nodes.select(id_col, "n_shingles", "node").join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     smallest = labelled.where("node is not null").groupBy("_group").agg(F.min(id_col).alias("component_id"))
     return labelled.join(smallest, "_group", "left").select(
         id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id")

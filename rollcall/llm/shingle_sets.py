@@ -42,3 +42,8 @@ def as_long(values: np.ndarray) -> np.ndarray:
 def set_id(hashes: np.ndarray) -> int:
     """One signed 64-bit number for a whole set."""
     return int(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).view(np.int64))
+
+
+def text_hash(text: str) -> int:
+    """One signed 64-bit number for a text."""
+    return int(np.uint64(xxhash.xxh64_intdigest(text.encode("utf-8"))).view(np.int64))
