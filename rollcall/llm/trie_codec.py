@@ -26,9 +26,6 @@ from rollcall.llm.vocabulary import Vocabulary, as_symbols, read_vocabulary, tok
 
 WORD_END = "</w>"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-_SPACE = regex.compile(r"\p{White_Space}+")
-# str.split() also splits at these four, which are not white space in Unicode.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 def split_symbols(token: str) -> list[str]:
@@ -123,59 +120,63 @@ class TrieEncoder:
         return encoded
 
 
-def normalise(word: str) -> str:
+def normalise(text: str) -> str:
     """Canonical composition, then every character in lower case by itself."""
-    return word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+    if text.isascii():
+        return text.lower()
+    composed = unicodedata.normalize("NFC", text)
+    # The capital sigma is the one letter whose lower case depends on its neighbours.
+    return "σ".join(map(str.lower, composed.split("Σ")))
 
 
 class Codec:
     """Whole texts to token IDs and back, both as printable strings."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         self.vocabulary = read_vocabulary(path)
         self.encoder = TrieEncoder(self.vocabulary)
         self.tokens = {token_id: token for token, token_id in self.vocabulary.ids.items()}
         self.tokens |= {token_id: token for token, token_id in self.vocabulary.specials.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.vocabulary.specials)) + ")")
         self.limit = limit
-        # Per word: its IDs joined by spaces, and those IDs decoded.
+        # Per piece: its IDs joined by spaces, and those IDs decoded.
         self.ids: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
 
     def split(self, text: str) -> list[str]:
-        """Words between white space, special strings apart."""
-        if any(special in text for special in self.vocabulary.specials):
-            text = self.specials.sub(r" \1 ", text)
-        return [word for word in _SPACE.split(text) if word] if _SEPARATORS.search(text) else text.split()
+        """The text's pieces; special strings are pieces as they stand."""
+        if not any(special in text for special in self.vocabulary.specials):
+            return PIECES.findall(normalise(text))
+        parts = self.specials.split(text)  # every other part is a special string
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else PIECES.findall(normalise(part)))]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of the IDs joined by spaces, special ones included."""
         return " ".join([self.tokens[token_id] for token_id in ids])
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet, all in one trie."""
-        if len(self.ids) + len(words) > self.limit:
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that are not known yet, all in one trie."""
+        if len(self.ids) + len(pieces) > self.limit:
             self.ids.clear()
             self.decoded.clear()
-        specials = self.vocabulary.specials
-        new = {
-            word: [as_symbols(piece) for piece in PIECES.findall(normalise(word))]
-            for word in words - self.ids.keys() - specials.keys()
-        }
-        encoded = self.encoder.encode({piece for pieces in new.values() for piece in pieces})
-        ids = {word: [self.vocabulary.ids[token] for piece in new[word] for token in encoded[piece]] for word in new}
-        for word, found in [*ids.items(), *((special, [token_id]) for special, token_id in specials.items())]:
-            self.ids[word] = " ".join(map(str, found))
-            self.decoded[word] = self.decode(found)
+        specials, ids = self.vocabulary.specials, self.vocabulary.ids
+        new = {piece: as_symbols(piece) for piece in pieces - self.ids.keys() - specials.keys()}
+        encoded = self.encoder.encode(new.values())
+        for piece, symbols in new.items():
+            found = [ids[token] for token in encoded[symbols]]
+            self.ids[piece] = " ".join(map(str, found))
+            self.decoded[piece] = self.decode(found)
+        for special, token_id in specials.items():
+            self.ids[special], self.decoded[special] = str(token_id), special
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, the IDs joined by single spaces, and the IDs decoded."""
         split = list(map(self.split, texts))
         self.learn(set().union(*split))
         results = []
-        for words in split:
-            ids = " ".join(map(self.ids.__getitem__, words))
-            results.append((ids.count(" ") + bool(ids), ids, " ".join(map(self.decoded.__getitem__, words))))
+        for pieces in split:
+            ids = " ".join(map(self.ids.__getitem__, pieces))
+            results.append((ids.count(" ") + bool(ids), ids, " ".join(map(self.decoded.__getitem__, pieces))))
         return results
 
 
