@@ -15,6 +15,7 @@ import struct
 import zlib
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -32,32 +33,63 @@ ID_BYTES = 4
 class IdEncoder:
     """Texts to token IDs (little-endian unsigned 32-bit), each distinct part between spaces tokenised once."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.specials = re.compile("(" + "|".join(map(re.escape, read_vocabulary(path).specials)) + ")")
+        self.specials = list(read_vocabulary(path).specials)
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
+        vocabulary = read_vocabulary(path).ids
+        # Bytes of each token, which is written with one symbol per byte.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.limit = limit
         self.spaced: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding.ids)}I", *encoding.ids) for encoding in encodings]
+        return [np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings]
+
+    def part_ids(self, parts: list[str], together: int = 500) -> list[bytes]:
+        """IDs of parts that each follow a space; many are tokenised as one text, and cut where their bytes end."""
+        if any(" " in special for special in self.specials):
+            return self.ids([" " + part for part in parts])
+        found = []
+        for at in range(0, len(parts), together):
+            some = parts[at : at + together]
+            [ids] = self.ids([" " + " ".join(some)])
+            ends = np.cumsum([len(part.encode("utf-8")) + 1 for part in some])
+            cuts = np.searchsorted(np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)]), ends) + 1
+            places = [0, *(cuts * ID_BYTES).tolist()]
+            found += [ids[start:end] for start, end in zip(places, places[1:])]
+        return found
+
+    def segments(self, text: str) -> list[str]:
+        """The text cut around its special strings, which are tokenised as they stand."""
+        return self.cut.split(text) if any(special in text for special in self.specials) else [text]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        # Odd segments are special strings; they are tokenised as they stand.
-        split = [[parts_after_spaces(segment) for segment in self.specials.split(text)] for text in texts]
-        parts = set().union(*(segment[1:] for segments in split for segment in segments))
-        if len(self.spaced) + len(parts) > self.limit:
-            self.spaced.clear()
+        cut = list(map(self.segments, texts))
+        split = [parts_after_spaces(segment) for segments in cut for segment in segments]
+        # What begins a segment follows no space.
+        firsts = self.ids([parts[0] for parts in split])
+        for parts in split:
+            parts[0] = ""
+        parts = set().union(*split)
+        parts.discard("")
+        self.learn(parts)
+        # An empty part is the space itself, except for the segment's first part.
+        get = self.spaced.__getitem__
+        encoded = iter([first + b"".join(map(get, parts[1:])) for first, parts in zip(firsts, split)])
+        return [b"".join([next(encoded) for _ in segments]) for segments in cut]
+
+    def learn(self, parts: set[str]) -> None:
+        """Tokenise the parts that are not known yet, each after its space."""
+        if len(self.spaced) + len(parts) > self.limit or not self.spaced:
+            self.spaced = dict(zip([""], self.ids([" "])))
         new = list(parts - self.spaced.keys())
-        self.spaced.update(zip(new, self.ids([" " + part for part in new])))
-        firsts = iter(self.ids([segment[0] for segments in split for segment in segments]))
-        return [
-            b"".join([ids for segment in segments for ids in (next(firsts), *map(self.spaced.__getitem__, segment[1:]))])
-            for segments in split
-        ]
+        self.spaced.update(zip(new, self.part_ids(new)))
 
 
 @lru_cache(maxsize=2)
