@@ -9,12 +9,12 @@ sum of its words' scores, and each distinct word is scored only once.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from rollcall.llm.rows import TextFunction, map_texts
 
 UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def word_grams(word: str) -> list[str]:
@@ -154,26 +154,37 @@ def train(
     return model
 
 
+def choose_sample(labelled: DataFrame, rows: int) -> list[int]:
+    """Hashes (`_at`) of `rows` rows, or half as many more if rare languages need them; only hashes and labels are sorted.
+
+    Of languages that are rare among the first rows, the first ones of each are
+    taken instead, so that every label is learned.
+    """
+    marks = labelled.select("_at", "lang")
+    chosen = marks.orderBy("_at", "lang").limit(rows).collect()
+    if len(chosen) < rows:
+        return [row["_at"] for row in chosen]
+    least = max(1, rows // 30)
+    common = [lang for lang, count in Counter(row["lang"] for row in chosen).items() if count >= least]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_at"))
+    ranked = marks.where(~F.col("lang").isin(common)).withColumn("_place", place).where(F.col("_place") <= least)
+    rare = [row["_at"] for row in ranked.orderBy("_place", "_at", "lang").limit(rows // 2).collect()]
+    return [*[row["_at"] for row in chosen if row["lang"] in common][: rows - len(rare)], *rare]
+
+
 def train_on(docs: DataFrame, usable: Column, text_col: str, lang_col: str, id_col: str, rows: int = 3000) -> LanguageModel:
-    """Train on `rows` labelled rows at most, chosen evenly by a hash of the ID.
+    """Train on `rows` labelled rows at most, chosen evenly by a hash of the ID; every language is among them.
 
-    Of languages that are rare among these, the first rows of each are taken
-    instead, so that every label is learned (half as many rare ones as `rows`).
+    Only the chosen texts come to the driver. Rows that share an ID count as one,
+    with the smallest text.
     """
-    labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("_at"))
-    order = ["_at", "text", "lang"]
-    chosen = sample.orderBy(*order).limit(rows).collect()
-    if len(chosen) == rows:
-        least = max(1, rows // 30)
-        common = [lang for lang, count in Counter(row["lang"] for row in chosen).items() if count >= least]
-        ranked = sample.where(~F.col("lang").isin(common)).withColumn(
-            "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-        )
-        rare = ranked.where(F.col("_rank") <= least).orderBy("_rank", *order).limit(rows // 2).select(*order).collect()
-        frequent = [row for row in chosen if row["lang"] in common][: rows - len(rare)]
-        chosen = sorted([*frequent, *rare], key=lambda row: [row[name] for name in order])
-    return train([row["text"] for row in chosen], [row["lang"] for row in chosen])
+    labelled = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.xxhash64(id_col).alias("_at"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
+    )
+    chosen = docs.sparkSession.createDataFrame([(at,) for at in set(choose_sample(labelled, rows))], "_at long")
+    sample = labelled.join(F.broadcast(chosen), "_at").groupBy("_at").agg(F.min(F.struct("text", "lang")).alias("row"))
+    learned = [row["row"] for row in sorted(sample.collect())]
+    return train([row["text"] for row in learned], [row["lang"] for row in learned])
 
 
 def predict_languages(
