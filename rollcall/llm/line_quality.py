@@ -26,6 +26,8 @@ SHORT_LINE = 50
 # Line feeds, except those that wrap a sentence: after 30 characters or more without an end, before a small letter or
 # one of a script without capitals.
 LINE_BREAK = rf"\n(?!(?<=[^\n]{{30}}\n)(?<!{LINE_END}\r?\n)[ \t]*[\p{{Ll}}\p{{Lo}}])"
+# Notices are lines of their own; a longer line with such a phrase is prose about it.
+NOTICE_LINE = 100
 # Lower-case phrases of notices that pages repeat around their text.
 BOILERPLATE = [
     "all rights reserved",
@@ -99,7 +101,8 @@ def failed_line(line: Column, has_symbols: Column, has_separators: Column) -> Co
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     navigation = has_separators & (separators >= 3) & (separators * MENU_ENTRY >= F.char_length(line))
     unfinished = (F.char_length(line) < SHORT_LINE) & ~F.rtrim(line, F.lit(WHITE_SPACE)).rlike(f"{LINE_END}$")
-    return contains_any(line, BOILERPLATE) | navigation | symbols | unfinished
+    notice = (F.char_length(line) <= NOTICE_LINE) & contains_any(line, BOILERPLATE)
+    return notice | navigation | symbols | unfinished
 
 
 def clean_documents(

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_similar
 from rollcall.llm.html_blocks import page_blocks
 from rollcall.llm.jaccard_join import join_similar
-from rollcall.llm.language_id import predict_languages, train, train_on
+from rollcall.llm.language_id import choose_sample, predict_languages, train, train_on
 from rollcall.llm.line_quality import clean_documents
 from rollcall.llm.main_text import extract_main_text
 from rollcall.llm.nearest import nearest_neighbours
@@ -145,6 +145,13 @@ def test_quality_drops_menus_and_keeps_prose(spark):
     assert not found[2].kept and not found[2].base_failed
 
 
+def test_a_notice_fails_as_a_line_of_its_own_only(spark):
+    paragraph = "The library was released under the MIT License after " + " ".join(f"word{i}" for i in range(400)) + "."
+    text = f"Released under the MIT License.\n{paragraph}\nAll rights reserved."
+    row = clean_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.kept and row.clean_text == paragraph
+
+
 def test_quality_keeps_prose_with_quotes_and_middle_dots(spark):
     filler = [" ".join(f"mot{i}" for i in range(start, start + 60)) for start in (0, 100, 200)]
     lines = [
@@ -233,7 +240,7 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     rows = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).select("doc_id", "text", "lang").collect()
     learned, held_out = [r for r in rows if r.doc_id % 3], [r for r in rows if not r.doc_id % 3]
     model = train([r.text for r in learned], [r.lang for r in learned])
-    table = spark.createDataFrame([*((r.doc_id, r.text) for r in held_out), (-1, None), (-2, "12 !")], "doc_id long, text string")
+    table = spark.createDataFrame([*((r.doc_id, r.text) for r in held_out), (-1, None), (-2, "12 ½ ² !")], "doc_id long, text string")
     found = {row.doc_id: row for row in predict_languages(table, model).collect()}
     assert found[-1].lang_pred == found[-2].lang_pred == "und"
     assert np.mean([found[r.doc_id].lang_pred == r.lang for r in held_out]) > 0.97
@@ -270,6 +277,14 @@ def test_rare_languages_are_learned(spark):
     assert {row.doc_id: row.lang_pred for row in predict_languages(table, model).collect()} == {1: "common", 2: "rare"}
 
 
+def test_only_chosen_texts_are_learned_from(spark):
+    rows = [(i // 2, f"text {i}", "rare" if i > 190 else "common") for i in range(200)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string").withColumn("_at", F.xxhash64("id"))
+    chosen = choose_sample(labelled, 60)
+    assert len(chosen) <= 90 and labelled.where(F.col("_at").isin(chosen) & (F.col("lang") == "rare")).count()
+    assert train_on(labelled.limit(0), F.lit(True), "text", "lang", "id").languages == []
+
+
 def test_captures_of_a_shared_url_are_returned_block_by_block(spark, out_dir):
     pages = spark.createDataFrame([(i, None if i % 3 else f"http://a.example.org/{i}", "x") for i in range(90)], "page_id long, url string, html string")
     write_archive(pages, out_dir, block_lines=5)
