@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULT, RosterConfig
-from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, quality, registration, roster, sds
-from rollcall.plans.snapshots import entity_snapshot_records
+from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, quality, registration, roster, sds, updates
+from rollcall.plans.snapshots import load_snapshot
 from rollcall.functions.text import strip
 from rollcall.session import build_session, shared_dir
-from rollcall.sources.api import failed_urls, latest_success
-from rollcall.sources.csv_sink import write_group_csv, write_table
+from rollcall.sources.api import failed_urls
+from rollcall.sources.csv_sink import file_manifest, write_group_csv, write_table
+from rollcall.sources.entities import LOADED_TABLES
 from rollcall.sources.files import files_from_folder, report_files
-from rollcall.sources.schemas import ENTITY_TABLES, SNAPSHOT_SCHEMAS
 from rollcall.sources.snapshot import Snapshot, current_snapshot, new_version, publish_version, table_path, version_path
 from rollcall.streaming import responses as streams
 
@@ -116,6 +116,9 @@ def clever_file_conversion_job(
     for r in counts.collect():
         folders.setdefault(r["file"], []).append(r["source_dir"])
     for name, df in outputs.items():
+        if name == "enrollments":
+            _copy_enrollments(parsed, output_dir, folders.get(name, []))
+            continue
         cols = [c for c in df.columns if c not in ("source_dir", "row_no")]
         if "row_no" not in df.columns:
             df = df.withColumn("row_no", F.lit(0))
@@ -133,6 +136,88 @@ def clever_file_conversion_job(
     return counts
 
 
+def _copy_enrollments(parsed: DataFrame, output_dir: str, folders: list[str]) -> None:
+    """Write the enrollments exports with every column that they have, whatever it is.
+
+    Folders are written together by header, of which there are few.
+    """
+    rows = parsed.where(F.col("kind") == "enrollments")
+    headers = [row["header"] for row in rows.select("header").distinct().collect()]
+    filled = {row["source_dir"] for row in rows.select("source_dir").distinct().collect()}
+    for header in headers or [["School_id", "Section_id", "Student_id"]]:
+        names = {f"c{i}": name for i, name in enumerate(header)}
+        cells = [F.get("fields", F.lit(i)).alias(f"c{i}") for i in range(len(header))]
+        same = rows.where(F.col("header") == F.array(*map(F.lit, header))).select("source_dir", "row_no", *cells)
+        empty = [folder for folder in folders if folder not in filled] if header == (headers or [header])[0] else []
+        write_group_csv(
+            same, output_dir, "enrollments", "source_dir", list(names), sort_cols=["row_no"], headers=names, group_dir="{}", empty_groups=empty
+        )
+
+
+def csv_file_merge_job(
+    spark: SparkSession,
+    left_file: str,
+    right_file: str,
+    output_dir: str,
+    left_keys: list[str],
+    right_keys: list[str] | None = None,
+    how: str = "left",
+    sort_columns: list[str] | None = None,
+    left_key_defaults: list[str | None] | None = None,
+    right_key_defaults: list[str | None] | None = None,
+    general_default: str | None = None,
+) -> DataFrame:
+    """Join any two CSV files on chosen keys and write `merged/merged.csv` in the chosen order; all values stay text."""
+    left, right = (csvsql.file_table(files_from_folder(spark, path)) for path in (left_file, right_file))
+    merged = csvsql.csv_merge(
+        left, right, left_keys, right_keys, how, None, left_key_defaults, right_key_defaults, general_default
+    )
+    write_group_csv(merged.withColumn("_all", F.lit("merged")), output_dir, "merged", "_all", merged.columns, sort_cols=sort_columns, group_dir="{}")
+    return merged
+
+
+def exam_parent_report_job(
+    spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT, files_folder: str | None = None
+) -> DataFrame:
+    """Write final exam results with the parents' emails, one file per school, and list the unclear ones."""
+    snap = Snapshot(spark, input_dir)
+    scores = exams.exam_scores_final(_files(spark, input_dir, files_folder, "exams/"), cfg).withColumn("school_id", exams.school_of_report())
+    parents = registration.family_primary_parents(snap.families, snap.family_contacts)
+    shared_dir(spark, "exam-report")
+    report = exams.exam_parent_report(scores, snap.students, parents).checkpoint()
+    columns = [c for c in report.columns if c != "school_id"]
+    write_group_csv(report, output_dir, "exam_results", "school_id", columns, sort_cols=["StudentLastName", "StudentFirstName"])
+    write_table(report.where("n_students != 1"), os.path.join(output_dir, "_reports", "unclear_students"))
+    return report
+
+
+def feed_upload_changes_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
+    """Write which feed rows a later fetch would add, remove or change; the saved snapshot stays as it is."""
+    snap = Snapshot(spark, input_dir)
+    write_table(updates.feed_upload_changes(snap, snap.api_responses, cfg), os.path.join(output_dir, "changes"))
+    return spark.read.parquet(os.path.join(output_dir, "changes"))
+
+
+def feed_file_manifest_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
+    """Write the files of both feed exports and, beside them, a manifest read back from the files.
+
+    Files that hold another number of rows than their export counted are listed in `_reports`.
+    """
+    layouts = {"sds": sds_feed_export_job, "clever": clever_feed_export_job}
+    counted, found = [], []
+    for layout, export in layouts.items():
+        folder = os.path.join(output_dir, layout)
+        written = export(spark, input_dir, folder, cfg).toDF("school_id", "feed", "expected")
+        counted.append(written.select(F.lit(layout).alias("layout"), F.col("school_id").cast("long"), "feed", "expected"))
+        found.append(file_manifest(spark, folder).select(F.lit(layout).alias("layout"), "*"))
+    write_table(_union(found), os.path.join(output_dir, "manifest"))
+    manifest = spark.read.parquet(os.path.join(output_dir, "manifest"))
+    key = ["layout", "school_id", "feed"]
+    differing = manifest.join(_union(counted), key, "full").where(~F.col("rows").eqNullSafe(F.col("expected")))
+    write_table(differing, os.path.join(output_dir, "_reports", "differing_files"))
+    return manifest
+
+
 def student_account_sync_job(
     spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT
 ) -> DataFrame:
@@ -218,10 +303,13 @@ def exam_scores_conversion_job(
 
 
 def sql_over_csv_job(
-    spark: SparkSession, input_dir: str | None, output_dir: str, statement: str, files_folder: str | None = None
+    spark: SparkSession, input_dir: str | None, output_dir: str, statement: str, files_folder: str | None = None, skip_rows: int = 0
 ) -> DataFrame:
-    """Run one SQL statement over the ingested CSV tables and write the result with a header."""
-    result = csvsql.sql_over_csv(spark, _files(spark, input_dir, files_folder, "sql/"), statement)
+    """Run one SQL statement over the ingested CSV tables and write the result with a header.
+
+    `skip_rows` leaves out that many rows at the start of every file.
+    """
+    result = csvsql.sql_over_csv(spark, _files(spark, input_dir, files_folder, "sql/"), statement, skip_rows)
     write_table(result, os.path.join(output_dir, "result"), fmt="csv")
     return result
 
@@ -255,7 +343,7 @@ def entity_snapshot_load_job(
     `_reports/failed_urls` with `keep_going`.
     """
     current = current_snapshot(spark, output_dir)
-    complete = all(_exists(spark, os.path.join(table_path(current, t), "_SUCCESS")) for t in ENTITY_TABLES.values())
+    complete = all(_exists(spark, os.path.join(table_path(current, t), "_SUCCESS")) for t in LOADED_TABLES)
     if complete and not reload:
         return spark.read.parquet(os.path.join(current, "_records"))
     exists = _exists(spark, output_dir)
@@ -269,35 +357,24 @@ def entity_snapshot_load_job(
         if not keep_going:
             raise RuntimeError("some URLs have no successful response; rerun with keep_going to report them")
         write_table(failed, os.path.join(target, "_reports", "failed_urls"))
-    write_table(latest_success(responses), os.path.join(target, "_responses"))
-    records = entity_snapshot_records(responses)
-    write_table(records, os.path.join(target, "_records"))
-    stored = spark.read.parquet(os.path.join(target, "_records"))
-    for entity, table in ENTITY_TABLES.items():
-        write_table(entity_table(stored, entity, table), table_path(target, table))
+    stored = load_snapshot(responses, target)
     if version:
         publish_version(spark, output_dir, version)
     return stored
 
 
-def entity_table(records: DataFrame, entity: str, table: str) -> DataFrame:
-    """Long records of one entity pivoted into its declared snapshot schema."""
-    schema = SNAPSHOT_SCHEMAS[table]
-    rec = records.where(F.col("entity") == entity)
-    wide = rec.groupBy("school_id", "parent_id", "url", "pos").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("m"))
-    cols = []
-    for f in schema.fields:
-        if f.name == "school_id":
-            cols.append(F.col("school_id"))
-        elif f.name == "_pos":
-            cols.append(F.col("pos").cast("long").alias("_pos"))
-        elif f.name == "families_id" and entity == "family_contacts":
-            cols.append(F.col("parent_id").alias("families_id"))
-        elif f.dataType.typeName() in ("string", "long", "integer", "boolean"):
-            cols.append(F.try_element_at("m", F.lit(f.name)).try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return wide.select(*cols)
+def fetched_feed_export_job(
+    spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT, reload: bool = False, keep_going: bool = False
+) -> DataFrame:
+    """From landed responses to feed files: load a snapshot into `output_dir`/snapshot, then write its SDS 2.1 feeds.
+
+    A complete snapshot is reused unless `reload` asks for a new one, so a later
+    run makes new files without parsing again. Each run writes its files into a
+    new folder `feeds-<time>` beside the snapshot.
+    """
+    snapshot = os.path.join(output_dir, "snapshot")
+    entity_snapshot_load_job(spark, input_dir, snapshot, reload, keep_going)
+    return sds_feed_export_job(spark, snapshot, os.path.join(output_dir, f"feeds-{new_version()}"), cfg)
 
 
 def landed_response_latest_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -328,24 +405,40 @@ JOBS = {
     "entity_snapshot_load": entity_snapshot_load_job,
     "landed_response_latest": landed_response_latest_job,
     "fetch_status_daily": fetch_status_daily_job,
+    "fetched_feed_export": fetched_feed_export_job,
+    "feed_upload_changes": feed_upload_changes_job,
+    "feed_file_manifest": feed_file_manifest_job,
+    "exam_parent_report": exam_parent_report_job,
 }
 
 
 def main(argv: list[str] | None = None) -> int:
     """Command line: `python -m rollcall <job> --input <folder> --output <new folder>`."""
     parser = argparse.ArgumentParser(prog="rollcall", description="Roster data jobs on Spark")
-    parser.add_argument("job", choices=sorted(JOBS) + ["sql_over_csv", "csv_merge"])
+    parser.add_argument("job", choices=sorted(JOBS) + ["sql_over_csv", "csv_merge", "csv_file_merge"])
     parser.add_argument("--input", required=True, help="folder with the snapshot tables")
     parser.add_argument("--output", required=True, help="new folder for the results")
     parser.add_argument("--files-folder", help="read exported files from this folder instead of report_files")
     parser.add_argument("--query", help="SQL statement for sql_over_csv")
-    parser.add_argument("--join", default="left", help="inner or left, for csv_merge")
+    parser.add_argument("--skip-rows", type=int, default=0, help="rows left out at the start of every file, for sql_over_csv")
+    parser.add_argument("--join", default="left", help="inner or left, for csv_merge and csv_file_merge")
+    parser.add_argument("--right", help="second file of csv_file_merge; --input is the first")
+    parser.add_argument("--keys", nargs="+", help="key columns of csv_file_merge")
+    parser.add_argument("--right-keys", nargs="+", help="key columns of the second file, if they have other names")
+    parser.add_argument("--sort", nargs="+", help="columns that the merged file is sorted by")
+    parser.add_argument("--key-defaults", nargs="+", help="values for missing keys of the first file")
+    parser.add_argument("--right-key-defaults", nargs="+", help="values for missing keys of the second file")
+    parser.add_argument("--default", help="value for all other missing values of both files")
     parser.add_argument("--reload", action="store_true")
     parser.add_argument("--keep-going", action="store_true")
     parser.add_argument("--group-prefix", help="display-name prefix of groups to delete (account_plans)")
     parser.add_argument("--add-to-group", help="directory group for created accounts (account_plans)")
     parser.add_argument("--teacher-password", help="initial password of teachers in the Clever files")
     parser.add_argument("--exam-school-name", help="school name written into the exam score table")
+    parser.add_argument("--student-domain", default=DEFAULT.student_domain, help="mail domain of student accounts, with its @")
+    parser.add_argument("--staff-domain", default=DEFAULT.staff_domain, help="mail domain of staff accounts, with its @")
+    parser.add_argument("--school-number", default=DEFAULT.school_number, help="school number of converted schools files")
+    parser.add_argument("--principal-email", default=DEFAULT.principal_email, help="principal email of converted schools files")
     parser.add_argument("--strict", action="store_true", help="feed exports fail on a school without one record or principal")
     parser.add_argument("--master", help="Spark master; leave unset on a cluster")
     args = parser.parse_args(argv)
@@ -356,16 +449,26 @@ def main(argv: list[str] | None = None) -> int:
         add_to_group=args.add_to_group,
         teacher_password=args.teacher_password,
         exam_school_name=args.exam_school_name,
+        student_domain=args.student_domain,
+        staff_domain=args.staff_domain,
+        school_number=args.school_number,
+        principal_email=args.principal_email,
     )
     if args.job == "sql_over_csv":
-        sql_over_csv_job(spark, args.input, args.output, args.query, args.files_folder)
+        sql_over_csv_job(spark, args.input, args.output, args.query, args.files_folder, args.skip_rows)
+    elif args.job == "csv_file_merge":
+        keys = {"left_keys": args.keys, "right_keys": args.right_keys, "sort_columns": args.sort}
+        defaults = {"left_key_defaults": args.key_defaults, "right_key_defaults": args.right_key_defaults, "general_default": args.default}
+        csv_file_merge_job(spark, args.input, args.right, args.output, how=args.join, **keys, **defaults)
     elif args.job == "csv_merge":
         csv_merge_job(spark, args.input, args.output, args.join, args.files_folder)
     elif args.job == "entity_snapshot_load":
         entity_snapshot_load_job(spark, args.input, args.output, args.reload, args.keep_going)
+    elif args.job == "fetched_feed_export":
+        fetched_feed_export_job(spark, args.input, args.output, cfg, args.reload, args.keep_going)
     elif args.job == "csv_batch_ingest":
         csv_batch_ingest_job(spark, args.input, args.output, files_folder=args.files_folder)
-    elif args.job in ("clever_file_conversion", "exam_scores_conversion"):
+    elif args.job in ("clever_file_conversion", "exam_scores_conversion", "exam_parent_report"):
         JOBS[args.job](spark, args.input, args.output, cfg, files_folder=args.files_folder)
     elif args.job in ("sds_feed_export", "clever_feed_export"):
         JOBS[args.job](spark, args.input, args.output, cfg, strict=args.strict)

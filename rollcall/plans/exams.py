@@ -130,6 +130,46 @@ def exam_scores_conversion(files: DataFrame, cfg: RosterConfig = DEFAULT) -> Dat
     )
 
 
+def exam_parent_report(scores: DataFrame, students: DataFrame, parents: DataFrame) -> DataFrame:
+    """Exam results with the student and the parents' emails, for mailing them.
+
+    `scores` has a school_id and the score columns, `parents` the primary parents
+    per family. A result belongs to the student of its school whose first and
+    last name are the reported ones. If there is none or more than one, ID, code
+    and emails stay null, so that no result goes to a wrong family; n_students
+    tells which of the two it was.
+    """
+    reported = [F.col("school_id"), F.col("StudentFirstName"), F.col("StudentLastName")]
+    named = students.select("school_id", strip("FirstName").alias("_first"), strip("LastName").alias("_last"), "ID", "StudentCode", "FamilyID")
+    known = named.groupBy("school_id", "_first", "_last").agg(
+        F.count(F.lit(1)).alias("n_students"), F.min(F.struct("ID", "StudentCode", "FamilyID")).alias("student")
+    )
+    match = [F.col("s.school_id") == F.col("k.school_id"), F.col("StudentFirstName") == F.col("_first"), F.col("StudentLastName") == F.col("_last")]
+    found = scores.alias("s").join(known.alias("k"), match, "left").select(
+        "s.*", F.coalesce("n_students", F.lit(0)).cast("long").alias("n_students"), F.when(F.col("n_students") == 1, F.col("student")).alias("student")
+    )
+    emails = ["PrimaryParentEmail", "SecondaryParentEmail", "TertiaryParentEmail"]
+    families = parents.select(F.col("school_id").alias("_school"), "family_id", *emails).dropDuplicates(["_school", "family_id"])
+    # Results without a student have keys of their own, so that they don't meet on one task.
+    family = F.coalesce("student.FamilyID", F.concat(F.lit("\u0000"), F.xxhash64(*reported).cast("string")))
+    mailed = found.withColumn("_family", family).join(
+        families, (F.col("school_id") == F.col("_school")) & (F.col("_family") == F.col("family_id")), "left"
+    )
+    return mailed.select(
+        "school_id",
+        *[c for c in SCORE_COLUMNS if c != "Schule"],
+        "n_students",
+        F.col("student.ID").alias("student_id"),
+        F.col("student.StudentCode").alias("StudentCode"),
+        *emails,
+    )
+
+
+def school_of_report(path: str = "path") -> F.Column:
+    """The school in whose folder an exam report lies."""
+    return F.regexp_extract(path, r"school_(\d+)/", 1).try_cast("bigint")
+
+
 def reports_without_results(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
     """Exam reports that lack the results table or its headers (they give no rows)."""
     html = files.where(F.col("path").startswith("exams/") & F.col("path").endswith(".html")).select("path", "content")

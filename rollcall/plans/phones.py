@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import e164, present
 from rollcall.operators.contacts import PHONE_FIELDS
-from rollcall.operators.dedup import last_wins
 from rollcall.plans.sql import strip_sql
 
 
@@ -16,12 +15,13 @@ def contact_phone_normalization(family_contacts: DataFrame) -> DataFrame:
 
     The shape rule stands in for per-country numbering metadata: it accepts
     North American numbers with valid area and exchange digits and
-    international numbers of 8-15 digits after '+'.
+    international numbers of 8-15 digits after '+'. Repeated contacts give one
+    row for each different number.
     """
     long = family_contacts.unpivot(
-        ["school_id", "families_id", "ID", "_pos"], list(PHONE_FIELDS), "field", "raw"
+        ["school_id", "families_id", "ID"], list(PHONE_FIELDS), "field", "raw"
     ).where(present("raw"))
-    one = last_wins(long, ["school_id", "families_id", "ID", "field"], ["_pos"], ["raw"])
+    one = long.distinct()
     normalised = e164("raw")
     return one.select(
         "school_id",
@@ -40,12 +40,11 @@ _NANP = "regexp_full_match(right(d, 10), '[2-9][0-9]{2}[2-9][0-9]{6}')"
 
 CONTACT_PHONE_NORMALIZATION_SQL = f"""
 WITH p AS (
-    SELECT school_id, families_id, ID, 'CellPhone' AS field, CellPhone AS raw, _pos FROM family_contacts
-    UNION ALL SELECT school_id, families_id, ID, 'WorkPhone', WorkPhone, _pos FROM family_contacts
-    UNION ALL SELECT school_id, families_id, ID, 'HomePhone', HomePhone, _pos FROM family_contacts),
+    SELECT school_id, families_id, ID, 'CellPhone' AS field, CellPhone AS raw FROM family_contacts
+    UNION ALL SELECT school_id, families_id, ID, 'WorkPhone', WorkPhone FROM family_contacts
+    UNION ALL SELECT school_id, families_id, ID, 'HomePhone', HomePhone FROM family_contacts),
 l AS (
-    SELECT school_id, families_id, ID AS contact_id, field, first(raw ORDER BY _pos DESC NULLS LAST, raw DESC) AS raw
-    FROM p WHERE raw IS NOT NULL AND raw <> '' GROUP BY school_id, families_id, ID, field),
+    SELECT DISTINCT school_id, families_id, ID AS contact_id, field, raw FROM p WHERE raw IS NOT NULL AND raw <> ''),
 e AS (SELECT *, regexp_replace(raw, '[^0-9]', '', 'g') AS d, starts_with({strip_sql('raw')}, '+') AS plus FROM l),
 v AS (
     SELECT *, CASE

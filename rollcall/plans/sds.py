@@ -8,6 +8,8 @@ Each function maps snapshot DataFrames to one feed DataFrame keyed by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -303,6 +305,17 @@ def sds_feeds(snap, cfg: RosterConfig = DEFAULT) -> dict[str, DataFrame]:
     }
 
 
+def feed_rows(feeds: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all feeds in one table: school_id, feed, and cells (the columns in feed order, as text)."""
+    parts = [
+        df.select(
+            "school_id", F.lit(name).alias("feed"), F.array(*[F.col(c).cast("string") for c in df.columns if c != "school_id"]).alias("cells")
+        )
+        for name, df in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def feed_row_counts(feeds: dict[str, DataFrame], school_col: str = "school_id") -> DataFrame:
     """(school_id, feed, rows) for every school and feed with at least one row."""
     parts = [

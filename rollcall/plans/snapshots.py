@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.sources.api import is_success, latest_success, record_fields, response_records
+from rollcall.sources.csv_sink import write_table
+from rollcall.sources.entities import ENTITY_URLS, entity_table, snapshot_tables
 from rollcall.sources.schemas import ENTITY_TABLES, SNAPSHOT_SCHEMAS
+from rollcall.sources.snapshot import table_path
 
 
 def entity_snapshot_records(responses: DataFrame) -> DataFrame:
@@ -18,6 +23,28 @@ def entity_snapshot_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def load_snapshot(responses: DataFrame, target: str) -> DataFrame:
+    """Write a new snapshot of all sixteen entities to `target`; returns its records, one row per field.
+
+    The chosen responses are parsed once. Every entity gets a table of its own in
+    `_entities`, also without records, and the tables that the feeds and reports
+    read are joined from these.
+    """
+    spark = responses.sparkSession
+
+    def stored(table: DataFrame, *path: str) -> DataFrame:
+        folder = os.path.join(target, *path)
+        write_table(table, folder)
+        return spark.read.schema(table.schema).parquet(folder)
+
+    chosen = stored(latest_success(responses), "_responses")
+    parsed = stored(response_records(chosen), "_parsed")
+    entities = {name: stored(entity_table(parsed, name), "_entities", f"{name}.parquet") for name in ENTITY_URLS}
+    for name, table in snapshot_tables(entities.__getitem__).items():
+        write_table(table, table_path(target, name))
+    return stored(record_fields(parsed), "_records")
+
+
 def failed_fetch_report(responses: DataFrame) -> DataFrame:
     """URLs that failed at least once, and whether a later success recovered them."""
     err = ~is_success()

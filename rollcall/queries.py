@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall import jobs
 from rollcall.config import DEFAULT
 from rollcall.operators.years import current_years
 from rollcall.plans import (
@@ -24,10 +25,11 @@ from rollcall.plans import (
     roster,
     sds,
     snapshots,
+    updates,
 )
 from rollcall.sources import html
 from rollcall.sources.files import report_files
-from rollcall.session import apply_conf
+from rollcall.session import apply_conf, shared_dir
 from rollcall.sources.snapshot import Snapshot, table_path
 from rollcall.streaming import responses
 
@@ -402,6 +404,22 @@ def csv_merge_inner(spark: SparkSession, root: str) -> DataFrame:
     return csvsql.school_merge(_files(spark, root), "inner")
 
 
+def csv_merge_any_files(spark: SparkSession, root: str) -> DataFrame:
+    """Exported class sections merged with their teachers."""
+    return csvsql.sections_with_teachers(_files(spark, root))
+
+
+def family_fee_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Late-pickup fees against payments per family, without the first row of every file."""
+    return csvsql.sql_over_csv(spark, _files(spark, root), csvsql.FAMILY_FEE_BALANCE, skip_rows=1)
+
+
+def feed_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """File name, rows and bytes of every feed file, read back after both exports have written them."""
+    apply_conf(spark)
+    return jobs.feed_file_manifest_job(spark, root, shared_dir(spark, "feed-files"))
+
+
 def csv_merge_left(spark: SparkSession, root: str) -> DataFrame:
     """Grades left-joined with fees per school, null keys matching."""
     return csvsql.school_merge(_files(spark, root), "left")
@@ -450,6 +468,11 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_diff(_responses(spark, root), _snap(spark, root))
 
 
+def feed_upload_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows that the later fetch would add, remove or change."""
+    return updates.feed_upload_changes(_snap(spark, root), _responses(spark, root))
+
+
 def landed_response_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current successful response per URL, kept by a streaming upsert."""
     apply_conf(spark)

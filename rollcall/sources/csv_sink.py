@@ -185,3 +185,22 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def file_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What lies in a folder of feed files: school_id, feed, file_name, rows (without the header) and bytes of each file."""
+    options = {"header": "false", "multiLine": "true", "quote": '"', "escape": '"', "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    path = F.col("_metadata.file_path")
+    lines = spark.read.schema("first string").options(**options).csv(out_dir).select(path.alias("path"), F.col("_metadata.file_size").alias("bytes"))
+    name = F.substring_index("path", "/", -1)
+    return (
+        lines.groupBy("path", "bytes")
+        .agg((F.count(F.lit(1)) - 1).alias("rows"))
+        .select(
+            F.regexp_extract("path", r"/school_([^/]+)/[^/]*$", 1).try_cast("bigint").alias("school_id"),
+            F.regexp_replace(name, r"\.csv$", "").alias("feed"),
+            name.alias("file_name"),
+            "rows",
+            "bytes",
+        )
+    )

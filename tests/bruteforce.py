@@ -530,17 +530,9 @@ def clever_sections(classes, years):
 
 
 def contact_phones(contacts):
-    out: dict = {}
-    for c in contacts:
-        for field in ("CellPhone", "WorkPhone", "HomePhone"):
-            v = c[field]
-            if present(v):
-                pick_last(out, (c["school_id"], c["families_id"], c["ID"], field), (c["_pos"],), (v,))
-    rows = []
-    for k, (_, (raw,)) in out.items():
-        e = e164(raw)
-        rows.append(k + (raw, e, e is not None))
-    return rows
+    fields = ("CellPhone", "WorkPhone", "HomePhone")
+    numbers = {(c["school_id"], c["families_id"], c["ID"], field, c[field]) for c in contacts for field in fields if present(c[field])}
+    return [(*number, e164(number[-1]), e164(number[-1]) is not None) for number in numbers]
 
 
 def family_contact_problems(families, contacts):

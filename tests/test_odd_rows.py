@@ -34,7 +34,7 @@ KEYS = {
     "family_directory": ["school_id", "Code"],
     "family_primary_parents": ["family_id"],
     "custom_field_values": ["student_id"],
-    "contact_phone_normalization": ["school_id", "families_id", "contact_id", "field"],
+    "contact_phone_normalization": ["school_id", "families_id", "contact_id", "field", "raw"],
     "plan_create_accounts": ["user_principal_name"],
     "plan_account_state": ["Id"],
     "landed_response_latest": ["url"],

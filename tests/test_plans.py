@@ -62,6 +62,7 @@ PER_SCHOOL_SIDES = {
     "sds_academic_sessions",
     "sds_courses",
     "sds_feed_export",
+    "feed_upload_changes",
     "clever_schools",
     "clever_sections",
     "clever_feed_export",
