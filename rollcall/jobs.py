@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULT, RosterConfig
-from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, quality, registration, roster, sds, updates
+from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, households, quality, registration, resume, roster, sds, updates
 from rollcall.plans.snapshots import load_snapshot
 from rollcall.functions.text import strip
 from rollcall.session import build_session, shared_dir
@@ -198,6 +198,26 @@ def feed_upload_changes_job(spark: SparkSession, input_dir: str, output_dir: str
     return spark.read.parquet(os.path.join(output_dir, "changes"))
 
 
+def load_resume_plan_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the requests that a full load still needs, and per school whether its load is complete."""
+    write_table(resume.load_resume_plan(Snapshot(spark, input_dir).api_responses), os.path.join(output_dir, "plan"))
+    plan = spark.read.parquet(os.path.join(output_dir, "plan"))
+    waiting = F.col("state").isin("missing", "failed")
+    write_table(plan.where(waiting), os.path.join(output_dir, "next_requests"))
+    schools = plan.groupBy("school_id").agg(F.count_if(waiting).alias("waiting")).withColumn("complete", F.col("waiting") == 0)
+    write_table(schools, os.path.join(output_dir, "_reports", "schools"))
+    return plan
+
+
+def household_mailing_list_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the mailing list, one row per household, and the households without an email."""
+    snap = Snapshot(spark, input_dir)
+    write_table(households.household_mailing_list(snap.families, snap.family_contacts), os.path.join(output_dir, "households"))
+    listed = spark.read.parquet(os.path.join(output_dir, "households"))
+    write_table(listed.where(F.size("emails") == 0), os.path.join(output_dir, "_reports", "without_email"))
+    return listed
+
+
 def feed_file_manifest_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: RosterConfig = DEFAULT) -> DataFrame:
     """Write the files of both feed exports and, beside them, a manifest read back from the files.
 
@@ -409,6 +429,8 @@ JOBS = {
     "feed_upload_changes": feed_upload_changes_job,
     "feed_file_manifest": feed_file_manifest_job,
     "exam_parent_report": exam_parent_report_job,
+    "load_resume_plan": load_resume_plan_job,
+    "household_mailing_list": household_mailing_list_job,
 }
 
 
@@ -472,7 +494,7 @@ def main(argv: list[str] | None = None) -> int:
         JOBS[args.job](spark, args.input, args.output, cfg, files_folder=args.files_folder)
     elif args.job in ("sds_feed_export", "clever_feed_export"):
         JOBS[args.job](spark, args.input, args.output, cfg, strict=args.strict)
-    elif args.job in ("landed_response_latest", "fetch_status_daily"):
+    elif args.job in ("landed_response_latest", "fetch_status_daily", "load_resume_plan", "household_mailing_list"):
         JOBS[args.job](spark, args.input, args.output)
     else:
         JOBS[args.job](spark, args.input, args.output, cfg)

@@ -19,9 +19,11 @@ from rollcall.plans import (
     conversion,
     csvsql,
     exams,
+    households,
     phones,
     quality,
     registration,
+    resume,
     roster,
     sds,
     snapshots,
@@ -473,6 +475,17 @@ def feed_upload_changes(spark: SparkSession, root: str) -> DataFrame:
     return updates.feed_upload_changes(_snap(spark, root), _responses(spark, root))
 
 
+def load_resume_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every API request of a full load, with what has landed for it."""
+    return resume.load_resume_plan(_responses(spark, root))
+
+
+def household_mailing_list(spark: SparkSession, root: str) -> DataFrame:
+    """Households with their families, students and emails."""
+    s = _snap(spark, root)
+    return households.household_mailing_list(s.families, s.family_contacts)
+
+
 def landed_response_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current successful response per URL, kept by a streaming upsert."""
     apply_conf(spark)
