@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULT, FINAL_EXAM_HEADERS, RosterConfig
 from rollcall.functions.text import strip
+from rollcall.session import shared_dir
 from rollcall.sources.html import html_table_cells
 
 SCORE_COLUMNS = [
@@ -123,8 +124,12 @@ def exam_scores_final(files: DataFrame, cfg: RosterConfig = DEFAULT, cells: Data
 def exam_scores_conversion(files: DataFrame, cfg: RosterConfig = DEFAULT) -> DataFrame:
     """Raw and final reports anywhere below the exams folder, in one table."""
     html = files.where(F.col("path").startswith("exams/") & F.col("path").endswith(".html"))
-    raw = exam_scores_raw(html, cfg)
-    final = exam_scores_final(html, cfg)
+    # Both kinds of report are parsed once, into the shared folder.
+    shared_dir(files.sparkSession, "exam-cells")
+    tables = F.col("table_no").isin(cfg.raw_exam_table, cfg.final_exam_table)
+    cells = html_table_cells(html.where(F.col("path").rlike("/(raw|final)/"))).where(tables).checkpoint()
+    raw = exam_scores_raw(html, cfg, cells.where(F.col("path").contains("/raw/")))
+    final = exam_scores_final(html, cfg, cells.where(F.col("path").contains("/final/")))
     return raw.withColumn("source", F.lit("raw")).unionByName(final.withColumn("source", F.lit("final"))).select(
         "path", "row_no", "source", *SCORE_COLUMNS
     )

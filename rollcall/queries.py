@@ -388,7 +388,9 @@ def convert_guardians(spark: SparkSession, root: str) -> DataFrame:
 def clever_file_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per exported folder and converted file."""
     files = _files(spark, root)
-    return conversion.conversion_counts(files, conversion.converted_files(files, DEFAULT))
+    shared_dir(spark, "conversion")
+    parsed = conversion.parsed_exports(files).checkpoint()
+    return conversion.conversion_counts(files, conversion.converted_files(files, DEFAULT, parsed))
 
 
 def csv_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
