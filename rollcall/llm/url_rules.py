@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from rollcall.session import shared_dir
 
 WORD = 64
-MAX_WORDS = 1 << 16  # A filter has at most 4 million bits (512 KB), whatever the number of rules.
 HASHES = 3
 
 
@@ -50,7 +49,8 @@ def build_filter(keys: DataFrame, level: int, words: int) -> list[int]:
 
 def in_filter(key: Column, level: int, made: list[int]) -> Column:
     """Whether a key may be in the filter of a level."""
-    table = F.lit(made).cast("array<bigint>")
+    # One constant, however long: Spark turns it into an array once, while it plans the query.
+    table = F.split(F.lit(",".join(map(str, made))), ",").cast("array<bigint>")
     tests = [
         F.getbit(F.get(table, F.floor(at / WORD).cast("int")), (at % WORD).cast("int")) == 1
         for at in _positions(key, level, len(made))
@@ -58,12 +58,12 @@ def in_filter(key: Column, level: int, made: list[int]) -> Column:
     return reduce(Column.__and__, tests)
 
 
-def filter_words(keys: int) -> int:
+def filter_words(keys: int, max_words: int) -> int:
     """Words for a filter of `keys` keys: 16 bits each, a power of two up to the largest size."""
-    return min(MAX_WORDS, 1 << max(2, (max(keys, 1) * 16 // WORD).bit_length()))
+    return min(max_words, 1 << max(2, (max(keys, 1) * 16 // WORD).bit_length()))
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame, levels: int = 40) -> list[list[int]]:
+def build_cascade(universe: DataFrame, listed: DataFrame, levels: int = 40, max_words: int = 1 << 20) -> list[list[int]]:
     """Filters that tell the `listed` keys from all other keys of the `universe` (both in column `key`).
 
     What each level lets through by mistake is kept as a table in the shared folder.
@@ -74,9 +74,9 @@ def build_cascade(universe: DataFrame, listed: DataFrame, levels: int = 40) -> l
     size = inside.count()
     while size:
         if len(cascade) == levels:
-            raise ValueError(f"{size} keys are still mixed up after {levels} filters; allow larger filters")
+            raise ValueError(f"{size} keys are still mixed up after {levels} filters; raise max_words")
         level = len(cascade)
-        cascade.append(build_filter(inside, level, filter_words(size)))
+        cascade.append(build_filter(inside, level, filter_words(size, max_words)))
         path = shared_dir(spark, f"filter-level-{level}")
         outside.where(in_filter(F.col("key"), level, cascade[-1])).write.parquet(path)
         inside, outside = spark.read.schema("key string").parquet(path), inside
@@ -103,7 +103,11 @@ def rule_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame,
+    rules: Sequence[tuple[str, str]],
+    id_col: str = "page_id",
+    url_col: str = "url",
+    max_words: int = 1 << 20,
 ) -> DataFrame:
     """Judge every URL: ID, host, path, rule, verdict ('allow' or 'block').
 
@@ -112,6 +116,8 @@ def judge_urls(
     of several the longest wins. URLs without a rule are allowed, and so are
     null URLs and texts without '://', whose host and path are ''. Repeated rows
     each give a row; an empty table gives no rows; other columns are ignored.
+    A filter has at most `max_words` words of 64 bits (8 MB by default), enough
+    for four million keys at a low rate of mistakes; more keys take more filters.
     """
     spark = pages.sparkSession
     host, path = split_url(F.col(url_col))
@@ -121,8 +127,8 @@ def judge_urls(
     listed = spark.createDataFrame(list(rules), "verdict string, key string")
     keys = rule_keys(F.col("host"), F.col("path"), sorted({len(rule) - rule.index("/") for _, rule in rules}))
     universe = split.select("host", "path").distinct().select(F.explode(keys).alias("key")).distinct()
-    known = build_cascade(universe, listed.select("key"))
-    blocking = build_cascade(listed.select("key"), listed.where("verdict = 'block'").select("key"))
+    known = build_cascade(universe, listed.select("key"), max_words=max_words)
+    blocking = build_cascade(listed.select("key"), listed.where("verdict = 'block'").select("key"), max_words=max_words)
     fitting = F.transform(
         F.filter(keys, lambda key: in_cascade(key, known)), lambda key: F.struct(F.char_length(key).alias("n"), key.alias("key"))
     )

@@ -30,7 +30,7 @@ from rollcall.llm.nearest import nearest_neighbours
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.trie_codec import encode_texts
-from rollcall.llm.url_rules import judge_urls
+from rollcall.llm.url_rules import build_cascade, in_cascade, judge_urls
 from rollcall.llm.vocabulary import tokenizer_path
 from rollcall.llm.web_archive import find_captures, read_captures, write_archive
 
@@ -201,6 +201,16 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_a_cascade_tells_listed_keys_apart(spark):
+    """Small filters, so that several levels are needed."""
+    keys = spark.range(0, 3000).select(F.concat(F.lit("k"), "id").alias("key"))
+    listed = keys.where(F.xxhash64("key") % 3 == 0)
+    cascade = build_cascade(keys, listed, max_words=128)
+    found = {row.key for row in keys.where(in_cascade(F.col("key"), cascade)).collect()}
+    assert len(cascade) > 2 and found == {row.key for row in listed.collect()}
+    assert judge_urls(keys.limit(0).select(F.lit(1).alias("page_id"), F.col("key").alias("url")), [("block", "net/")]).count() == 0
+
+
 def test_archive_round_trip(spark, out_dir):
     long = "<p>" + "same text " * 30
     pages = [(5, "http://b.example.org/x", long), (3, "http://a.example.org/", long), (4, None, None), (6, "http://a.example.org/", "é"), (7, "u", "é")]
