@@ -46,7 +46,7 @@ def texts() -> list[tuple]:
     return list(enumerate([*made, *made[:40], None, "", "-- !", "The THE the", "the " * 5000]))
 
 
-def test_ranks_match_scores_of_all_documents(spark, texts, monkeypatch):
+def test_ranks_match_scores_of_all_documents(spark, texts):
     items = [(i, text) for i, (_, text) in enumerate(texts[::25])] + [(900, None), (901, ""), (902, "unknown"), (903, "THE!")]
     docs = spark.createDataFrame([(*row, 1, "x", 2) for row in texts], DOCS)
     asked = spark.createDataFrame([(*row, "x", 1) for row in items], ITEMS)
