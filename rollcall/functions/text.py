@@ -95,10 +95,10 @@ def _any(conds) -> Column:
     return out
 
 
-def student_address(first, last, domain: str | None = STUDENT_DOMAIN) -> Column:
+def student_address(first, last, domain: str | Column | None = STUDENT_DOMAIN) -> Column:
     """first.surname@domain from raw names; a null name gives null."""
     parts = [first_name_part(first), F.lit("."), surname_part(last)]
-    if domain:
+    if domain is not None:
         parts.append(F.lit(domain))
     return F.concat(*parts)
 
@@ -113,7 +113,7 @@ def roster_student_address(first, last, domain: str = STUDENT_DOMAIN) -> Column:
     )
 
 
-def staff_address(first, last, email, domain: str, include_domain: bool = True) -> Column:
+def staff_address(first, last, email, domain: str | Column, include_domain: bool = True) -> Column:
     """The stripped email when it ends with the staff domain, else first.surname.
 
     Without the domain, every occurrence of the domain is removed from a kept

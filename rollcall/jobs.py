@@ -13,12 +13,29 @@ import argparse
 import os
 import sys
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULT, RosterConfig
-from rollcall.plans import accounts, checks, clever, conversion, csvsql, exams, households, quality, registration, resume, roster, sds, updates
+from rollcall.plans import (
+    accounts,
+    checks,
+    clever,
+    conversion,
+    csvsql,
+    exams,
+    history,
+    households,
+    quality,
+    registration,
+    resume,
+    roster,
+    school_settings,
+    sds,
+    updates,
+)
 from rollcall.plans.snapshots import load_snapshot
 from rollcall.functions.text import strip
 from rollcall.session import build_session, shared_dir
@@ -110,7 +127,11 @@ def clever_file_conversion_job(
     # checkpoint folder) lets all seven outputs read it without re-parsing.
     shared_dir(spark, "conversion")
     parsed = conversion.parsed_exports(files).checkpoint()
-    outputs = conversion.converted_files(files, cfg, parsed)
+    return _write_converted(files, parsed, conversion.converted_files(files, cfg, parsed), output_dir)
+
+
+def _write_converted(files: DataFrame, parsed: DataFrame, outputs: dict[str, DataFrame], output_dir: str) -> DataFrame:
+    """Write the seven files of every folder, also those without rows; returns the rows of each file."""
     counts = conversion.conversion_counts(files, outputs)
     folders: dict[str, list] = {}
     for r in counts.collect():
@@ -136,6 +157,19 @@ def clever_file_conversion_job(
     return counts
 
 
+def school_settings_conversion_job(
+    spark: SparkSession, input_dir: str | None, settings_path: str, output_dir: str, files_folder: str | None = None
+) -> DataFrame:
+    """Convert each school's exported folder with the school's own row of a settings table (Parquet).
+
+    Schools without usable settings get no files and are listed in `_reports/without_settings`.
+    """
+    files, settings = _files(spark, input_dir, files_folder, "exports/"), spark.read.parquet(settings_path)
+    counts = _write_converted(*school_settings.convert_with_settings(files, settings), output_dir)
+    write_table(school_settings.schools_without_settings(files, settings), os.path.join(output_dir, "_reports", "without_settings"))
+    return counts
+
+
 def _copy_enrollments(parsed: DataFrame, output_dir: str, folders: list[str]) -> None:
     """Write the enrollments exports with every column that they have, whatever it is.
 
@@ -209,6 +243,15 @@ def load_resume_plan_job(spark: SparkSession, input_dir: str, output_dir: str) -
     return plan
 
 
+def record_history_job(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Write every value that the fetched records had, with its time span, and the records as they were `as_of` a time."""
+    write_table(history.record_history(Snapshot(spark, input_dir).api_responses), os.path.join(output_dir, "history"))
+    spans = spark.read.parquet(os.path.join(output_dir, "history"))
+    if as_of:
+        write_table(history.records_at(spans, as_of), os.path.join(output_dir, "records"))
+    return spans
+
+
 def household_mailing_list_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the mailing list, one row per household, and the households without an email."""
     snap = Snapshot(spark, input_dir)
@@ -431,6 +474,8 @@ JOBS = {
     "exam_parent_report": exam_parent_report_job,
     "load_resume_plan": load_resume_plan_job,
     "household_mailing_list": household_mailing_list_job,
+    "record_history": record_history_job,
+    "school_settings_conversion": school_settings_conversion_job,
 }
 
 
@@ -441,6 +486,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", required=True, help="folder with the snapshot tables")
     parser.add_argument("--output", required=True, help="new folder for the results")
     parser.add_argument("--files-folder", help="read exported files from this folder instead of report_files")
+    parser.add_argument("--settings", help="Parquet table with a row per school, for school_settings_conversion")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="time whose records record_history rebuilds, such as 2026-09-01T00:00")
     parser.add_argument("--query", help="SQL statement for sql_over_csv")
     parser.add_argument("--skip-rows", type=int, default=0, help="rows left out at the start of every file, for sql_over_csv")
     parser.add_argument("--join", default="left", help="inner or left, for csv_merge and csv_file_merge")
@@ -484,6 +531,10 @@ def main(argv: list[str] | None = None) -> int:
         csv_file_merge_job(spark, args.input, args.right, args.output, how=args.join, **keys, **defaults)
     elif args.job == "csv_merge":
         csv_merge_job(spark, args.input, args.output, args.join, args.files_folder)
+    elif args.job == "record_history":
+        record_history_job(spark, args.input, args.output, args.as_of)
+    elif args.job == "school_settings_conversion":
+        school_settings_conversion_job(spark, args.input, args.settings, args.output, args.files_folder)
     elif args.job == "entity_snapshot_load":
         entity_snapshot_load_job(spark, args.input, args.output, args.reload, args.keep_going)
     elif args.job == "fetched_feed_export":

@@ -77,8 +77,9 @@ def convert_schools(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataF
 def convert_teachers(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
     """Exported teachers rows whose email and new username become the staff address with domain."""
     rows = export_rows(files, "teachers", parsed)
-    t = rows.select("source_dir", "row_no", *_cols(["Teacher_id", "School_id", "Teacher_email", "Title", "Last_name", "First_name"]))
-    address = staff_address("First_name", "Last_name", "Teacher_email", cfg.staff_domain, include_domain=True)
+    columns = _cols(["Teacher_id", "School_id", "Teacher_email", "Title", "Last_name", "First_name"])
+    t = rows.select("source_dir", "row_no", *columns, F.lit(cfg.staff_domain).alias("domain"))
+    address = staff_address("First_name", "Last_name", "Teacher_email", F.col("domain"), include_domain=True)
     return t.select(
         "source_dir",
         "row_no",
@@ -121,12 +122,12 @@ def convert_sections(files: DataFrame, parsed: DataFrame | None = None) -> DataF
 def convert_students(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> DataFrame:
     """One row per distinct student of the exported students file, with a generated username."""
     rows = export_rows(files, "students", parsed)
-    distinct = rows.select("source_dir", *_cols(STUDENT_COLUMNS)).distinct()
+    distinct = rows.select("source_dir", *_cols(STUDENT_COLUMNS), F.lit(cfg.student_domain).alias("domain")).distinct()
     return distinct.select(
         "source_dir",
         "Student_id",
         "School_id",
-        student_address("First_name", "Last_name", cfg.student_domain).alias("Username"),
+        student_address("First_name", "Last_name", F.col("domain")).alias("Username"),
         "Student_number",
         "Dob",
         "Grade",
@@ -178,7 +179,10 @@ CONVERTED_FILES = ("schools", "teachers", "enrollments", "sections", "students",
 
 
 def converted_files(files: DataFrame, cfg: RosterConfig = DEFAULT, parsed: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All seven outputs; with `parsed`, every output reads the same parsed records."""
+    """All seven outputs; with `parsed`, every output reads the same parsed records.
+
+    A setting in `cfg` may also be a column of `parsed`, which then holds for its row.
+    """
     return {
         "schools": convert_schools(files, cfg, parsed),
         "teachers": convert_teachers(files, cfg, parsed),
