@@ -4,11 +4,12 @@ An archive is a folder in storage that all machines share:
 
 * `records/*.warc.gz`: the records, one gzip member each;
 * `index/*.cdx.gz`: one line per record, sorted by URL key, in compressed blocks;
-* `directory`: a table with the first key and the place of every block.
+  each file ends with its directory, the first key and the place of every block;
+* `directory`: a table with the first key of every index file and the place of its directory.
 
 A URL key is the host with its labels reversed, then the path, so a site's
-pages stand together. To find a URL, the directory is binary-searched, one
-block is read by its range, and then the record by its own range.
+pages stand together. To find a URL, the index file's directory is
+binary-searched, one block is read by its range, and then the record by its own range.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import hashlib
 import json
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pandas as pd
@@ -59,6 +60,21 @@ class RangeWriter:
         return place
 
 
+def pack_lines(lines: Iterable) -> bytes:
+    """Index lines as one compressed block."""
+    return compress("\n".join(map(json.dumps, lines)).encode("utf-8"))
+
+
+def blocks_with(first_keys: list[str], key: str) -> range:
+    """Positions of the sorted blocks that can hold a key; equal keys may begin in the block before the first that starts with it."""
+    return range(max(0, bisect_left(first_keys, key) - 1), bisect_right(first_keys, key))
+
+
+def unpack_lines(stream, offset: int, length: int) -> list[list]:
+    """The index lines of one block, read by its range."""
+    return list(map(json.loads, decompress(stream.read_at(length, offset)).decode("utf-8").split("\n")))
+
+
 def with_first_copy(pages: DataFrame, id_col: str, url_col: str, html_col: str, min_bytes: int) -> DataFrame:
     """Every page's packed response record, with the smallest page ID of those with an equal payload."""
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
@@ -130,8 +146,7 @@ def write_archive(
         writer, lines, places = None, [], []
 
         def end_block() -> None:
-            data = compress("\n".join(map(json.dumps, lines)).encode("utf-8"))
-            places.append((lines[0][0], *writer.append(data)))
+            places.append((lines[0][0], *writer.append(pack_lines(lines))[1:]))
             lines.clear()
 
         for frame in frames:
@@ -142,9 +157,10 @@ def write_archive(
                     end_block()
         if lines:
             end_block()
+        if places:
+            yield pd.DataFrame([(places[0][0], *writer.append(pack_lines(places)))], columns=["first_key", "file", "offset", "length"])
         if writer:
             writer.stream.close()
-        yield pd.DataFrame(places, columns=["first_key", "file", "offset", "length"])
 
     ranges = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     places = ranges.mapInPandas(write_blocks, "first_key string, file string, offset long, length long")
@@ -154,45 +170,52 @@ def write_archive(
 def find_captures(spark: SparkSession, folder: str, urls: DataFrame, url_col: str = "url") -> DataFrame:
     """Index lines of all records of the given URLs: key, page_id, file, offset, length.
 
-    The directory has one row per index block and is collected, which bounds it
-    to one row per some thousand records. It tells which blocks can hold a URL;
-    each block is then read once for all its keys, and its lines are returned
-    before the next one is read, however many records share a URL.
+    Only one row per index file is collected and tells which files can hold a
+    URL. The files' own directories then tell the blocks. Each block is read once
+    for all its keys, and its lines are returned before the next one is read,
+    however many records share a URL.
     """
     index = f"{folder}/index"
     rows = spark.read.parquet(f"{folder}/directory").collect()
-    directory = spark.sparkContext.broadcast(sorted((row.first_key, row.file, row.offset, row.length) for row in rows))
+    files = sorted((row.first_key, row.file, row.offset, row.length) for row in rows)
     key = F.pandas_udf(lambda urls: urls.map(url_key), "string")
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first_keys = [block[0] for block in directory.value]
+        first_keys = [file[0] for file in files]
         for frame in frames:
-            places = []
-            for wanted in frame["key"]:
-                # Equal keys may begin in the block before the first one that starts with the key.
-                block = max(0, bisect_left(first_keys, wanted) - 1)
-                while block < len(first_keys) and first_keys[block] <= wanted:
-                    places.append((wanted, block))
-                    block += 1
-            yield pd.DataFrame(places, columns=["key", "block"])
+            places = [(wanted, file) for wanted in frame["key"] for file in blocks_with(first_keys, wanted)]
+            yield pd.DataFrame(places, columns=["key", "index_file"])
+
+    def find_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, path = open_storage(index)
+        at, blocks, first_keys = -1, [], []
+        for frame in frames:
+            for number, keys in frame.groupby("index_file")["key"]:
+                _, file, offset, length = files[number]
+                if number != at:
+                    with storage.open_input_file(f"{path}/{file}") as stream:
+                        at, blocks = number, unpack_lines(stream, offset, length)
+                    first_keys = [block[0] for block in blocks]
+                places = [(wanted, file, *blocks[block][1:]) for wanted in keys for block in blocks_with(first_keys, wanted)]
+                yield pd.DataFrame(places, columns=["key", "file", "offset", "length"])
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, path = open_storage(index)
-        at, lines, keys = -1, [], []
+        at, lines, keys = None, [], []
         for frame in frames:
-            for block, wanted_keys in frame.groupby("block")["key"]:
+            for block, wanted_keys in frame.groupby(["file", "offset", "length"])["key"]:
                 if block != at:
-                    _, file, offset, length = directory.value[block]
+                    file, offset, length = block
                     with storage.open_input_file(f"{path}/{file}") as stream:
-                        data = decompress(stream.read_at(length, offset))
-                    at, lines = block, list(map(json.loads, data.decode("utf-8").split("\n")))
+                        at, lines = block, unpack_lines(stream, offset, length)
                     keys = [line[0] for line in lines]
                 found = [line for key in wanted_keys for line in lines[bisect_left(keys, key) : bisect_right(keys, key)]]
                 yield pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"]).astype({"page_id": "Int64"})
 
     wanted = urls.select(F.col(url_col).alias("url")).distinct().select(key("url").alias("key")).distinct()
-    placed = wanted.mapInPandas(place, "key string, block long")
-    return placed.repartition("block").sortWithinPartitions("block").mapInPandas(search, CAPTURE)
+    placed = wanted.mapInPandas(place, "key string, index_file long").repartition("index_file").sortWithinPartitions("index_file")
+    blocks = placed.mapInPandas(find_blocks, "key string, file string, offset long, length long").repartition("file", "offset")
+    return blocks.sortWithinPartitions("file", "offset").mapInPandas(search, CAPTURE)
 
 
 def read_captures(captures: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:

@@ -330,3 +330,17 @@ def test_repeated_queries_find_each_neighbour_once(spark):
 @pytest.mark.parametrize("operator", [count_tokens, encode_texts, pack_documents, join_similar, clean_documents])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_captures_are_found_in_several_index_files(spark, out_dir):
+    urls = [f"http://{host}.example.org/{i % 40}" for i in range(120) for host in "abc"]
+    pages = spark.createDataFrame([(i, url, "x") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_archive(pages, out_dir, block_lines=7)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert spark.read.parquet(f"{out_dir}/directory").count() > 1
+    asked = ["http://a.example.org/0", "http://c.example.org/39", "http://b.example.org/7", "http://b.example.org/no"]
+    found = find_captures(spark, out_dir, spark.createDataFrame([(url,) for url in asked], "url string"))
+    assert sorted(row.page_id for row in found.collect()) == [i for i, url in enumerate(urls) if url in asked]
