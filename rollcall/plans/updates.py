@@ -6,6 +6,7 @@ both states, and each feed's rows are compared by their keys.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from rollcall.operators.dedup import last_wins
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.plans.sds import sds_feeds
 from rollcall.session import shared_dir
-from rollcall.sources.api import body_records, latest_success, response_records
+from rollcall.sources.api import RECORDS_TYPE, body_records, latest_success
 from rollcall.sources.entities import ENTITY_FIELDS, typed_field
 from rollcall.sources.schemas import ENTITY_TABLES, SNAPSHOT_SCHEMAS
 
@@ -34,11 +35,22 @@ FEED_KEYS = {
 }
 
 
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """The chosen response of each URL, unless its body can't be read or it has contacts of no known family."""
+def stored(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """The table, written to a folder once and read from there by all that use it."""
+    path = os.path.join(folder, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """entity, school_id, parent_id, records of the chosen response of each URL, but for contacts of no known family.
+
+    Records are null if the body can't be read, and none for a 204.
+    """
     known = (F.col("entity") != "family_contacts") | F.col("parent_id").isNotNull()
-    readable = (F.col("status") == 204) | body_records().isNotNull()
-    return latest_success(responses).where(F.col("entity").isin(*ENTITY_TABLES) & known & readable)
+    records = F.when(F.col("status") == 204, F.array().cast(RECORDS_TYPE)).otherwise(body_records())
+    chosen = latest_success(responses).where(F.col("entity").isin(*ENTITY_TABLES) & known)
+    return chosen.select("entity", "school_id", "parent_id", records.alias("records"))
 
 
 def updated_table(old: DataFrame, entity: str, scopes: DataFrame, records: DataFrame) -> DataFrame:
@@ -76,14 +88,14 @@ def updated_table(old: DataFrame, entity: str, scopes: DataFrame, records: DataF
 def updated_snapshot(snap, responses: DataFrame) -> SimpleNamespace:
     """The snapshot's tables as a later fetch would leave them; contacts go with their removed families.
 
-    The fetched records are parsed once, into the shared folder.
+    The fetched records are parsed once, and each updated table is made once, into the shared folder.
     """
-    shared_dir(responses.sparkSession, "updates")
-    chosen = usable_responses(responses)
-    scopes = chosen.select("entity", "school_id", "parent_id").distinct()
-    records = response_records(chosen).checkpoint()
+    folder = shared_dir(responses.sparkSession, "updates")
+    parsed = stored(parsed_responses(responses), folder, "responses").where("records IS NOT NULL")
+    scopes = stored(parsed.select("entity", "school_id", "parent_id").distinct(), folder, "scopes")
+    records = parsed.select("entity", "school_id", "parent_id", F.posexplode("records").alias("pos", "record"))
     tables = {name: snap.table(name) for name in (*ENTITY_TABLES.values(), "student_classes", "class_students")}
-    updated = {table: updated_table(tables[table], entity, scopes, records) for entity, table in ENTITY_TABLES.items()}
+    updated = {table: stored(updated_table(tables[table], entity, scopes, records), folder, table) for entity, table in ENTITY_TABLES.items()}
     family = lambda table: table.select("school_id", F.col("ID").alias("families_id"))
     removed = family(tables["families"]).join(family(updated["families"]), ["school_id", "families_id"], "left_anti")
     updated["family_contacts"] = updated["family_contacts"].join(removed, ["school_id", "families_id"], "left_anti")
