@@ -125,6 +125,28 @@ def test_group_written_by_several_tasks_is_one_sorted_file(spark, tmp_path):
         assert rows == [["n"], *[[str(1999 - i)] for i in sorted(ids, key=lambda i: (i % 3, 1999 - i))]]
 
 
+def test_only_the_ends_of_tasks_are_left_to_be_put_together(spark, tmp_path):
+    """However many groups there are, tasks finish all but their first and last one themselves."""
+    from rollcall.sources.csv_sink import file_manifest, write_groups
+
+    lines = spark.range(0, 300, 1, 3).selectExpr("CAST(id DIV 2 AS STRING) AS g", "concat(id, ',\"a\n\"') AS line")
+    (tmp_path / "stage").mkdir()
+    ends = write_groups(lines, tmp_path.as_uri(), (tmp_path / "stage").as_uri(), "school_{}/t.csv", "n,v\n").collect()
+    assert sorted((row.task, row.target) for row in ends) == [(t, f"school_{g}/t.csv") for t, g in ((0, 0), (0, 49), (1, 50), (1, 99), (2, 100), (2, 149))]
+    assert (tmp_path / "school_7" / "t.csv").read_text() == 'n,v\n14,"a\n"\n15,"a\n"\n'
+    found = {row.school_id: (row.file_name, row.rows, row.bytes) for row in file_manifest(spark, str(tmp_path)).where("school_id IS NOT NULL").collect()}
+    assert len(found) == 144 and found[7] == ("t.csv", 2, 20)
+
+
+def test_missing_values_and_groups_are_written(spark, tmp_path):
+    from rollcall.sources.csv_sink import write_group_csv
+
+    df = spark.createDataFrame([(1, None), (1, ""), (1, "a"), (None, "b")], "school_id bigint, v string")
+    write_group_csv(df, str(tmp_path), "t", "school_id", ["v"], sort_cols=["v"])
+    assert (tmp_path / "school_1" / "t.csv").read_text() == "v\n\na\n\n"
+    assert (tmp_path / "school___HIVE_DEFAULT_PARTITION__" / "t.csv").read_text() == "v\nb\n"
+
+
 def test_a_reload_is_what_later_runs_use_and_pages_stay_apart(spark, tmp_path):
     """Made-up responses: two pages of students, then a reload in which one name has changed."""
     from rollcall.sources.schemas import SNAPSHOT_SCHEMAS
