@@ -11,6 +11,8 @@ from rollcall.session import shared_dir
 from rollcall.sources.api import RECORDS_TYPE, body_records, is_success
 
 RECORD = ["url", "id"]
+# Records that one task splits into fields and sorts; few enough to do so in memory.
+TASK_RECORDS = 20_000
 
 
 def readable_fetches(responses: DataFrame) -> DataFrame:
@@ -48,10 +50,12 @@ def record_history(responses: DataFrame) -> DataFrame:
     times = fetches.select(
         "url", "fetched_at", F.row_number().over(by_url).alias("fetch_no"), F.lead("fetched_at").over(by_url).alias("next_at")
     )
-    listed = fetches.select("school_id", "entity", "url", "fetched_at", F.posexplode("records").alias("pos", "record"))
+    timed = fetches.join(times, ["url", "fetched_at"])
+    listed = timed.select("school_id", "entity", "url", "fetched_at", "fetch_no", "next_at", F.posexplode("records").alias("pos", "record"))
     named = listed.withColumn("id", F.try_element_at("record", F.lit("ID"))).where("id is not null")
     # Shuffled once by record; the last of repeated IDs and the spans are then found in place.
-    records = named.join(times, ["url", "fetched_at"]).repartition(*RECORD)
+    total = fetches.agg(F.sum(F.size("records"))).first()[0] or 0
+    records = named.repartition(total // TASK_RECORDS + 1, *RECORD)
     last = records.groupBy(*RECORD, "fetch_no", "fetched_at", "next_at", "school_id", "entity").agg(F.max_by("record", "pos").alias("record"))
     cells = last.select("*", F.explode("record").alias("field", "value")).drop("record")
 
