@@ -50,7 +50,7 @@ class LanguageModel:
 class TextScorer:
     """Scores texts by a model; remembers the sums of a limited number of words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 500_000):
+    def __init__(self, model: LanguageModel, limit: int = 200_000):
         self.model, self.limit = model, limit
         self.rows: dict[str, int] = {}
         # Per word: the sum of its n-grams' weights per language, and the number of its n-grams.
@@ -58,21 +58,25 @@ class TextScorer:
         # One more row of zeros, for n-grams without weights.
         self.weights = np.vstack([model.weights, np.zeros(len(model.languages))])
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: set[str], together: int = 2000) -> None:
         if len(self.rows) + len(words) > self.limit:
             self.rows, self.sums = {}, self.sums[:0]
         new = list(words - self.rows.keys())
         if not new:
             return
-        grams = list(map(word_grams, new))
+        # A few words at a time, as their n-grams take far more memory than their sums.
+        sums = [self.word_sums(new[at : at + together]) for at in range(0, len(new), together)]
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.sums = np.vstack([self.sums, *sums])
+
+    def word_sums(self, words: list[str]) -> np.ndarray:
+        grams = list(map(word_grams, words))
         get, none = self.model.grams.get, len(self.weights) - 1
         # Each word starts with a row of zeros, so that words without letters have a sum too.
         at = [index for of_word in grams for index in (none, *[get(gram, none) for gram in of_word])]
         sizes = np.fromiter(map(len, grams), np.int64, len(grams))
         starts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
-        sums = np.add.reduceat(self.weights[at], starts, axis=0)
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-        self.sums = np.vstack([self.sums, np.column_stack([sums, sizes])])
+        return np.column_stack([np.add.reduceat(self.weights[at], starts, axis=0), sizes])
 
     def scores(self, texts: list[str]) -> list[np.ndarray | None]:
         """Per text its scores per language, or None if it has no letter."""
