@@ -101,6 +101,12 @@ def test_contacts_go_with_their_removed_families(spark, small_dir):
     assert updated.family_contacts.join(families, "families_id").count() == 0
 
 
+def test_responses_are_parsed_once_for_all_feeds(spark, small_dir):
+    snap = Snapshot(spark, small_dir)
+    plan = feed_upload_changes(snap, snap.api_responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "api_responses" not in plan and "body#" not in plan
+
+
 @pytest.fixture(scope="module")
 def manifest(spark, small_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("feeds") / "out")
