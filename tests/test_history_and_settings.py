@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -153,3 +154,14 @@ def test_settings_job_writes_files_of_known_schools_only(spark, exports, tmp_pat
     assert not (out / "exports" / f"school_{other}").exists()
     assert f"head{school}@example.org" in (out / "exports" / f"school_{school}" / "schools.csv").read_text()
     assert other in {row["school_id"] for row in spark.read.parquet(str(out / "_reports" / "without_settings")).collect()}
+
+
+def test_tasks_sort_a_limited_number_of_records(spark, monkeypatch):
+    """Made-up fetches: the records are dealt into more parts when there are more of them."""
+    from rollcall.plans import history
+
+    monkeypatch.setattr(history, "TASK_RECORDS", 10)
+    responses = spark.createDataFrame([tuple(row.values()) for row in made_responses()], RESPONSES)
+    plan = record_history(responses)._jdf.queryExecution().executedPlan().toString()
+    [parts] = {int(n) for n in re.findall(r"hashpartitioning\(url#\d+, id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)}
+    assert parts == 7  # for 60 to 69 records in the fetches that count
